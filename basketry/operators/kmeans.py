@@ -131,6 +131,12 @@ class FeatureSpace:
     def distances(self, assign: DataFrame) -> DataFrame:
         totals = self.totals(assign).checkpoint()
         n = assign.groupBy("run", "cid").agg(F.count(F.lit(1)).alias("n"))
+        return self.against(totals, n)
+
+    def against(self, totals: DataFrame, n: DataFrame) -> DataFrame:
+        """Distances of these points to centroids given as feature totals
+        ``(run, cid, feature, s)`` and member counts ``(run, cid, n)``; the
+        centroids may come from other data, so features of either side count."""
         sq = totals.groupBy("run", "cid").agg(F.sum(F.col("s") * F.col("s")).alias("sq"))
         cents = n.join(sq, ["run", "cid"], "left").select(
             "run", "cid", "n", F.coalesce("sq", F.lit(0)).alias("sq")
