@@ -178,3 +178,23 @@ def basket_ingest(spark: SparkSession, data_dir: str, out_path: str | None = Non
         "source_file", (F.col("line_no") - 1).alias("id"), "plant", "items"
     )
     return append_new(clean, f"{out_path}/baskets", ["source_file", "id"])
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_basket_size_quantiles(
+    spark: SparkSession, data_dir: str, probabilities=QUANTILES, accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate quantiles of basket size (distinct items, exact text).
+
+    ``percentile_approx`` keeps one small mergeable summary per task (relative
+    rank error ``1 / accuracy``), so the job is one scan plus a tiny merge.
+    """
+    sizes = baskets(spark, data_dir).select(F.size(F.array_distinct("items")).cast("int").alias("size"))
+    probs = [float(p) for p in probabilities]
+    q = sizes.agg(F.percentile_approx("size", probs, accuracy).alias("q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("size"))
+    return q.select(F.explode(pairs).alias("e")).select(
+        F.col("e.p").alias("p"), F.col("e.size").cast("int").alias("size")
+    )

@@ -387,3 +387,39 @@ def _to_sparse(indices: str, d: str) -> F.Column:
         return SparseVector(int(size), sorted(int(i) for i in idx), [1.0] * len(idx))
 
     return sparse(F.col(indices), F.col(d))
+
+
+def kmeans_assign_new(
+    spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123, max_iter: int = 100
+) -> DataFrame:
+    """Declared regions, profiled by the sighting state, placed on the centroids
+    learned from the distribution lines.
+
+    The centroids are the final class means of the seeded run over the lines,
+    kept as per-plant member counts; a region's new vector is the plants whose
+    deciding sighting says ``present`` there.  The new points are compared with
+    the centroids in the long form, so plants seen on one side only count too.
+    """
+    from basketry.plans.sightings import presence_state
+    from basketry.sources.sightings import present_pairs
+
+    universe, _ = declared(spark, data_dir)
+    result = region_kmeans(spark, data_dir, k, seed, max_iter)
+    members = result.assignment.select("run", "entity", "cid")
+    learned = declared_pairs(spark, data_dir).select(F.col("region").alias("entity"), F.col("plant").alias("feature"))
+    totals = (
+        learned.join(F.broadcast(members), "entity")
+        .groupBy("run", "cid", "feature")
+        .agg(F.count(F.lit(1)).alias("s"))
+    )
+    n = members.groupBy("run", "cid").agg(F.count(F.lit(1)).alias("n"))
+    fresh = inc.restrict_universe(present_pairs(presence_state(spark, data_dir)), universe).select(
+        F.col("region").alias("entity"), F.col("plant").alias("feature")
+    )
+    space = km.FeatureSpace(fresh, universe.select(F.col("code").alias("entity")))
+    best = km.nearest(space.against(totals, n))
+    return best.select(
+        F.col("entity").alias("region"),
+        "cid",
+        (F.col("num").cast("double") / F.col("den").cast("double")).alias("dist2"),
+    )

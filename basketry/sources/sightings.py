@@ -47,16 +47,24 @@ def once_per_id(sightings: DataFrame) -> DataFrame:
 
 
 def quarantine(sightings: DataFrame) -> DataFrame:
-    """``(sighting_id, reason, plant, region)`` for every failing sighting."""
-    return (
-        once_per_id(sightings.select("sighting_id", "plant", "region", "observed_at"))
-        .select("sighting_id", rejection_reason().alias("reason"), "plant", "region")
-        .filter(F.col("reason").isNotNull())
+    """``(sighting_id, reason, plant, region)`` for every failing sighting.
+
+    Rows are checked before they are de-duplicated, so only the few failing
+    rows reach the shuffle on sighting_id.
+    """
+    return once_per_id(
+        sightings.select("sighting_id", rejection_reason().alias("reason"), "plant", "region").filter(
+            F.col("reason").isNotNull()
+        )
     )
 
 
 def valid(sightings: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Valid sightings with normalised plant and region."""
+    """Valid sightings with normalised plant and region.
+
+    ``dedupe=False`` suits consumers that a redelivered copy cannot change,
+    such as the deciding status, and saves a shuffle over the whole log.
+    """
     base = once_per_id(sightings) if dedupe else sightings
     return base.filter(rejection_reason().isNull()).select(
         "sighting_id",
