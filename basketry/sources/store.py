@@ -10,6 +10,7 @@ written table and a failed call leaves the previous version in place.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from basketry.session import list_dir, path_exists
 
 
+def schema_columns(schema: str) -> list[str]:
+    return [c.strip().split(" ")[0] for c in schema.split(",")]
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -37,20 +42,25 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _current_version(spark: SparkSession, path: str) -> str | None:
-    marker = f"{path}/_current"
-    if not path_exists(spark, marker):
-        return None
-    name = spark.read.text(marker).first()
-    return None if name is None else name[0]
+def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], cols: list[str]) -> DataFrame:
+    """One row per key: the one with the largest ``version`` columns, compared
+    in order, then by the remaining columns so that the choice is total.
+
+    A max over a struct combines inside each task before the shuffle, so a
+    key repeated many times costs one row per task."""
+    rest = [c for c in cols if c not in keys]
+    order = version + [c for c in rest if c not in version]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_w"))
+        .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order])
+        .select(*cols)
+    )
 
 
 def read_versioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The current version of an upserted table (empty when never written)."""
-    version = _current_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{version}")
+    return Snapshots(spark, path).read("table", schema)
 
 
 def upsert_latest(
@@ -60,20 +70,66 @@ def upsert_latest(
     with the largest ``version`` columns (compared in order).
 
     Applying the same updates twice gives the same table, and the order in
-    which updates arrive never matters.
+    which updates arrive never matters.  Each merge commits a complete new
+    version, so a failed merge leaves the previous one current.
     """
     spark = updates.sparkSession
-    current = read_versioned(spark, path, schema)
-    cols = [c.split(" ")[0] for c in schema.split(", ")]
-    combined = current.select(*cols).unionByName(updates.select(*cols))
-    rest = [c for c in cols if c not in keys]
-    order = version + [c for c in rest if c not in version]
-    merged = combined.groupBy(*keys).agg(
-        F.max(F.struct(*[F.col(c) for c in order])).alias("_w")
-    ).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*cols)
-    name = f"v-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(f"{path}/{name}")
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_current"
-    )
-    return spark.read.schema(schema).parquet(f"{path}/{name}")
+    snap = Snapshots(spark, path)
+    cols = schema_columns(schema)
+    combined = snap.read("table", schema).select(*cols).unionByName(updates.select(*cols))
+    merged = snap.stage("table", latest_per_key(combined, keys, version, cols))
+    snap.commit(snap.batch + 1)
+    return merged
+
+
+class Snapshots:
+    """A set of tables that change together, one committed version at a time.
+
+    Each change writes complete new versions of the tables it touches into
+    fresh folders (``stage``) and then records them with a commit marker for
+    a batch id (``commit``).  Readers and later batches see only committed
+    versions, so a batch that fails half way leaves no trace, and a batch
+    replayed after a restart is recognised by its id and skipped.  Markers are
+    separate folders, one per batch, so nothing is ever overwritten in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.batch = -1
+        self.tables: dict[str, str] = {}
+        self.staged: dict[str, str] = {}
+        commits = [
+            name
+            for name in list_dir(spark, f"{self.path}/_commits")
+            if path_exists(spark, f"{self.path}/_commits/{name}/_SUCCESS")
+        ]
+        if commits:
+            last = max(commits)
+            record = json.loads(
+                "".join(r.value for r in spark.read.text(f"{self.path}/_commits/{last}").collect())
+            )
+            self.batch = int(record["batch"])
+            self.tables = dict(record["tables"])
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """The committed version of a table; empty when it was never written."""
+        folder = self.staged.get(name) or self.tables.get(name)
+        if folder is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a complete new version of a table and return it as stored."""
+        folder = f"{name}/v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        self.staged[name] = folder
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}")
+
+    def commit(self, batch: int) -> None:
+        tables = {**self.tables, **self.staged}
+        record = json.dumps({"batch": int(batch), "tables": tables})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(f"{self.path}/_commits/{int(batch):020d}-{uuid.uuid4().hex[:8]}")
+        self.batch, self.tables, self.staged = int(batch), tables, {}
