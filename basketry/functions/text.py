@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A region code is three to six ASCII letters once trimmed and lower-cased.
-CODE_PATTERN = "^[a-z]{3,6}$"
+# A region code is three to six ASCII letters once trimmed and lower-cased
+# (``\z`` is the very end of the text, not the end of a line).
+CODE_PATTERN = "^[a-z]{3,6}\\z"
 
 
 def strip_one_cr(value: Column) -> Column:

@@ -9,6 +9,7 @@ a shared file system every executor can reach.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor shares this machine's disk, so a fresh
+        # local folder is a valid shared folder.  A cluster must name one.
+        root = tempfile.mkdtemp(prefix="basketry-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job state"
