@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 ITEMSET_SCHEMA = "items array<string>, freq bigint"
+# Largest table of rule antecedents copied to every task when applying rules.
+MAX_BROADCAST_ANTECEDENTS = 1_000_000
 RULE_SCHEMA = "antecedent array<string>, consequent array<string>, confidence double"
 
 
@@ -199,33 +201,47 @@ def top_interest(scored: DataFrame, n: int) -> DataFrame:
     )
 
 
-def predict_from_rules(baskets: DataFrame, rules: DataFrame, items_col: str = "items") -> DataFrame:
+def predict_from_rules(
+    baskets: DataFrame,
+    rules: DataFrame,
+    itemsets: DataFrame,
+    keys: list[str],
+    items_col: str = "items",
+) -> DataFrame:
     """Apply rules to baskets: ``prediction`` is the sorted distinct consequents
     of every rule whose antecedent lies wholly in the basket, minus its items.
 
-    Rules are grouped by the antecedent's first item and joined on it, so a
-    basket meets only rules that could fire; the containment test then runs
-    per candidate.  Baskets with no firing rule get an empty prediction.
+    Rules sharing an antecedent are grouped first, and each antecedent is
+    anchored on its rarest item (by frequency among the single-item sets),
+    so a basket meets only the antecedents anchored on one of its own items
+    and the commonest items fan out least.  Containment is then tested per
+    candidate.  ``keys`` identify a basket; baskets with no firing rule get an
+    empty prediction.
     """
-    keyed = baskets.withColumn("_bid", F.monotonically_increasing_id())
-    distinct_items = keyed.select(
-        "_bid", F.array_distinct(F.col(items_col)).alias("_have")
-    )
-    by_anchor = rules.select(
-        F.get("antecedent", 0).alias("_anchor"),
-        "antecedent",
-        F.get("consequent", 0).alias("_then"),
+    freq = F.broadcast(_singletons(itemsets).select(F.get("consequent", 0).alias("_item"), "consequent_freq"))
+    grouped = rules.groupBy("antecedent").agg(F.collect_set(F.get("consequent", 0)).alias("_then"))
+    anchors = (
+        grouped.select("antecedent", F.explode("antecedent").alias("_item"))
+        .join(freq, "_item")
+        .groupBy("antecedent")
+        .agg(F.min(F.struct("consequent_freq", "_item"))["_item"].alias("_anchor"))
     )
+    by_anchor = grouped.join(anchors, "antecedent").checkpoint()
+    if by_anchor.count() <= MAX_BROADCAST_ANTECEDENTS:
+        by_anchor = F.broadcast(by_anchor)
+    # Each basket meets many antecedents, so the candidates outnumber the
+    # baskets by far: spread the baskets over all shuffle partitions first,
+    # so the expansion never lands on the few tasks of a small input.
+    parts = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    have = baskets.select(*keys, F.array_distinct(F.col(items_col)).alias("_have")).repartition(parts, *keys)
     fired = (
-        distinct_items.select("_bid", "_have", F.explode("_have").alias("_anchor"))
+        have.select(*keys, "_have", F.explode("_have").alias("_anchor"))
         .join(by_anchor, "_anchor")
-        .filter(F.size(F.array_except("antecedent", "_have")) == 0)
-        .filter(~F.array_contains("_have", F.col("_then")))
-        .groupBy("_bid")
-        .agg(F.array_sort(F.collect_set("_then")).alias("prediction"))
+        .filter(F.forall("antecedent", lambda x: F.array_contains(F.col("_have"), x)))
+        .select(*keys, F.array_except("_then", "_have").alias("_new"))
+        .groupBy(*keys)
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_new")))).alias("prediction"))
     )
-    return (
-        keyed.join(fired, "_bid", "left")
-        .withColumn("prediction", F.coalesce("prediction", F.array().cast("array<string>")))
-        .drop("_bid")
+    return baskets.join(fired, keys, "left").withColumn(
+        "prediction", F.coalesce("prediction", F.array().cast("array<string>"))
     )

@@ -93,8 +93,9 @@ def rule_predictions(
 ) -> DataFrame:
     """Per basket, the regions that mined rules predict but the line lacks."""
     b = baskets(spark, data_dir)
-    rules = mining.mine(b, min_support).rules(min_confidence)
-    return mining.predict_from_rules(b, rules).select("source_file", "id", "plant", "prediction")
+    mined = mining.mine(b, min_support)
+    predicted = mining.predict_from_rules(b, mined.rules(min_confidence), mined.itemsets, ["source_file", "id"])
+    return predicted.select("source_file", "id", "plant", "prediction")
 
 
 def sampled_itemsets(
