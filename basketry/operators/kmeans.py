@@ -9,15 +9,19 @@ so each distance is an integer numerator over ``n^2``.  The nearest centroid is
 chosen by exact cross-multiplication in ``decimal(38, 0)``, ties going to the
 lowest cid, and a distance becomes a double only once, at the end.
 
-Two physical plans compute ``sum_{f in x} S[f]``:
+Three physical plans compute ``sum_{f in x} S[f]``:
 
 * ``GramSpace`` for a small point set (declared regions): with ``G = X^T X``,
   ``sum_{f in x} S_c[f] = sum_{m in c} G[x, m]``.  ``G`` is computed once from
   the data; every pass then works on ``E x E`` numbers, whatever the number of
   features.
-* ``FeatureSpace`` for many points: per-cluster feature totals are joined to
-  the long ``(entity, feature)`` table.  The totals are broadcast only when a
-  count shows they fit; otherwise the join shuffles on the feature.
+* ``IndexedSpace`` for many points over few features: each point holds its
+  feature indices and the ``k x D`` totals (size checked) travel inside the
+  plan, so a pass scores points row by row with no join or shuffle of points.
+* ``FeatureSpace`` for many points over many features: per-cluster feature
+  totals are joined to the long ``(entity, feature)`` table.  The totals are
+  broadcast only when a count shows they fit; otherwise the join shuffles on
+  the feature.
 
 Several independent runs (a grid of ``k`` and seeds) share every pass: the run
 id is one more grouping key, so a sweep costs about as many Spark jobs as its
@@ -32,11 +36,12 @@ import json
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
-from basketry.session import fresh_work_path, list_dir, path_exists
+from basketry.session import fresh_work_path, list_dir, path_exists, read_text, write_text
 
 EXACT = "decimal(38,0)"
 
@@ -44,6 +49,8 @@ EXACT = "decimal(38,0)"
 MAX_BROADCAST_TOTALS = 2_000_000
 # Largest number of (run, cid) centroid summaries expanded beside each point.
 MAX_CENTROIDS = 100_000
+# Largest number of per-feature centroid totals that travel inside the plan.
+MAX_CENTROID_CELLS = 200_000
 
 
 def positional_seeds(n_points: int, k: int, seed: int) -> list[int]:
@@ -79,7 +86,29 @@ def hash_seeds(points: DataFrame, entity_col: str, k: int, seed: int, n_points:
 # Distance plans
 
 
-class GramSpace:
+class _ByDistances:
+    """Passes planned from a ``distances`` table of every point and centroid,
+    reduced to the nearest centroid by a group per point."""
+
+    extra: list[str] = []
+
+    def first(self, seeds: DataFrame) -> DataFrame:
+        return nearest(self.distances(seeds), pins=seeds)
+
+    def step(self, assign: DataFrame) -> DataFrame:
+        current = assign.select("run", "entity", "cid")
+        new = nearest(self.distances(current))
+        old = current.withColumnRenamed("cid", "_old")
+        return new.join(old, ["run", "entity"]).select(
+            "run", "entity", "cid", "num", "den", (F.col("cid") != F.col("_old")).alias("_moved")
+        )
+
+    def own(self, assign: DataFrame) -> DataFrame:
+        current = assign.select("run", "entity", "cid")
+        return self.distances(current).join(current, ["run", "entity", "cid"])
+
+
+class GramSpace(_ByDistances):
     """Points few enough to hold their Gram matrix ``(x, m, g)``, zeros included."""
 
     def __init__(self, gram: DataFrame):
@@ -104,7 +133,7 @@ class GramSpace:
         )
 
 
-class FeatureSpace:
+class FeatureSpace(_ByDistances):
     """Many points as a long ``(entity, feature)`` table plus the point list."""
 
     def __init__(self, incidence: DataFrame, entities: DataFrame):
@@ -169,6 +198,283 @@ class FeatureSpace:
         return _numerators(joined.withColumnRenamed("entity", "x"), "x")
 
 
+class IndexedSpace:
+    """Many points over few features: each point holds the ascending indices
+    of its features, and the centroids travel with the plan.
+
+    A pass first sums, per cluster, the members having each feature (one
+    aggregation whose result has at most ``k x D`` rows, checked against
+    ``max_cells``), then scores every point against every centroid inside
+    its own row and keeps the nearest.  Points are never shuffled or joined,
+    so a pass costs one scan of the assignment and one small aggregation.
+    """
+
+    extra = ["idx"]
+
+    def __init__(self, incidence: DataFrame, entities: DataFrame, max_cells: int = MAX_CENTROID_CELLS):
+        spark = incidence.sparkSession
+        features = incidence.select("feature").distinct()
+        self.d = features.count()
+        self.max_cells = max_cells
+        if self.d > max_cells:
+            raise ValueError(f"{self.d} features exceed {max_cells} centroid cells")
+        # At most max_cells features (checked above): number them in order.
+        names = sorted(r["feature"] for r in features.collect())
+        index = spark.createDataFrame(
+            [(f, i) for i, f in enumerate(names)], incidence.select("feature").schema.add("_f", IntegerType())
+        )
+        held = (
+            incidence.select("entity", "feature")
+            .join(F.broadcast(index), "feature")
+            .groupBy("entity")
+            .agg(F.array_sort(F.collect_list("_f")).alias("idx"))
+        )
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.points = (
+            entities.select("entity")
+            .join(held, "entity", "left")
+            .select("entity", F.coalesce("idx", F.array().cast("array<int>")).alias("idx"))
+            .repartition(parts, "entity")
+            .checkpoint()
+        )
+        self.exact = EXACT
+        self.clusters: int | None = None
+        self.checksums: dict[int, int] = {}
+
+    def entities(self) -> DataFrame:
+        return self.points.select("entity")
+
+    def _cells(self, rows: DataFrame) -> tuple[dict, dict]:
+        """Member counts and per-feature totals of ``(run, cid, idx[, _moved])``
+        rows, gathered by one aggregation of at most ``clusters x D`` cells;
+        also the number of moved points per run."""
+        # Clusters only vanish after the seeds, so one count bounds every pass.
+        if self.clusters is None:
+            self.clusters = rows.select("run", "cid").distinct().count()
+        if self.clusters * self.d > self.max_cells:
+            raise ValueError(f"{self.clusters} centroids of {self.d} features exceed {self.max_cells} cells")
+        tags = F.array(F.lit(-1))
+        if "_moved" in rows.columns:
+            tags = F.when(F.col("_moved"), F.array(F.lit(-1), F.lit(-2))).otherwise(tags)
+        # A 32-bit hash per point and cluster, summed per run: equal
+        # assignments always have equal sums.
+        mark = F.xxhash64("entity", "cid").bitwiseAND(F.lit(0xFFFFFFFF)) if "entity" in rows.columns else F.lit(0)
+        cells = (
+            rows.select("run", "cid", mark.alias("h"), F.explode(F.concat(tags, "idx")).alias("f"))
+            .groupBy("run", "cid", "f")
+            .agg(F.count(F.lit(1)).alias("c"), F.sum("h").alias("h"))
+        )
+        cents, moved, self.checksums = {}, {}, {}
+        for r in cells.collect():
+            key = (r["run"], r["cid"])
+            entry = cents.setdefault(key, [0, [0] * self.d])
+            if r["f"] == -1:
+                entry[0] = r["c"]
+                self.checksums[r["run"]] = self.checksums.get(r["run"], 0) + int(r["h"])
+            elif r["f"] == -2:
+                moved[r["run"]] = moved.get(r["run"], 0) + r["c"]
+            else:
+                entry[1][r["f"]] = r["c"]
+        return cents, moved
+
+    def _literal(self, cents: dict) -> F.Column:
+        """Centroids ``{(run, cid): [n, totals]}`` as one array literal of
+        ``(run, cid, n, sq, s)`` in run and cid order."""
+        structs = [
+            F.struct(
+                F.lit(key[0]).cast("int").alias("run"),
+                F.lit(key[1]).cast("int").alias("cid"),
+                F.lit(n).cast("bigint").alias("n"),
+                F.lit(sum(v * v for v in tot)).cast("bigint").alias("sq"),
+                F.lit(tot).cast("array<bigint>").alias("s"),
+            )
+            for key, (n, tot) in sorted(cents.items())
+        ]
+        if not structs:
+            return F.array().cast("array<struct<run:int,cid:int,n:bigint,sq:bigint,s:array<bigint>>>")
+        return F.array(*structs)
+
+    def _use(self, *cent_sets: dict) -> None:
+        """Exact in longs while every product of the comparison stays below 2^62."""
+        n_max = max((n for cents in cent_sets for n, _ in cents.values()), default=1)
+        self.exact = "bigint" if 2 * n_max**4 * (self.d + 1) < 2**62 else EXACT
+
+    def _centroids(self, members: DataFrame) -> F.Column:
+        cents, _ = self._cells(members)
+        self._use(cents)
+        return self._literal(cents)
+
+    def _score(self, c: F.Column) -> F.Column:
+        t = self.exact
+        idx = F.col("idx")
+        dot = F.aggregate(idx, F.lit(0).cast("bigint"), lambda acc, f: acc + c["s"][f])
+        n = c["n"].cast(t)
+        num = n * n * F.size(idx).cast(t) - F.lit(2).cast(t) * n * dot.cast(t) + c["sq"].cast(t)
+        return F.struct(c["cid"].alias("cid"), num.alias("num"), (n * n).alias("den"))
+
+    def _nearest(self, cents: F.Column, pin: F.Column | None = None) -> F.Column:
+        """The nearest centroid of the row's run as ``(cid, num, den)``, each
+        candidate scored once; ties keep the earlier, lower cid."""
+        mine = F.filter(cents, lambda c: c["run"] == F.col("run"))
+        if pin is not None:
+            pinned = F.filter(mine, lambda c: c["cid"] == pin)
+            mine = F.when(pin.isNotNull(), pinned).otherwise(mine)
+        none = F.lit(None).cast(f"struct<cid:int,num:{self.exact},den:{self.exact}>")
+        return F.aggregate(
+            F.transform(mine, self._score),
+            none,
+            lambda acc, y: F.when(acc.isNull() | (y["num"] * acc["den"] < acc["num"] * y["den"]), y).otherwise(acc),
+        )
+
+    def first(self, seeds: DataFrame) -> DataFrame:
+        members = seeds.join(self.points, "entity").select("run", "cid", "idx")
+        cents = self._centroids(members)
+        runs = sorted(r["run"] for r in seeds.select("run").distinct().collect())
+        rows = self.points.select("entity", "idx", F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"))
+        pins = F.broadcast(seeds.select("run", "entity", F.col("cid").alias("_pin")))
+        best = self._nearest(cents, F.col("_pin"))
+        return rows.join(pins, ["run", "entity"], "left").select(
+            "run", "entity", "idx", best.alias("b")
+        ).select("run", "entity", "b.cid", *_exact_fraction("b"), "idx")
+
+    def step(self, assign: DataFrame) -> DataFrame:
+        cents = self._centroids(assign.select("run", "cid", "idx"))
+        return assign.select(
+            "run", "entity", "idx", F.col("cid").alias("_old"), self._nearest(cents).alias("b")
+        ).select(
+            "run", "entity", "b.cid", *_exact_fraction("b"), "idx", (F.col("b.cid") != F.col("_old")).alias("_moved")
+        )
+
+    def own(self, assign: DataFrame) -> DataFrame:
+        cents = self._centroids(assign.select("run", "cid", "idx"))
+        best = self._nearest(cents, F.col("cid"))
+        return assign.select("run", "entity", "idx", "cid", best.alias("b")).select(
+            "run", "entity", "cid", *_exact_fraction("b")
+        )
+
+
+    # -- the centroid-state loop -------------------------------------------
+
+    def _rows(self, runs: list[int]) -> DataFrame:
+        return self.points.select("entity", "idx", F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"))
+
+    def _assigned(self, rows: DataFrame, cents: dict, pins: DataFrame | None) -> DataFrame:
+        """Rows with ``b``: the nearest of ``cents`` (pinned seeds keep their cid)."""
+        if pins is None:
+            return rows.withColumn("b", self._nearest(self._literal(cents)))
+        with_pin = rows.join(F.broadcast(pins), ["run", "entity"], "left")
+        return with_pin.withColumn("b", self._nearest(self._literal(cents), F.col("_pin"))).drop("_pin")
+
+    def _moved(self, runs: list[int], older: dict, prev: dict, pins: DataFrame | None) -> dict:
+        """Points per run whose nearest centroid differs between two centroid
+        sets: the exact test of a repeated pass."""
+        older = {k: v for k, v in older.items() if k[0] in runs}
+        prev = {k: v for k, v in prev.items() if k[0] in runs}
+        self._use(older, prev)
+        rows = self._assigned(self._rows(runs), older, pins).withColumn("_old", F.col("b.cid")).drop("b")
+        new = self._assigned(rows, prev, None)
+        return {
+            r["run"]: r["moved"]
+            for r in new.filter(F.col("b.cid") != F.col("_old")).groupBy("run").agg(F.count(F.lit(1)).alias("moved")).collect()
+        }
+
+    def fit_passes(self, seeds: DataFrame, max_iter: int, state_dir: str, stop_after: int | None) -> "KMeansResult":
+        """Lloyd's passes keeping only the centroids as state.
+
+        The assignment of a pass is a function of the previous centroids, so a
+        pass is one scan that scores every point and aggregates the new totals
+        with a per-run checksum of the assignment.  Equal assignments have
+        equal checksums and equal centroids; only when both repeat does one
+        more scan compare the two assignments point by point, so convergence
+        is decided exactly.  After each pass its centroids, checksums and the
+        run status are written as one small JSON file; a later call resumes
+        from the last one.
+        """
+        spark = seeds.sparkSession
+        runs = sorted(r["run"] for r in seeds.select("run").distinct().collect())
+        pins = seeds.select("run", "entity", F.col("cid").alias("_pin"))
+        seed_cents, _ = self._cells(seeds.join(self.points, "entity").select("run", "cid", "idx"))
+        history = [seed_cents]
+        sums: list[dict] = [{}]
+        status = {}
+        done = sorted(
+            int(name[len("pass-"):-len(".json")])
+            for name in list_dir(spark, state_dir)
+            if name.startswith("pass-") and name.endswith(".json")
+        )
+        for p in done:
+            record = json.loads(read_text(spark, f"{state_dir}/pass-{p:05d}.json"))
+            history.append({(c[0], c[1]): [c[2], c[3]] for c in record["centroids"]})
+            sums.append({int(r): v for r, v in record["checksums"].items()})
+            status = {int(r): tuple(v) for r, v in record["status"].items()}
+        ran = 0
+        while True:
+            p = len(history)
+            active = [r for r in runs if r not in status or (not status[r][1] and status[r][0] < max_iter)]
+            if not active or (stop_after is not None and ran >= stop_after):
+                break
+            rows = self._rows(active)
+            prev = {key: v for key, v in history[-1].items() if key[0] in active}
+            self._use(prev)
+            scored = self._assigned(rows, prev, pins if p == 1 else None).select(
+                "run", "entity", F.col("b.cid").alias("cid"), "idx"
+            )
+            cents, _ = self._cells(scored)
+            checks = dict(self.checksums)
+            repeated = [
+                r
+                for r in active
+                if p > 1
+                and checks.get(r) == sums[-1].get(r)
+                and {k: v for k, v in cents.items() if k[0] == r} == {k: v for k, v in prev.items() if k[0] == r}
+            ]
+            moved = self._moved(repeated, history[-2], prev, pins if p == 2 else None) if repeated else {}
+            merged = {key: v for key, v in history[-1].items() if key[0] not in active}
+            merged.update(cents)
+            history.append(merged)
+            sums.append({**{r: v for r, v in sums[-1].items() if r not in active}, **checks})
+            for r in active:
+                status[r] = (p, r in repeated and moved.get(r, 0) == 0)
+            write_text(
+                spark,
+                f"{state_dir}/pass-{p:05d}.json",
+                json.dumps(
+                    {
+                        "centroids": [[k[0], k[1], v[0], v[1]] for k, v in sorted(merged.items())],
+                        "checksums": {str(r): v for r, v in sums[-1].items()},
+                        "status": {str(r): list(v) for r, v in status.items()},
+                    }
+                ),
+            )
+            ran += 1
+        last = len(history) - 1
+        rows = self._rows(runs)
+        if last >= 1:
+            self._use(history[last - 1], history[last])
+            final = self._assigned(rows, history[last - 1], pins if last == 1 else None).withColumn(
+                "cid", F.col("b.cid")
+            ).drop("b")
+            own = final.withColumn("b", self._nearest(self._literal(history[last]), F.col("cid")))
+        else:
+            raise ValueError("no pass has run")
+        scored = own.select("run", "entity", F.col("b.cid").alias("cid"), *_exact_fraction("b"))
+        return _result(spark, scored, status, state_dir)
+
+
+def _exact_fraction(struct: str) -> list[F.Column]:
+    return [F.col(f"{struct}.num").cast(EXACT).alias("num"), F.col(f"{struct}.den").cast(EXACT).alias("den")]
+
+
+def point_space(incidence: DataFrame, entities: DataFrame, k: int, runs: int = 1):
+    """The cheaper plan for many points: feature indices per point when the
+    centroids (``runs x k x D`` totals) are few enough to travel with the
+    plan, otherwise the long form with joined totals."""
+    d = incidence.select("feature").distinct().count()
+    if runs * k * max(d, 1) <= MAX_CENTROID_CELLS:
+        return IndexedSpace(incidence, entities)
+    return FeatureSpace(incidence, entities)
+
+
 def _numerators(df: DataFrame, point: str) -> DataFrame:
     n = F.col("n").cast(EXACT)
     num = n * n * F.col("size").cast(EXACT) - F.lit(2).cast(EXACT) * n * F.col("dot").cast(EXACT) + F.col("sq").cast(EXACT)
@@ -250,9 +556,12 @@ def fit(
     spark: SparkSession = seeds.sparkSession
     if state_dir is None:
         state_dir = fresh_work_path(spark, "kmeans")
+    # k rows per run, used several times per pass: computed once.
     seeds = seeds.select(
         F.col("run").cast("int").alias("run"), F.col("cid").cast("int").alias("cid"), "entity"
-    )
+    ).checkpoint()
+    if isinstance(space, IndexedSpace):
+        return space.fit_passes(seeds, max_iter, state_dir, stop_after)
     done = sorted(
         int(name.split("-")[1])
         for name in list_dir(spark, state_dir)
@@ -275,39 +584,39 @@ def fit(
         if not active or (stop_after is not None and ran >= stop_after):
             break
         p += 1
+        keep = ["run", "entity", "cid", *space.extra, "_moved"]
         if p == 1:
-            dist = space.distances(seeds)
-            new = nearest(dist, pins=seeds)
+            new = space.first(seeds).withColumn("_moved", F.lit(False)).select(*keep)
         else:
             live = assign.filter(F.col("run").isin(active))
-            new = nearest(space.distances(live.select("run", "entity", "cid")))
-            frozen = assign.filter(~F.col("run").isin(active))
-        new = new.select("run", "entity", "cid")
-        if p > 1:
-            changed = (
-                new.join(
-                    assign.select("run", "entity", F.col("cid").alias("_old")), ["run", "entity"]
-                )
-                .groupBy("run")
-                .agg(F.sum((F.col("cid") != F.col("_old")).cast("int")).alias("moved"))
-            )
-            new = new.unionByName(frozen.select("run", "entity", "cid"))
+            new = space.step(live).select(*keep)
+            frozen = assign.filter(~F.col("run").isin(active)).withColumn("_moved", F.lit(False))
+            new = new.unionByName(frozen.select(*keep))
         path = f"{state_dir}/pass-{p:05d}"
-        new = _write(new, f"{path}/assign")
+        # The runs that moved a point are gathered while the pass is written.
+        seen = Observation(f"moved-{p}")
+        new = _write(
+            new.observe(seen, F.collect_set(F.when(F.col("_moved"), F.col("run"))).alias("runs")),
+            f"{path}/assign",
+        )
         if p == 1:
             for r in runs:
                 status[r] = (1, False)
         else:
-            moved = {r["run"]: r["moved"] for r in changed.collect()}
+            moved = set(seen.get["runs"])
             for r in active:
-                status[r] = (p, moved.get(r, 0) == 0)
+                status[r] = (p, r not in moved)
         spark.createDataFrame(
             [(r, s[0], s[1]) for r, s in status.items()], "run int, passes int, converged boolean"
         ).coalesce(1).write.mode("overwrite").parquet(f"{path}/status")
         assign = new
         ran += 1
-    final_dist = space.distances(assign)
-    own = final_dist.join(assign.select("run", "entity", "cid"), ["run", "entity", "cid"])
+    return _result(spark, space.own(assign), status, state_dir)
+
+
+def _result(spark: SparkSession, own: DataFrame, status: dict, state_dir: str) -> KMeansResult:
+    """Final distances ``(run, entity, cid, num, den)`` and the run status
+    ``{run: (passes, converged)}`` as a result with cost and class counts."""
     assignment = own.select(
         "run", "entity", "cid", (F.col("num").cast("double") / F.col("den").cast("double")).alias("dist2")
     )
@@ -317,17 +626,18 @@ def fit(
         F.count(F.lit(1)).cast("int").alias("classes"),
     )
     status_df = spark.createDataFrame(
-        [(r, s[0], s[1]) for r, s in status.items()], "run int, passes int, converged boolean"
+        [(r, v[0], v[1]) for r, v in status.items()], "run int, passes int, converged boolean"
     ).join(cost, "run")
     return KMeansResult(assignment=assignment, status=status_df, state_dir=state_dir)
 
 
 def first_pass(space, seeds: DataFrame) -> DataFrame:
     """Pass 1 alone: ``(run, entity, cid, num, den)`` to the nearest seed."""
+    # k rows per run, used several times per pass: computed once.
     seeds = seeds.select(
         F.col("run").cast("int").alias("run"), F.col("cid").cast("int").alias("cid"), "entity"
-    )
-    return nearest(space.distances(seeds), pins=seeds)
+    ).checkpoint()
+    return space.first(seeds).select("run", "entity", "cid", "num", "den")
 
 
 def class_table(assignment: DataFrame) -> DataFrame:

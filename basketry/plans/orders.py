@@ -7,8 +7,8 @@ customer brand profiles.
 * Nation part vectors: a nation is a point whose 0/1 coordinates are the parts
   its suppliers ship; nations are few, so distances come from a Gram block.
 * Customer brand profiles: a customer is a point whose coordinates are the
-  brands it bought; customers are many and brands few, so k-means runs in the
-  long ``(entity, feature)`` form with the small per-cluster totals broadcast.
+  brands it bought; customers are many and brands few, so each customer holds
+  its brand indices and the small per-cluster totals travel with each pass.
 """
 
 from __future__ import annotations
@@ -116,10 +116,12 @@ def customer_brand_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_space(spark: SparkSession, data_dir: str) -> tuple[km.FeatureSpace, DataFrame]:
+def customer_space(spark: SparkSession, data_dir: str, k: int = CUSTOMER_K):
+    """Customers as points; brands are few, so centroids travel with the plan
+    unless ``k x brands`` exceeds the bound, in which case totals are joined."""
     incidence = customer_brand_incidence(spark, data_dir).checkpoint()
     points = incidence.select("entity").distinct()
-    return km.FeatureSpace(incidence, points), points
+    return km.point_space(incidence, points, k), points
 
 
 def _customer_seeds(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -140,7 +142,7 @@ def customer_brand_first_pass(
     spark: SparkSession, data_dir: str, k: int = CUSTOMER_K, seed: int = CUSTOMER_SEED
 ) -> DataFrame:
     """Every customer's nearest seed customer by brand profile."""
-    space, points = customer_space(spark, data_dir)
+    space, points = customer_space(spark, data_dir, k)
     first = km.first_pass(space, _customer_seeds(points, k, seed))
     return first.select(F.col("entity").alias("o_custkey"), "cid")
 
@@ -153,7 +155,7 @@ def customer_brand_kmeans_result(
     max_iter: int = 100,
     state_dir: str | None = None,
 ) -> km.KMeansResult:
-    space, points = customer_space(spark, data_dir)
+    space, points = customer_space(spark, data_dir, k)
     return km.fit(space, _customer_seeds(points, k, seed), max_iter=max_iter, state_dir=state_dir)
 
 
