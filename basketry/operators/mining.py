@@ -63,7 +63,9 @@ def mine(
     """Mine every frequent itemset of a basket table.
 
     ``num_partitions`` sets how many shards FP-Growth spreads the conditional
-    trees over; by default it follows the input's partitioning.
+    trees over; by default it follows the input's partitioning.  Each shard
+    receives a conditional copy of every basket holding one of its items, so
+    more shards parallelise more but also copy dense baskets more often.
     """
     items = mining_items(baskets, items_col).persist()
     n_baskets = items.count()
