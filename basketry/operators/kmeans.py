@@ -120,6 +120,127 @@ class GramSpace(_ByDistances):
     def entities(self) -> DataFrame:
         return self.sizes.select(F.col("x").alias("entity"))
 
+    # -- the assignment-state loop ----------------------------------------
+
+    def _gram_rows(self) -> tuple[DataFrame, list]:
+        """One row per point: its position and its Gram row as an array, in
+        point order.  The point set was bounded when the Gram matrix was built."""
+        spark = self.g.sparkSession
+        names = [r["x"] for r in self.sizes.orderBy("x").collect()]
+        index = spark.createDataFrame(
+            list(enumerate(names)), f"_i int, x {self.g.schema['x'].dataType.simpleString()}"
+        )
+        rows = (
+            self.g.join(F.broadcast(index.withColumnRenamed("x", "m").withColumnRenamed("_i", "_mi")), "m")
+            .groupBy("x")
+            .agg(F.transform(F.array_sort(F.collect_list(F.struct("_mi", "g"))), lambda e: e["g"]).alias("gx"))
+            .join(F.broadcast(index), "x")
+            .checkpoint()
+        )
+        return rows, names
+
+    @staticmethod
+    def _dot(assigned: F.Column, cid: F.Column) -> F.Column:
+        """Sum of this row's Gram entries over the members of ``cid``."""
+        return F.aggregate(
+            F.arrays_zip(F.col("gx").alias("g"), assigned.alias("a")),
+            F.lit(0).cast("bigint"),
+            lambda acc, e: acc + F.when(e["a"] == cid, e["g"]).otherwise(F.lit(0).cast("bigint")),
+        )
+
+    def _pass(self, rows: DataFrame, runs: list, assign: dict, pins: dict | None) -> tuple[DataFrame, dict]:
+        """Distances of every point to the clusters of ``assign`` (run -> cid per
+        point position, -1 for none): ``(run, _i, x, b)`` with ``b`` the nearest
+        ``(cid, num, den)``; pinned points keep their cid."""
+        table = F.lit([assign[r] for r in runs]).cast("array<array<int>>")
+        slot = F.array_position(F.lit(runs).cast("array<int>"), F.col("run")).cast("int") - 1
+        rows = rows.select("x", "_i", "gx", F.explode(F.lit(runs).cast("array<int>")).alias("run"))
+        rows = rows.withColumn("_a", F.get(table, slot)).withColumn("_self", F.get("_a", F.col("_i")))
+        sizes = {r: {} for r in runs}
+        for r in runs:
+            for c in assign[r]:
+                if c >= 0:
+                    sizes[r][c] = sizes[r].get(c, 0) + 1
+        own = self._dot(F.col("_a"), F.col("_self"))
+        sq = {
+            (q["run"], q["_self"]): q["sq"]
+            for q in rows.filter(F.col("_self") >= 0).groupBy("run", "_self").agg(F.sum(own).alias("sq")).collect()
+        }
+        cents = F.lit(
+            [[[r, c, n, sq.get((r, c), 0)] for c, n in sorted(sizes[r].items())] for r in runs]
+        ).cast("array<array<array<bigint>>>")
+        mine = F.get(cents, slot)
+        if pins is not None:
+            pinned = F.lit([pins[r] for r in runs]).cast("array<array<int>>")
+            pin = F.get(F.get(pinned, slot), F.col("_i"))
+            mine = F.when(pin >= 0, F.filter(mine, lambda c: c[1] == pin)).otherwise(mine)
+        size = F.get("gx", F.col("_i")).cast(EXACT)
+
+        def score(c):
+            n = c[2].cast(EXACT)
+            num = n * n * size - F.lit(2).cast(EXACT) * n * self._dot(F.col("_a"), c[1].cast("int")).cast(EXACT) + c[3].cast(EXACT)
+            return F.struct(c[1].cast("int").alias("cid"), num.alias("num"), (n * n).alias("den"))
+
+        none = F.lit(None).cast(f"struct<cid:int,num:{EXACT},den:{EXACT}>")
+        best = F.aggregate(
+            F.transform(mine, score),
+            none,
+            lambda acc, y: F.when(acc.isNull() | (y["num"] * acc["den"] < acc["num"] * y["den"]), y).otherwise(acc),
+        )
+        return rows.select("run", "_i", "x", best.alias("b")), sizes
+
+    def fit_passes(self, seeds: DataFrame, max_iter: int, state_dir: str, stop_after: int | None) -> "KMeansResult":
+        """Lloyd's passes keeping the assignment of the few points as state.
+
+        A pass is two small jobs over the point rows: per-cluster sums of the
+        members' Gram entries, then the nearest centroid of every point.  The
+        assignment and run status are written after each pass as one small
+        JSON file; a later call resumes from the last one.
+        """
+        spark = seeds.sparkSession
+        rows, names = self._gram_rows()
+        where = {x: i for i, x in enumerate(names)}
+        runs = sorted(r["run"] for r in seeds.select("run").distinct().collect())
+        seed_rows = seeds.collect()
+        start = {r: [-1] * len(names) for r in runs}
+        for q in seed_rows:
+            start[q["run"]][where[q["entity"]]] = q["cid"]
+        history, status = [start], {}
+        done = sorted(
+            int(name[len("pass-"):-len(".json")])
+            for name in list_dir(spark, state_dir)
+            if name.startswith("pass-") and name.endswith(".json")
+        )
+        for p in done:
+            record = json.loads(read_text(spark, f"{state_dir}/pass-{p:05d}.json"))
+            history.append({int(r): a for r, a in record["assign"].items()})
+            status = {int(r): tuple(v) for r, v in record["status"].items()}
+        ran = 0
+        while True:
+            p = len(history)
+            active = [r for r in runs if r not in status or (not status[r][1] and status[r][0] < max_iter)]
+            if not active or (stop_after is not None and ran >= stop_after):
+                break
+            scored, _ = self._pass(rows, active, history[-1], start if p == 1 else None)
+            new = {r: list(history[-1][r]) for r in runs}
+            for q in scored.select("run", "_i", "b.cid").collect():
+                new[q["run"]][q["_i"]] = q["cid"]
+            for r in active:
+                status[r] = (p, p > 1 and new[r] == history[-1][r])
+            history.append(new)
+            write_text(
+                spark,
+                f"{state_dir}/pass-{p:05d}.json",
+                json.dumps({"assign": {str(r): a for r, a in new.items()}, "status": {str(r): list(v) for r, v in status.items()}}),
+            )
+            ran += 1
+        if len(history) < 2:
+            raise ValueError("no pass has run")
+        final = history[-1]
+        scored, _ = self._pass(rows, runs, final, final)
+        own = scored.select("run", F.col("x").alias("entity"), "b.cid", "b.num", "b.den")
+        return _result(spark, own, status, state_dir)
+
     def distances(self, assign: DataFrame) -> DataFrame:
         """``(run, entity, cid, num, den)`` for every point and non-empty cluster."""
         members = assign.select("run", F.col("entity").alias("m"), "cid")
@@ -560,7 +681,7 @@ def fit(
     seeds = seeds.select(
         F.col("run").cast("int").alias("run"), F.col("cid").cast("int").alias("cid"), "entity"
     ).checkpoint()
-    if isinstance(space, IndexedSpace):
+    if isinstance(space, (IndexedSpace, GramSpace)):
         return space.fit_passes(seeds, max_iter, state_dir, stop_after)
     done = sorted(
         int(name.split("-")[1])
