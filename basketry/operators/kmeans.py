@@ -151,11 +151,23 @@ class GramSpace(_ByDistances):
     def _pass(self, rows: DataFrame, runs: list, assign: dict, pins: dict | None) -> tuple[DataFrame, dict]:
         """Distances of every point to the clusters of ``assign`` (run -> cid per
         point position, -1 for none): ``(run, _i, x, b)`` with ``b`` the nearest
-        ``(cid, num, den)``; pinned points keep their cid."""
-        table = F.lit([assign[r] for r in runs]).cast("array<array<int>>")
-        slot = F.array_position(F.lit(runs).cast("array<int>"), F.col("run")).cast("int") - 1
-        rows = rows.select("x", "_i", "gx", F.explode(F.lit(runs).cast("array<int>")).alias("run"))
-        rows = rows.withColumn("_a", F.get(table, slot)).withColumn("_self", F.get("_a", F.col("_i")))
+        ``(cid, num, den)``; pinned points keep their cid.
+
+        Each run's assignment is a small row; exploding it by position and
+        joining the broadcast Gram rows on that position gives one row per run
+        and point, spread over all shuffle partitions.
+        """
+        spark = rows.sparkSession
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        state = spark.createDataFrame(
+            [(r, assign[r], pins[r] if pins is not None else None) for r in runs],
+            "run int, _a array<int>, _p array<int>",
+        )
+        grid = (
+            state.select("run", "_a", "_p", F.posexplode("_a").alias("_i", "_self"))
+            .join(F.broadcast(rows), "_i")
+            .repartition(parts, "run", "_i")
+        )
         sizes = {r: {} for r in runs}
         for r in runs:
             for c in assign[r]:
@@ -164,22 +176,23 @@ class GramSpace(_ByDistances):
         own = self._dot(F.col("_a"), F.col("_self"))
         sq = {
             (q["run"], q["_self"]): q["sq"]
-            for q in rows.filter(F.col("_self") >= 0).groupBy("run", "_self").agg(F.sum(own).alias("sq")).collect()
+            for q in grid.filter(F.col("_self") >= 0).groupBy("run", "_self").agg(F.sum(own).alias("sq")).collect()
         }
-        cents = F.lit(
-            [[[r, c, n, sq.get((r, c), 0)] for c, n in sorted(sizes[r].items())] for r in runs]
-        ).cast("array<array<array<bigint>>>")
-        mine = F.get(cents, slot)
+        cents = spark.createDataFrame(
+            [(r, [[c, n, sq.get((r, c), 0)] for c, n in sorted(sizes[r].items())]) for r in runs],
+            "run int, _c array<array<bigint>>",
+        )
+        scored = grid.join(F.broadcast(cents), "run")
+        mine = F.col("_c")
         if pins is not None:
-            pinned = F.lit([pins[r] for r in runs]).cast("array<array<int>>")
-            pin = F.get(F.get(pinned, slot), F.col("_i"))
-            mine = F.when(pin >= 0, F.filter(mine, lambda c: c[1] == pin)).otherwise(mine)
+            pin = F.get("_p", F.col("_i"))
+            mine = F.when(pin >= 0, F.filter(mine, lambda c: c[0] == pin)).otherwise(mine)
         size = F.get("gx", F.col("_i")).cast(EXACT)
 
         def score(c):
-            n = c[2].cast(EXACT)
-            num = n * n * size - F.lit(2).cast(EXACT) * n * self._dot(F.col("_a"), c[1].cast("int")).cast(EXACT) + c[3].cast(EXACT)
-            return F.struct(c[1].cast("int").alias("cid"), num.alias("num"), (n * n).alias("den"))
+            n = c[1].cast(EXACT)
+            num = n * n * size - F.lit(2).cast(EXACT) * n * self._dot(F.col("_a"), c[0].cast("int")).cast(EXACT) + c[2].cast(EXACT)
+            return F.struct(c[0].cast("int").alias("cid"), num.alias("num"), (n * n).alias("den"))
 
         none = F.lit(None).cast(f"struct<cid:int,num:{EXACT},den:{EXACT}>")
         best = F.aggregate(
@@ -187,7 +200,7 @@ class GramSpace(_ByDistances):
             none,
             lambda acc, y: F.when(acc.isNull() | (y["num"] * acc["den"] < acc["num"] * y["den"]), y).otherwise(acc),
         )
-        return rows.select("run", "_i", "x", best.alias("b")), sizes
+        return scored.select("run", "_i", "x", best.alias("b")), sizes
 
     def fit_passes(self, seeds: DataFrame, max_iter: int, state_dir: str, stop_after: int | None) -> "KMeansResult":
         """Lloyd's passes keeping the assignment of the few points as state.

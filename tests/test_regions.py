@@ -148,3 +148,17 @@ def test_customer_kmeans_equals_exact_run(spark):
     want, passes, converged = exact_lloyd(points, seeds, 5)
     got = {r["o_custkey"]: r["cid"] for r in orders.customer_brand_kmeans5(spark, data_dir).collect()}
     assert got == want
+
+
+def test_sweep_runs_equal_single_runs(spark):
+    from conftest import data_root
+
+    data_dir = f"{data_root()}/sf0.001"
+    sweep = regions.kmeans_seed_sweep(spark, data_dir, ks=range(2, 5), seeds=range(1, 3)).collect()
+    assert len(sweep) == 6
+    for row in sweep:
+        single = regions.kmeans_cost(spark, data_dir, k=row["k"], seed=row["seed"]).collect()[0]
+        assert (row["passes"], row["classes"], row["converged"]) == (
+            single["passes"], single["classes"], single["converged"]
+        )
+        assert row["cost"] == pytest.approx(single["cost"], rel=1e-12)
