@@ -24,10 +24,16 @@ Three physical plans compute ``sum_{f in x} S[f]``:
   the feature.
 
 Several independent runs (a grid of ``k`` and seeds) share every pass: the run
-id is one more grouping key, so a sweep costs about as many Spark jobs as its
-longest run.  Each pass's assignment is written to a table below the session's
-checkpoint folder; that cuts the lineage, survives lost executors and lets a
-stopped fit resume from its last completed pass.
+id is one more key, so a sweep costs about as many Spark jobs as its longest
+run.
+
+What a pass keeps, below the session's checkpoint folder, depends on the plan.
+``GramSpace`` keeps the assignment of its few points and ``IndexedSpace`` the
+``k x D`` centroid totals, each as one small JSON file per pass (the next
+assignment is a function of them); ``FeatureSpace`` writes each pass's
+assignment table.  Either way the lineage is cut after every pass, a lost
+executor costs at most one pass, and a stopped fit resumes from its last
+completed pass with the same result.
 """
 
 from __future__ import annotations
