@@ -340,14 +340,14 @@ def cluster_profiles(
 def standard_kmeans_regions(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123) -> DataFrame:
     """Declared regions clustered by MLlib's KMeans with its own k-means|| start.
 
-    Points are sparse vectors over the plants; MLlib picks its own initial
+    Points are sparse vectors over the plants, so a region costs its own
+    plant count, not the number of all plants; MLlib picks its own initial
     centroids, so classes may differ from the seeded runs.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
-    vectors = dense_region_vectors(spark, data_dir).select(
-        "region", array_to_vector(F.transform("vector", lambda v: v.cast("double"))).alias("features")
+    vectors = sparse_region_vectors(spark, data_dir).select(
+        "region", _to_sparse("indices", "d").alias("features")
     )
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cid").fit(vectors)
     out = model.transform(vectors).select("region", F.col("cid").cast("int").alias("cid"))
