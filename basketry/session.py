@@ -15,13 +15,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in the package: adaptive execution re-plans
-# joins and shuffle sizes at run time, and UTC keeps day boundaries stable.
+# joins and shuffle sizes at run time, UTC keeps day boundaries stable, and
+# stream state (per-day counts, recent sighting ids) lives in RocksDB, off the
+# JVM heap, because it grows with the log.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
