@@ -351,15 +351,22 @@ class IndexedSpace:
 
     extra = ["idx"]
 
-    def __init__(self, incidence: DataFrame, entities: DataFrame, max_cells: int = MAX_CENTROID_CELLS):
+    def __init__(
+        self,
+        incidence: DataFrame,
+        entities: DataFrame,
+        max_cells: int = MAX_CENTROID_CELLS,
+        names: list | None = None,
+    ):
         spark = incidence.sparkSession
-        features = incidence.select("feature").distinct()
-        self.d = features.count()
+        if names is None:
+            names = _bounded_features(incidence, max_cells)
+        self.d = len(names)
         self.max_cells = max_cells
         if self.d > max_cells:
             raise ValueError(f"{self.d} features exceed {max_cells} centroid cells")
         # At most max_cells features (checked above): number them in order.
-        names = sorted(r["feature"] for r in features.collect())
+        names = sorted(names)
         index = spark.createDataFrame(
             [(f, i) for i, f in enumerate(names)], incidence.select("feature").schema.add("_f", IntegerType())
         )
@@ -609,12 +616,18 @@ def point_space(incidence: DataFrame, entities: DataFrame, k: int, runs: int = 1
     """The cheaper plan for many points: feature indices per point when the
     centroids (``runs x k x D`` totals) are few enough to travel with the
     plan, otherwise the long form with joined totals."""
-    d = incidence.select("feature").distinct().count()
-    if runs * k * max(d, 1) <= MAX_CENTROID_CELLS:
-        return IndexedSpace(incidence, entities)
+    names = _bounded_features(incidence, MAX_CENTROID_CELLS)
+    if runs * k * max(len(names), 1) <= MAX_CENTROID_CELLS:
+        return IndexedSpace(incidence, entities, names=names)
     return FeatureSpace(incidence, entities)
 
 
+def _bounded_features(incidence: DataFrame, bound: int) -> list:
+    """The distinct features, or ``bound + 1`` of them when there are more:
+    one job both checks the size and fetches the names."""
+    return [r["feature"] for r in incidence.select("feature").distinct().limit(bound + 1).collect()]
+
+
 def _numerators(df: DataFrame, point: str) -> DataFrame:
     n = F.col("n").cast(EXACT)
     num = n * n * F.col("size").cast(EXACT) - F.lit(2).cast(EXACT) * n * F.col("dot").cast(EXACT) + F.col("sq").cast(EXACT)

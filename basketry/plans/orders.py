@@ -120,8 +120,8 @@ def customer_space(spark: SparkSession, data_dir: str, k: int = CUSTOMER_K):
     """Customers as points; brands are few, so centroids travel with the plan
     unless ``k x brands`` exceeds the bound, in which case totals are joined."""
     incidence = customer_brand_incidence(spark, data_dir).checkpoint()
-    points = incidence.select("entity").distinct()
-    return km.point_space(incidence, points, k), points
+    space = km.point_space(incidence, incidence.select("entity").distinct(), k)
+    return space, space.entities()
 
 
 def _customer_seeds(points: DataFrame, k: int, seed: int) -> DataFrame:
