@@ -102,7 +102,8 @@ def presence_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
         snap = Snapshots(bspark, tables)
-        if batch_id <= snap.batch:
+        # A replayed batch is already committed; an empty one changes nothing.
+        if batch_id <= snap.batch or batch.isEmpty():
             return
         updates = sg.deciding(sg.valid(batch, dedupe=False)).persist()
         old = snap.read("presence", sg.STATE_SCHEMA)
@@ -296,7 +297,8 @@ def stream_region_daily_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = Snapshots(batch.sparkSession, tables)
-        if batch_id <= snap.batch:
+        # A replayed batch is already committed; an empty one changes nothing.
+        if batch_id <= snap.batch or batch.isEmpty():
             return
         changed = batch.persist()
         stored = _replace_keys(snap, "cells", CELL_SCHEMA, changed, ["region", "day", "plant"])
@@ -349,7 +351,8 @@ def stream_late_sightings(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = Snapshots(batch.sparkSession, tables)
-        if batch_id <= snap.batch:
+        # A replayed batch is already committed; an empty one changes nothing.
+        if batch_id <= snap.batch or batch.isEmpty():
             return
         rows = batch.select(
             "source",
