@@ -58,16 +58,31 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=~values[:1]) != 0]
 
 
+def word_count(text: Column) -> Column:
+    """How many runs of anything but ASCII white space a text has (null: none)."""
+    space = F.array(*[F.lit(c) for c in " \t\n\x0b\x0c\r"])
+    parts = F.size(F.split(text, "[\\x20\\x09-\\x0D]+"))
+    edges = [F.array_contains(space, F.substring(text, at, 1)).cast("int") for at in (1, -1)]
+    return F.when(F.octet_length(text) > 0, parts - edges[0] - edges[1]).otherwise(0).cast("long")
+
+
+def pack_planes(values: np.ndarray) -> bytes:
+    """Small non-negative whole numbers as the byte planes of uint64."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def pack_sorted(values: np.ndarray) -> bytes:
     """Ascending uint64 values as byte planes of their differences: the high
     planes are nearly all zero, and the shuffle's codec removes them."""
-    steps = np.diff(values, prepend=np.uint64(0)).astype("<u8")
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pack_planes(np.diff(values, prepend=np.uint64(0)))
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    return np.cumsum(unpack_planes(data), dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
