@@ -159,3 +159,37 @@ def components(edges: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         seen = state
+
+
+def piece_pairs(rows: DataFrame, group: str, spread: Column, most: int = 2048) -> DataFrame:
+    """Split large groups so that all their pairs can still be compared.
+
+    A group of more than ``most`` rows falls into pieces by ``spread`` (a
+    long).  Every pair of pieces, and every piece with itself, is a task of its
+    own: rows come out once for each task of their piece, with the columns
+    ``piece``, ``low`` and ``high``.  Small groups come out unchanged as one task.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / most).cast("int").alias("_pieces"))
+    large = sizes.where("_pieces > 1").withColumnRenamed(group, "_group")
+    known = rows.join(large, F.col(group) == F.col("_group"), "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+    placed = known.withColumn("piece", F.pmod(spread, "_pieces").cast("int"))
+    dealt = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return dealt.select(*rows.columns, "piece", F.least("piece", "_other").alias("low"), F.greatest("piece", "_other").alias("high"))
+
+
+def spanning_links(near, n_left: int, offset: int, n: int) -> list[tuple[int, int]]:
+    """Links that connect whatever a closeness table connects, at most one per row and fewer than rows.
+
+    ``near(i)`` gives the rows of the right side close to row ``i`` of the left
+    side; right rows are numbered from ``offset`` on, among ``n`` rows in all.
+    """
+    group = np.arange(n)
+    links = []
+    for i in range(n_left):
+        close = near(i) + offset
+        others = close[group[close] != group[i]]
+        while len(others):
+            links.append((i, int(others[0])))
+            group[group == group[others[0]]] = group[i]
+            others = others[group[others] != group[i]]
+    return links
