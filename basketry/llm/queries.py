@@ -3,11 +3,76 @@ table with production parameters and derives a compact result from it."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.backoff_scores import backoff_scores
 from basketry.llm.common import read_table
+from basketry.llm.cosine_links import vector_links
+from basketry.llm.mixing import mix_sources, with_times
+from basketry.llm.neighbours import nearest
+from basketry.llm.sharding import shard
+from basketry.llm.simhash_dedup import near_duplicates
 from basketry.llm.suffix_dedup import remove_repeats
+from basketry.llm.token_counts import token_counts
+from basketry.llm.toxicity import fit, toxicity
+from basketry.llm.word_bpe import decode, encode
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is from the trigrams of all others."""
+    return backoff_scores(read_table(spark, data_dir, "documents"), order=3)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings of one label nearly coincide, and which of each group to keep."""
+    return vector_links(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of the labels, by id, is held out to measure it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = lambda column: F.coalesce(F.crc32(F.col(column).cast("string")) % 5 == 0, F.lit(False))
+    model = fit(docs, labels.where(~held_out("doc_id")))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity(model, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal documents into 40 shards of equally many rows, equal texts together."""
+    placed = shard(read_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts of all documents, and which exceed a context of 1024 tokens."""
+    counts = token_counts(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode all documents, decode them again, and give a digest of either."""
+    path = _tokenizer("word_bpe_49k.json", tokenizers)
+    decoded = decode(encode(read_table(spark, data_dir, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash over 4 words differs in at most 4 bits."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), words=4, distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +81,9 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs, length=50).select(
         F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of sources with weights 5, 2, 1 takes."""
+    base, plan = mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), most_epochs=3)
+    return with_times(base, plan).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
