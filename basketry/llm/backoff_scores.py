@@ -31,6 +31,9 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Dat
     document holds scores as if seen once, one price further.  ``log_score``
     sums the natural logarithms and ``mean_log_score`` divides by the words.
 
+    N-grams are told apart by hashes wide enough that about one in a million
+    meets a count that isn't its own, whatever the size of the corpus.
+
     Words are separated by ASCII white space, as written.  A null or empty text
     has no words, sum 0 and a null mean.  Repeated rows count as documents of
     their own; an empty table gives an empty result.
@@ -39,12 +42,13 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Dat
     total = docs.agg(F.coalesce(F.sum(word_count(F.col("text"))), F.lit(0))).first()[0]
     batched, n = text_batches(docs)
     buckets = max(1, math.ceil(n / 2))
+    bits = min(64, 21 + (total * order).bit_length())
 
     def ask(table: pa.Table) -> pa.Table:
-        return _ask(table, order, buckets)
+        return _ask(table, order, buckets, bits)
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score(table, counts, order, buckets, backoff, max(1, total))
+        return _score(table, counts, order, bits, buckets, backoff, max(1, total))
 
     asked = batched.groupBy("batch").applyInArrow(ask, "batch int, bucket int, size int, grams binary, counts binary")
     counts = asked.groupBy("bucket", "size").applyInArrow(_add_up, "batch int, bucket int, size int, counts binary")
@@ -53,9 +57,9 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Dat
     )
 
 
-def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Words per document, and for each n-gram size the hash that ends at every
-    word of the batch (0 where the document has too few words before it)."""
+def _grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Words per document, and for each n-gram size the hash of the one that ends at
+    every word of the batch (0 where the document has too few words before it)."""
     row = table["row"].combine_chunks()
     row = row.chunk(0) if isinstance(row, pa.ChunkedArray) else row
     sizes, parts = [], []
@@ -72,16 +76,16 @@ def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         longer[1:] = mix(grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) | np.uint64(1)
         longer[place < n] = 0
         grams.append(longer)
-    return sizes, grams
+    return sizes, [np.where(g == 0, g, g >> np.uint64(64 - bits) | np.uint64(1)) for g in grams]
 
 
-def _ask(table: pa.Table, order: int, buckets: int) -> pa.Table:
+def _ask(table: pa.Table, order: int, buckets: int, bits: int) -> pa.Table:
     """The batch's distinct n-grams and their counts, by bucket."""
     batch = table["batch"][0].as_py()
     out = []
-    for n, grams in enumerate(_grams(table, order)[1], 1):
+    for n, grams in enumerate(_grams(table, order, bits)[1], 1):
         known, counts = np.unique(np.sort(grams[grams != 0]), return_counts=True)
-        edges = bucket_edges(known, buckets)
+        edges = bucket_edges(known, buckets, bits)
         for b in np.flatnonzero(np.diff(edges)):
             part = slice(edges[b], edges[b + 1])
             out.append((batch, int(b), n, pack_sorted(known[part]), pack_planes(counts[part])))
@@ -118,8 +122,8 @@ def _elsewhere(grams: np.ndarray, doc: np.ndarray, totals: np.ndarray) -> np.nda
     return out
 
 
-def _score(table: pa.Table, counts: pa.Table, order: int, buckets: int, backoff: float, total: int) -> pa.Table:
-    sizes, grams = _grams(table, order)
+def _score(table: pa.Table, counts: pa.Table, order: int, bits: int, buckets: int, backoff: float, total: int) -> pa.Table:
+    sizes, grams = _grams(table, order, bits)
     doc = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
     answers = {(s, b): c for s, b, c in zip(*(counts[n].to_pylist() for n in ("size", "bucket", "counts")))}
     seen = []

@@ -92,10 +92,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def bucket_edges(values: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Where each of ``n_buckets`` equal hash ranges begins in sorted values,
+def bucket_edges(values: np.ndarray, n_buckets: int, bits: int = 64) -> np.ndarray:
+    """Where each of ``n_buckets`` equal ranges of ``bits``-wide hashes begins in sorted values,
     closed by their number."""
-    starts = np.array([(b << 64) // n_buckets for b in range(n_buckets)], np.uint64)
+    starts = np.array([(b << bits) // n_buckets for b in range(n_buckets)], np.uint64)
     return np.append(np.searchsorted(values, starts), len(values))
 
 
