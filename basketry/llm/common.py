@@ -99,7 +99,7 @@ def bucket_edges(values: np.ndarray, n_buckets: int, bits: int = 64) -> np.ndarr
     return np.append(np.searchsorted(values, starts), len(values))
 
 
-def running_sum(df: DataFrame, group: str, order: str, amount: str, out: str, rows_per_bin: int = 10_000) -> DataFrame:
+def running_sum(df: DataFrame, group: str, order: str, amount: str, out: str, rows_per_bin: int = 1_000) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over a group's rows up to and
     including this one, by ascending ``order`` (a double in [0, 1), ties must
     be broken by the caller through distinct values or are summed in any order).
