@@ -13,10 +13,10 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import list_dir, path_exists
+from basketry.session import list_dir, path_exists, remove_folder
 
 
 def schema_columns(schema: str) -> list[str]:
@@ -29,17 +29,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Append the rows whose key is not stored yet; return the whole table."""
+    """Append the rows whose key is not stored yet; return the whole table.
+
+    A folder without data files, as a failed first write leaves it, is an empty table."""
     spark = df.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS") or list_dir(spark, path):
-        stored = spark.read.parquet(path)
+    if any(not name.startswith(("_", ".")) for name in list_dir(spark, path)):
+        stored = spark.read.schema(df.schema).parquet(path)
         fresh = df.join(stored.select(*keys), keys, "left_anti")
         fresh = fresh.checkpoint()
         if fresh.take(1):
             fresh.write.mode("append").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], cols: list[str]) -> DataFrame:
@@ -91,14 +93,19 @@ class Snapshots:
     versions, so a batch that fails half way leaves no trace, and a batch
     replayed after a restart is recognised by its id and skipped.  Markers are
     separate folders, one per batch, so nothing is ever overwritten in place.
+
+    A table may be stored in parts by a number (``stage_parts``), so that a
+    change writes only the parts it touches.  Versions that this object wrote
+    and a later commit replaces are removed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.batch = -1
-        self.tables: dict[str, str] = {}
-        self.staged: dict[str, str] = {}
+        self.tables: dict[str, str | dict[str, str]] = {}
+        self.staged: dict[str, str | dict[str, str]] = {}
+        self.made: set[str] = set()
         commits = [
             name
             for name in list_dir(spark, f"{self.path}/_commits")
@@ -112,20 +119,38 @@ class Snapshots:
             self.batch = int(record["batch"])
             self.tables = dict(record["tables"])
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        """The committed version of a table; empty when it was never written."""
-        folder = self.staged.get(name) or self.tables.get(name)
-        if folder is None:
+    def read(self, name: str, schema: str, parts: list[int] | None = None) -> DataFrame:
+        """The newest version of a table, or some parts of it; empty when never written."""
+        stored = self.staged.get(name) or self.tables.get(name) or {}
+        if isinstance(stored, dict):
+            folders = [f for part, f in stored.items() if parts is None or int(part) in parts]
+        else:
+            folders = [stored]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a complete new version of a table and return it as stored."""
         folder = f"{name}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         self.staged[name] = folder
+        self.made.add(folder)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}")
 
+    def stage_parts(self, name: str, df: DataFrame, part: Column, touched: list[int]) -> DataFrame:
+        """Replace the ``touched`` parts of a table by ``df``'s rows and return these as stored."""
+        folder = f"{name}/v-{uuid.uuid4().hex}"
+        dealt = df.withColumn("_part", part).hint("rebalance", "_part")
+        dealt.write.mode("errorifexists").partitionBy("_part").parquet(f"{self.path}/{folder}")
+        names = [n for n in list_dir(self.spark, f"{self.path}/{folder}") if n.startswith("_part=")]
+        written = {n.removeprefix("_part="): f"{folder}/{n}" for n in names}
+        before = self.staged.get(name) or self.tables.get(name) or {}
+        self.staged[name] = {p: f for p, f in before.items() if int(p) not in touched} | written
+        self.made.update(written.values())
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+        return self.read(name, schema, touched)
+
     def commit(self, batch: int) -> None:
         tables = {**self.tables, **self.staged}
         record = json.dumps({"batch": int(batch), "tables": tables})
@@ -133,3 +158,7 @@ class Snapshots:
             "errorifexists"
         ).text(f"{self.path}/_commits/{int(batch):020d}-{uuid.uuid4().hex[:8]}")
         self.batch, self.tables, self.staged = int(batch), tables, {}
+        current = {f for t in tables.values() for f in (t.values() if isinstance(t, dict) else [t])}
+        for folder in self.made - current:
+            remove_folder(self.spark, f"{self.path}/{folder}")
+        self.made &= current

@@ -9,15 +9,16 @@ Two kinds of job:
 * **Presence jobs** keep the deciding sighting per ``(plant, region)`` (latest
   ``observed_at``, then largest ``sighting_id``) in a stored table and derive
   from it the plant baskets and whatever the job publishes (rules, pair
-  counts, classes).  Every micro-batch commits complete new table versions
-  under its batch id (see ``basketry.sources.store.Snapshots``), so a batch
-  replayed after a failure is skipped and nothing is counted twice.  The
-  deciding status is a max, so redelivered and late rows need no extra state.
-* **Counting jobs** (daily counts, arrival lag) drop redelivered
-  ``sighting_id`` values with a watermarked de-duplication (copies arrive
-  within hours of the original), aggregate in Spark's state store in update
-  mode, and replace the changed keys in a stored result table.  Late rows
-  update the day they were observed on.
+  counts, classes).  The deciding status is a max, so redelivered and late rows
+  need no extra state.
+* **Counting jobs** (daily counts, arrival lag) add each ``sighting_id`` once,
+  however late it or its copies arrive: the ids seen so far are stored by
+  arrival day, and a batch is compared with the days it holds.
+
+Both commit new table versions under the micro-batch's id (see
+``basketry.sources.store.Snapshots``), so a batch replayed after a failure is
+skipped and nothing is counted twice.  Tables are stored in parts, and a batch
+rewrites only the parts it touches.
 """
 
 from __future__ import annotations
@@ -30,14 +31,15 @@ from pyspark.sql import functions as F
 from basketry.operators import kmeans as km
 from basketry.operators import mining
 from basketry.operators import similarity as sim
-from basketry.session import fresh_work_path
+from basketry.session import fresh_work_path, is_folder, table_path
 from basketry.sources import sightings as sg
 from basketry.sources.store import Snapshots, latest_per_key, schema_columns
 from basketry.sources.tables import read_table
 
 BASKET_SCHEMA = "plant string, items array<string>"
-# Redelivered copies arrive within two hours of the original; a day of margin.
-DEDUPE_DELAY = "1 day"
+# Presence tables are stored in this many parts by plant, counts by spans of days.
+PLANT_PARTS = 32
+DAYS_PER_PART = 8
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
@@ -96,37 +98,27 @@ def presence_stream(
     """Maintain ``presence`` (deciding sighting per pair) and ``baskets``
     (plant -> ascending present regions) from the stream; ``publish`` may add
     more tables derived from the new state after each batch."""
-    tables = f"{out_path}/tables"
+    snap = Snapshots(spark, f"{out_path}/tables")
     cols = schema_columns(sg.STATE_SCHEMA)
+    part = F.pmod(F.hash("plant"), F.lit(PLANT_PARTS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bspark = batch.sparkSession
-        snap = Snapshots(bspark, tables)
-        # A replayed batch is already committed; an empty one changes nothing.
-        if batch_id <= snap.batch or batch.isEmpty():
+        if batch_id <= snap.batch:  # a replayed batch is already committed
             return
         updates = sg.deciding(sg.valid(batch, dedupe=False)).persist()
-        old = snap.read("presence", sg.STATE_SCHEMA)
-        state = snap.stage(
-            "presence",
-            latest_per_key(
-                old.select(*cols).unionByName(updates.select(*cols)),
-                ["plant", "region"],
-                ["observed_at", "sighting_id"],
-                cols,
-            ),
-        )
-        touched = updates.select("plant").distinct()
-        fresh = (
-            sg.present_pairs(state.join(touched, "plant", "left_semi"))
-            .groupBy("plant")
-            .agg(F.array_sort(F.collect_set("region")).alias("items"))
-        )
-        kept = snap.read("baskets", BASKET_SCHEMA).join(touched, "plant", "left_anti")
-        baskets = snap.stage("baskets", kept.unionByName(fresh))
-        if publish is not None:
-            for name, df in publish(bspark, state, baskets).items():
-                snap.stage(name, df)
+        touched = [r["_part"] for r in updates.select(part.alias("_part")).distinct().collect()]
+        if touched:
+            old = snap.read("presence", sg.STATE_SCHEMA, touched)
+            newest = latest_per_key(
+                old.select(*cols).unionByName(updates.select(*cols)), ["plant", "region"], ["observed_at", "sighting_id"], cols
+            )
+            state = snap.stage_parts("presence", newest, part, touched)
+            fresh = sg.present_pairs(state).groupBy("plant").agg(F.array_sort(F.collect_set("region")).alias("items"))
+            snap.stage_parts("baskets", fresh, part, touched)
+            if publish is not None:
+                whole = snap.read("presence", sg.STATE_SCHEMA), snap.read("baskets", BASKET_SCHEMA)
+                for name, df in publish(spark, *whole).items():
+                    snap.stage(name, df)
         snap.commit(batch_id)
         updates.unpersist()
 
@@ -135,12 +127,15 @@ def presence_stream(
         handle,
         f"{out_path}/checkpoint",
     )
-    return Snapshots(spark, tables)
+    return snap
 
 
-def _source(data_dir: str, source: str | None) -> tuple[str, str | None]:
-    """The folder to stream from: a landing folder, or the data folder's log file."""
-    return (source, None) if source else (data_dir, "plant_sightings.parquet")
+def _source(spark: SparkSession, data_dir: str, source: str | None) -> tuple[str, str | None]:
+    """The folder to stream from: a landing folder, or the data folder's log, one file or a folder of part files."""
+    if source:
+        return source, None
+    log = table_path(data_dir, "plant_sightings")
+    return (log, None) if is_folder(spark, log) else (data_dir, "plant_sightings.parquet")
 
 
 def sighting_stream_baskets(
@@ -152,7 +147,7 @@ def sighting_stream_baskets(
 ) -> DataFrame:
     """Plant baskets kept current from the sighting stream: ``(plant, items)``."""
     out_path = out_path or fresh_work_path(spark, "sighting_stream_baskets")
-    folder, pattern = _source(data_dir, source)
+    folder, pattern = _source(spark, data_dir, source)
     snap = presence_stream(spark, folder, out_path, None, pattern, max_files_per_trigger)
     return snap.read("baskets", BASKET_SCHEMA)
 
@@ -170,7 +165,7 @@ def stream_rule_refresh(
     every batch.  FP-Growth has no incremental form, so each batch re-mines
     the current basket table."""
     out_path = out_path or fresh_work_path(spark, "stream_rule_refresh")
-    folder, pattern = _source(data_dir, source)
+    folder, pattern = _source(spark, data_dir, source)
 
     def publish(bspark, state, baskets):
         return {"rules": mining.mine(baskets, min_support).rules(min_confidence)}
@@ -182,17 +177,22 @@ def stream_rule_refresh(
 PAIR_SCHEMA = "region_a string, region_b string, plants bigint"
 
 
-def present_pair_counts(state: DataFrame) -> DataFrame:
-    """Plants shared by each region pair ``a < b``, from a Gram block over the
-    regions present in the state; pairs sharing nothing are left out."""
+def present_pair_counts(state: DataFrame, tile: int = sim.MAX_GRAM_POINTS // 2) -> DataFrame:
+    """Plants shared by each region pair ``a < b``; pairs sharing nothing are left out.
+
+    Regions are counted in Gram blocks over two tiles of them at a time, so
+    stray codes in the log never exceed a block."""
     pairs = sg.present_pairs(state)
     regions = [r.region for r in pairs.select("region").distinct().orderBy("region").collect()]
-    if len(regions) > sim.MAX_GRAM_POINTS:
-        raise ValueError(f"{len(regions)} regions exceed the Gram bound {sim.MAX_GRAM_POINTS}")
-    g = sim.gram(pairs, regions)
-    return g.filter((F.col("region_a") < F.col("region_b")) & (F.col("shared") > 0)).select(
-        "region_a", "region_b", F.col("shared").alias("plants")
-    )
+    tiles = [regions[i : i + tile] for i in range(0, len(regions), tile)]
+    found = pairs.sparkSession.createDataFrame([], PAIR_SCHEMA)
+    for i, low in enumerate(tiles):
+        for high in tiles[i:]:
+            block = sim.gram(pairs, low if high is low else low + high)
+            block = block.filter((F.col("region_a") <= low[-1]) & (F.col("region_b") >= high[0]))
+            block = block.filter((F.col("region_a") < F.col("region_b")) & (F.col("shared") > 0))
+            found = found.unionByName(block.select("region_a", "region_b", F.col("shared").alias("plants")))
+    return found
 
 
 def stream_pair_counts(
@@ -205,7 +205,7 @@ def stream_pair_counts(
     """Region co-occurrence counts over the stream-built baskets; an absent
     report removes its plant from every pair it was counted in."""
     out_path = out_path or fresh_work_path(spark, "stream_pair_counts")
-    folder, pattern = _source(data_dir, source)
+    folder, pattern = _source(spark, data_dir, source)
 
     def publish(bspark, state, baskets):
         return {"pairs": present_pair_counts(state)}
@@ -232,7 +232,7 @@ def stream_cluster_refresh(
     from basketry.plans.regions import positional_seed_table
 
     out_path = out_path or fresh_work_path(spark, "stream_cluster_refresh")
-    folder, pattern = _source(data_dir, source)
+    folder, pattern = _source(spark, data_dir, source)
     universe = read_table(spark, data_dir, "region_codes").select("code", "pos")
     codes = [r.code for r in universe.orderBy("pos").collect()]
     seeds = positional_seed_table(spark, universe, len(codes), [(0, k, seed)])
@@ -242,30 +242,65 @@ def stream_cluster_refresh(
             F.broadcast(universe.select(F.col("code").alias("region"))), "region", "left_semi"
         )
         space = km.GramSpace(sim.gram(pairs, codes))
-        result = km.fit(space, seeds, max_iter=max_iter, state_dir=f"{out_path}/kmeans/{_token()}")
+        result = km.fit(space, seeds, max_iter=max_iter)
         return {"classes": km.class_table(result.assignment).select("class_id", "members", "text")}
 
     snap = presence_stream(spark, folder, out_path, publish, pattern, max_files_per_trigger)
     return snap.read("classes", CLASS_SCHEMA)
 
 
-def _token() -> str:
-    import uuid
+# ---------------------------------------------------------------------------
+# Counting jobs
 
-    return uuid.uuid4().hex
 
+SEEN_SCHEMA = "sighting_id bigint, day int"
 
-# ---------------------------------------------------------------------------
-# Counting jobs
 
+def days(ts: Column) -> Column:
+    """Days since 1970 of a timestamp in UTC."""
+    return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int")
+
+
+def span(day: Column) -> Column:
+    """The stored part that holds a day; unknown days have their own."""
+    return F.coalesce(F.floor(day / DAYS_PER_PART).cast("int"), F.lit(-1))
+
+
+def _parts(df: DataFrame, day: str) -> list[int]:
+    """The parts that a batch's rows fall into: one row for each span of days."""
+    return [r["_part"] for r in df.select(span(F.col(day)).alias("_part")).distinct().collect()]
+
+
+def counting_stream(
+    spark: SparkSession,
+    folder: str,
+    pattern: str | None,
+    out_path: str,
+    count: Callable[[Snapshots, DataFrame], None],
+    max_files_per_trigger: int | None,
+) -> Snapshots:
+    """Hand each sighting to ``count`` once, in the first batch that holds its id.
 
-def _replace_keys(snap: Snapshots, name: str, schema: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-    kept = snap.read(name, schema).join(updates.select(*keys), keys, "left_anti")
-    return snap.stage(name, kept.unionByName(updates.select(*schema_columns(schema))))
+    Copies repeat their original's ``received_at``, so an id is looked up among
+    those that arrived in the same span of days, whenever the copy comes.
+    """
+    snap = Snapshots(spark, f"{out_path}/tables")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= snap.batch:  # a replayed batch is already committed
+            return
+        rows = batch.drop("note").dropDuplicates(["sighting_id"]).withColumn("day", days(F.col("received_at"))).persist()
+        touched = _parts(rows, "day")
+        seen = snap.read("seen", SEEN_SCHEMA, touched)
+        new = rows.join(seen.select("sighting_id"), "sighting_id", "left_anti").persist()
+        snap.stage_parts("seen", seen.unionByName(new.select("sighting_id", "day")), span(F.col("day")), touched)
+        count(snap, new.drop("day"))
+        snap.commit(batch_id)
+        new.unpersist()
+        rows.unpersist()
 
-def once_within_watermark(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("received_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["sighting_id"])
+    run_available(sighting_stream(spark, folder, pattern, max_files_per_trigger), handle, f"{out_path}/checkpoint")
+    return snap
 
 
 CELL_SCHEMA = "region string, day date, plant string, sightings bigint"
@@ -279,41 +314,34 @@ def stream_region_daily_counts(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Present sightings and distinct plants per region and UTC day.
+    """Present sightings and distinct plants per region and UTC day, late rows included.
 
-    The state store keeps one count per ``(region, day, plant)``; each batch
-    replaces the cells it changed and re-totals only the days they touch.
+    One count per ``(region, day, plant)`` is stored; a batch adds to the days
+    it observed and totals only their parts again.
     """
     out_path = out_path or fresh_work_path(spark, "stream_region_daily_counts")
-    folder, pattern = _source(data_dir, source)
-    stream = once_within_watermark(sighting_stream(spark, folder, pattern, max_files_per_trigger))
-    cells = (
-        sg.valid(stream, dedupe=False)
-        .filter(F.col("status") == "present")
-        .groupBy("region", utc_date(F.col("observed_at")).alias("day"), "plant")
-        .agg(F.count(F.lit(1)).alias("sightings"))
-    )
-    tables = f"{out_path}/tables"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        snap = Snapshots(batch.sparkSession, tables)
-        # A replayed batch is already committed; an empty one changes nothing.
-        if batch_id <= snap.batch or batch.isEmpty():
-            return
-        changed = batch.persist()
-        stored = _replace_keys(snap, "cells", CELL_SCHEMA, changed, ["region", "day", "plant"])
-        days = changed.select("region", "day").distinct()
-        totals = (
-            stored.join(days, ["region", "day"], "left_semi")
-            .groupBy("region", "day")
-            .agg(F.sum("sightings").alias("sightings"), F.count(F.lit(1)).alias("plants"))
+    folder, pattern = _source(spark, data_dir, source)
+    day_part = span(F.unix_date("day"))
+
+    def count(snap: Snapshots, new: DataFrame) -> None:
+        cells = (
+            sg.valid(new, dedupe=False)
+            .filter(F.col("status") == "present")
+            .groupBy("region", utc_date(F.col("observed_at")).alias("day"), "plant")
+            .agg(F.count(F.lit(1)).alias("sightings"))
+            .persist()
         )
-        _replace_keys(snap, "daily", DAILY_SCHEMA, totals, ["region", "day"])
-        snap.commit(batch_id)
-        changed.unpersist()
+        touched = _parts(cells.select(F.unix_date("day").alias("day")), "day")
+        if touched:
+            both = snap.read("cells", CELL_SCHEMA, touched).unionByName(cells)
+            summed = both.groupBy("region", "day", "plant").agg(F.sum("sightings").alias("sightings"))
+            stored = snap.stage_parts("cells", summed, day_part, touched)
+            totals = stored.groupBy("region", "day").agg(F.sum("sightings").alias("sightings"), F.count(F.lit(1)).alias("plants"))
+            snap.stage_parts("daily", totals, day_part, touched)
+        cells.unpersist()
 
-    run_available(cells, handle, f"{out_path}/checkpoint", output_mode="update")
-    return Snapshots(spark, tables).read("daily", DAILY_SCHEMA)
+    snap = counting_stream(spark, folder, pattern, out_path, count, max_files_per_trigger)
+    return snap.read("daily", DAILY_SCHEMA)
 
 
 LATE_SCHEMA = (
@@ -330,40 +358,23 @@ def stream_late_sightings(
 ) -> DataFrame:
     """Arrival lag per source and UTC arrival day: counts of sightings, of
     those over a day late and of those stamped after arrival, and the largest
-    lag in hours.  Arrival days close with the watermark, so state stays small.
-    """
+    lag in hours."""
     out_path = out_path or fresh_work_path(spark, "stream_late_sightings")
-    folder, pattern = _source(data_dir, source)
-    stream = once_within_watermark(sighting_stream(spark, folder, pattern, max_files_per_trigger))
+    folder, pattern = _source(spark, data_dir, source)
     lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
-    per_day = (
-        stream.filter(F.col("observed_at").isNotNull())
-        .withColumn("lag", lag)
-        .groupBy("source", F.window("received_at", "1 day").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("sightings"),
-            F.sum((F.col("lag") > F.lit(24 * HOUR_MICROS)).cast("long")).alias("late"),
-            F.sum((F.col("lag") < 0).cast("long")).alias("early"),
-            F.max("lag").alias("max_lag"),
-        )
-    )
-    tables = f"{out_path}/tables"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        snap = Snapshots(batch.sparkSession, tables)
-        # A replayed batch is already committed; an empty one changes nothing.
-        if batch_id <= snap.batch or batch.isEmpty():
-            return
-        rows = batch.select(
+    def count(snap: Snapshots, new: DataFrame) -> None:
+        rows = new.filter(F.col("observed_at").isNotNull()).withColumn("lag", lag).select(
             "source",
-            utc_date(F.col("w.start")).alias("received_day"),
-            "sightings",
-            "late",
-            "early",
-            (F.col("max_lag").cast("double") / F.lit(float(HOUR_MICROS))).alias("max_lag_hours"),
+            utc_date(F.col("received_at")).alias("received_day"),
+            F.lit(1).cast("long").alias("sightings"),
+            (F.col("lag") > F.lit(24 * HOUR_MICROS)).cast("long").alias("late"),
+            (F.col("lag") < 0).cast("long").alias("early"),
+            (F.col("lag").cast("double") / F.lit(float(HOUR_MICROS))).alias("max_lag_hours"),
         )
-        _replace_keys(snap, "lag", LATE_SCHEMA, rows, ["source", "received_day"])
-        snap.commit(batch_id)
+        both = snap.read("lag", LATE_SCHEMA).unionByName(rows)  # one stored row for each source and day
+        sums = [F.sum(c).alias(c) for c in ("sightings", "late", "early")]
+        snap.stage("lag", both.groupBy("source", "received_day").agg(*sums, F.max("max_lag_hours").alias("max_lag_hours")))
 
-    run_available(per_day, handle, f"{out_path}/checkpoint", output_mode="update")
-    return Snapshots(spark, tables).read("lag", LATE_SCHEMA)
+    snap = counting_stream(spark, folder, pattern, out_path, count, max_files_per_trigger)
+    return snap.read("lag", LATE_SCHEMA)

@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.plans import reference_sql
 from basketry.sources.store import Snapshots
@@ -65,6 +66,42 @@ def test_stream_restart_matches_reference(spark, log_parts, scratch, name):
     assert Snapshots(spark, f"{out}/tables").batch >= PARTS - 1
 
 
+@pytest.mark.parametrize("name", ["stream_region_daily_counts", "stream_late_sightings", "sighting_stream_baskets"])
+def test_unordered_log_in_part_files_loses_nothing(spark, scratch, name):
+    """The log as a folder of part files whose rows don't arrive in order, with a restart in between."""
+    source = f"{data_root()}/odd"
+    table = pq.read_table(f"{source}/plant_sightings.parquet")
+    log = f"{scratch}/data/plant_sightings.parquet"
+    os.makedirs(log)
+    step = -(-table.num_rows // PARTS)
+    for half in (range(0, 2), range(2, PARTS)):
+        for i in half:
+            pq.write_table(table.slice(i * step, step), f"{log}/part-{i}.parquet")
+        result = getattr(streams, name)(spark, f"{scratch}/data", out_path=f"{scratch}/out", max_files_per_trigger=1)
+    assert spark_rows(result) == duck(source, reference_sql(name))
+
+
+def test_pair_counts_cross_tiles(spark):
+    rows = [(f"p{i}", region, "present") for i in range(40) for j, region in enumerate(["aaa", "bbb", "ccc", "ddd", "eee"]) if i % (j + 1) == 0]
+    state = spark.createDataFrame(rows, "plant string, region string, status string")
+    assert spark_rows(streams.present_pair_counts(state, tile=2)) == spark_rows(streams.present_pair_counts(state))
+
+
+def test_a_batch_leaves_other_parts_alone(spark, scratch):
+    part = F.col("x") % 4
+    snap = Snapshots(spark, f"{scratch}/snap")
+    snap.stage_parts("t", spark.createDataFrame([(i, 0) for i in range(8)], "x int, y int"), part, [0, 1, 2, 3])
+    snap.commit(0)
+    before = dict(snap.tables["t"])
+    snap.stage_parts("t", spark.createDataFrame([(1, 9)], "x int, y int"), part, [1])
+    snap.commit(1)
+    assert {p for p in before if before[p] != snap.tables["t"][p]} == {"1"}
+    assert not os.path.exists(f"{scratch}/snap/{before['1']}")
+    assert sorted(map(tuple, Snapshots(spark, f"{scratch}/snap").read("t", "x int, y int").collect())) == [
+        (0, 0), (1, 9), (2, 0), (3, 0), (4, 0), (6, 0), (7, 0)
+    ]
+
+
 def test_rule_refresh_restart_matches_one_batch(spark, log_parts, scratch):
     staged, _ = run_in_two_steps(spark, streams.stream_rule_refresh, log_parts, scratch)
     whole = streams.stream_rule_refresh(spark, f"{data_root()}/sf0.001", out_path=f"{scratch}/whole")
