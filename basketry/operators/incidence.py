@@ -72,7 +72,7 @@ def duplicate_names(baskets: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("baskets"),
             F.countDistinct("source_file").alias("files"),
-            (F.countDistinct("item_set") > 1).alias("conflicting"),
+            (F.min("item_set") != F.max("item_set")).alias("conflicting"),
         )
         .filter(F.col("baskets") >= 2)
     )

@@ -686,6 +686,24 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _same_inputs(seeds: DataFrame, space, state_dir: str) -> None:
+    """Refuse to resume from passes over other seeds, another ``k`` or other points."""
+    spark = seeds.sparkSession
+
+    def digest(df: DataFrame) -> list:
+        columns = [F.to_json(F.struct(c)) if t.startswith("map") else F.col(c) for c, t in df.dtypes]
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+        return [row[0], str(row[1])]
+
+    points = space.g if isinstance(space, GramSpace) else space.points
+    found = json.dumps({"seeds": digest(seeds), "points": digest(points)})
+    record = f"{state_dir}/inputs.json"
+    if not path_exists(spark, record):
+        write_text(spark, record, found)
+    elif read_text(spark, record) != found:
+        raise ValueError(f"{state_dir} holds passes of a run with other seeds or points")
+
+
 def fit(
     space,
     seeds: DataFrame,
@@ -707,12 +725,15 @@ def fit(
     to resume from.
     """
     spark: SparkSession = seeds.sparkSession
+    resumable = state_dir is not None
     if state_dir is None:
         state_dir = fresh_work_path(spark, "kmeans")
     # k rows per run, used several times per pass: computed once.
     seeds = seeds.select(
         F.col("run").cast("int").alias("run"), F.col("cid").cast("int").alias("cid"), "entity"
     ).checkpoint()
+    if resumable:
+        _same_inputs(seeds, space, state_dir)
     if isinstance(space, (IndexedSpace, GramSpace)):
         return space.fit_passes(seeds, max_iter, state_dir, stop_after)
     done = sorted(

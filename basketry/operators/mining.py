@@ -203,6 +203,25 @@ def top_interest(scored: DataFrame, n: int) -> DataFrame:
     )
 
 
+def without_implied(rules: DataFrame) -> DataFrame:
+    """The rules that no other makes needless for prediction: those whose
+    antecedent contains no smaller antecedent of the same consequent.
+
+    An antecedent's subsets hold its first item or a later one, so a rule is
+    compared only with those that begin with one of its own items."""
+    smaller = rules.select(
+        F.col("consequent").alias("_then"), F.get("antecedent", 0).alias("_begin"), F.col("antecedent").alias("_part")
+    )
+    begins = rules.select("antecedent", "consequent", F.explode("antecedent").alias("_item"))
+    implied = begins.join(
+        smaller,
+        (F.col("consequent") == F.col("_then")) & (F.col("_item") == F.col("_begin"))
+        & (F.size("_part") < F.size("antecedent")) & (F.size(F.array_except("_part", "antecedent")) == 0),
+        "left_semi",
+    )
+    return rules.join(implied.select("antecedent", "consequent").distinct(), ["antecedent", "consequent"], "left_anti")
+
+
 def predict_from_rules(
     baskets: DataFrame,
     rules: DataFrame,
@@ -213,7 +232,8 @@ def predict_from_rules(
     """Apply rules to baskets: ``prediction`` is the sorted distinct consequents
     of every rule whose antecedent lies wholly in the basket, minus its items.
 
-    Rules sharing an antecedent are grouped first, and each antecedent is
+    Rules that a smaller antecedent implies are left out.  Those that share an
+    antecedent are grouped, and each antecedent is
     anchored on its rarest item (by frequency among the single-item sets),
     so a basket meets only the antecedents anchored on one of its own items
     and the commonest items fan out least.  Containment is then tested per
@@ -221,7 +241,7 @@ def predict_from_rules(
     empty prediction.
     """
     freq = F.broadcast(_singletons(itemsets).select(F.get("consequent", 0).alias("_item"), "consequent_freq"))
-    grouped = rules.groupBy("antecedent").agg(F.collect_set(F.get("consequent", 0)).alias("_then"))
+    grouped = without_implied(rules.checkpoint()).groupBy("antecedent").agg(F.collect_set(F.get("consequent", 0)).alias("_then"))
     anchors = (
         grouped.select("antecedent", F.explode("antecedent").alias("_item"))
         .join(freq, "_item")

@@ -14,7 +14,7 @@ from basketry.functions.text import CODE_PATTERN, clean_items, strip_one_cr, spl
 from basketry.operators import incidence as inc
 from basketry.operators.mining import top_ranked
 from basketry.session import fresh_work_path
-from basketry.sources.lines import distinct_lines, parse_baskets, presence_pairs
+from basketry.sources.lines import distinct_lines, parse_baskets, presence_pairs, read_text_lines
 from basketry.sources.store import append_new, write_table
 from basketry.sources.tables import read_table
 
@@ -41,9 +41,25 @@ def basket_table(spark: SparkSession, data_dir: str, out_path: str | None = None
     return append_new(baskets(spark, data_dir), out_path, ["source_file", "id"])
 
 
+def load_text_baskets(
+    spark: SparkSession, files: str | list[str], out_path: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Load distribution files, as text, into the stored basket table at ``out_path``.
+
+    Lines are numbered within their file however the file is split; loading a
+    file again adds nothing.  Returns the whole table, as ``basket_table`` does.
+    """
+    return append_new(parse_baskets(read_text_lines(spark, files, encoding)), out_path, ["source_file", "id"])
+
+
 def basket_head(spark: SparkSession, data_dir: str, n: int = 11) -> DataFrame:
-    """The first ``n`` baskets by file, then line, with ``rank`` 1..n."""
-    return top_ranked(baskets(spark, data_dir), n, [F.col("source_file").asc(), F.col("id").asc()])
+    """The first ``n`` baskets by file, then line, with ``rank`` 1..n.
+
+    The first keys are found without the lines' text; then only their lines are parsed."""
+    raw, keys = lines(spark, data_dir), ["source_file", "line_no"]
+    first = raw.select(*keys).distinct().orderBy(*keys).limit(int(n))
+    found = parse_baskets(raw.join(F.broadcast(first), keys, "left_semi"))
+    return top_ranked(found, n, [F.col("source_file").asc(), F.col("id").asc()])
 
 
 def basket_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import mining
-from basketry.plans.baskets import baskets
+from basketry.plans.baskets import baskets, lines
+from basketry.sources.lines import parse_baskets
 
 MIN_SUPPORT = 0.1
 MIN_CONFIDENCE = 0.3
@@ -109,10 +110,13 @@ def sampled_itemsets(
 
     ``freq`` is the count in the sample and ``support`` the estimate
     ``freq / sampled baskets``; ``est_freq`` scales it to all baskets.
-    Sampling is the point of this job: mining cost falls with the fraction.
+    Sampling is the point of this job: lines are drawn by a hash of their file
+    and number while they are read, so every run draws the same ones and all
+    later cost falls with the fraction.
     """
-    b = baskets(spark, data_dir)
-    sample = b.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    raw = lines(spark, data_dir)
+    draw = F.pmod(F.xxhash64("source_file", "line_no", F.lit(int(seed))), F.lit(1_000_000))
+    sample = parse_baskets(raw.filter(draw < F.lit(round(float(fraction) * 1_000_000))))
     mined = mining.mine(sample, min_support)
     n_sample = max(mined.n_baskets, 1)
     return mined.itemsets.select(

@@ -93,17 +93,15 @@ def present_once(spark: SparkSession, data_dir: str) -> DataFrame:
     columns counted before the de-duplicating shuffle."""
     log = sightings(spark, data_dir)
     checked = log.filter(sg.rejection_reason().isNull() & (F.col("status") == "present"))
-    return checked.select("sighting_id", sg.norm_region().alias("region"), sg.norm_plant().alias("plant")).dropDuplicates(
-        ["sighting_id"]
-    )
+    return checked.select("sighting_id", sg.norm_region().alias("region"), sg.norm_plant().alias("plant")).distinct()
 
 
 def approx_region_plant_counts(spark: SparkSession, data_dir: str, rsd: float = PLANT_COUNT_RSD) -> DataFrame:
     """Per region: exact present sightings and a sketch estimate of distinct plants.
 
-    Each task builds one HyperLogLog++ sketch per region and only sketches are
-    shuffled, so a region holding a large share of the log costs no more than
-    any other.
+    The exact count needs each sighting once, which shuffles the present
+    sightings by all their values.  Plants are then counted by one HyperLogLog++
+    sketch per region and task, so a large region costs no more than any other.
     """
     return present_once(spark, data_dir).groupBy("region").agg(
         F.count(F.lit(1)).alias("sightings"),
@@ -112,16 +110,14 @@ def approx_region_plant_counts(spark: SparkSession, data_dir: str, rsd: float =
 
 
 def approx_heavy_regions(spark: SparkSession, data_dir: str, min_share: float = HEAVY_SHARE) -> DataFrame:
-    """Regions holding at least ``min_share`` of valid sightings.
+    """Regions holding about ``min_share`` of valid sightings or more.
 
-    Counting per region combines inside each task, so one pass over the log
-    and a shuffle of one row per region and task give exact shares; exact
-    shares satisfy any approximate threshold.
+    One pass: each task estimates the distinct sightings of every region with a
+    sketch, to within about one in a hundred, and only sketches are shuffled.  A
+    region counts from nine tenths of ``min_share`` on, so none at the share is missed.
     """
-    log = sightings(spark, data_dir)
-    once = log.filter(sg.rejection_reason().isNull()).select(
-        "sighting_id", sg.norm_region().alias("region")
-    ).dropDuplicates(["sighting_id"])
-    counts = once.groupBy("region").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    log = sightings(spark, data_dir).filter(sg.rejection_reason().isNull())
+    ids = F.approx_count_distinct("sighting_id", 0.01)
+    counts = log.groupBy(sg.norm_region().alias("region")).agg(ids.alias("n")).checkpoint()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return counts.filter(F.col("n").cast("double") >= F.lit(float(min_share) * total)).select("region")
+    return counts.filter(F.col("n").cast("double") >= F.lit(0.9 * float(min_share) * total)).select("region")

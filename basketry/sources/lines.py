@@ -23,12 +23,12 @@ BASKET_SCHEMA = "source_file string, id bigint, plant string, items array<string
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``(source_file, line_no)`` once; re-delivered copies are identical.
+    """Each ``(source_file, line_no)`` once.
 
-    The de-duplication aggregates map-side first, so a line delivered many
-    times collapses inside each task before anything is shuffled.
+    Re-delivered copies are identical, so comparing whole rows finds them with
+    a hash aggregate, which needs no sort and collapses copies inside each task.
     """
-    return lines.dropDuplicates(["source_file", "line_no"])
+    return lines.distinct()
 
 
 def parse_baskets(lines: DataFrame, sep: str = ",") -> DataFrame:

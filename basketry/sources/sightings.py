@@ -41,32 +41,24 @@ def rejection_reason() -> Column:
     )
 
 
-def once_per_id(sightings: DataFrame) -> DataFrame:
-    """Each sighting_id once; redeliveries are exact copies."""
-    return sightings.dropDuplicates(["sighting_id"])
-
-
 def quarantine(sightings: DataFrame) -> DataFrame:
     """``(sighting_id, reason, plant, region)`` for every failing sighting.
 
     Rows are checked before they are de-duplicated, so only the few failing
     rows reach the shuffle on sighting_id.
     """
-    return once_per_id(
-        sightings.select("sighting_id", rejection_reason().alias("reason"), "plant", "region").filter(
-            F.col("reason").isNotNull()
-        )
-    )
+    checked = sightings.select("sighting_id", rejection_reason().alias("reason"), "plant", "region")
+    return checked.filter(F.col("reason").isNotNull()).distinct()
 
 
 def valid(sightings: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid sightings with normalised plant and region.
 
-    ``dedupe=False`` suits consumers that a redelivered copy cannot change,
-    such as the deciding status, and saves a shuffle over the whole log.
+    Redelivered copies are identical and count once.  ``dedupe=False`` suits
+    consumers that a copy cannot change, such as the deciding status, and saves
+    a shuffle over the whole log.
     """
-    base = once_per_id(sightings) if dedupe else sightings
-    return base.filter(rejection_reason().isNull()).select(
+    rows = sightings.filter(rejection_reason().isNull()).select(
         "sighting_id",
         norm_plant().alias("plant"),
         norm_region().alias("region"),
@@ -75,6 +67,7 @@ def valid(sightings: DataFrame, dedupe: bool = True) -> DataFrame:
         "received_at",
         "source",
     )
+    return rows.distinct() if dedupe else rows
 
 
 def deciding(valid_sightings: DataFrame) -> DataFrame:
