@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from basketry.llm.common import components, durable, piece_pairs, spanning_links
 
 RANGES = ((0, 22), (22, 21), (43, 21))  # first bit and width
-LEAF_ROWS = 1024
+LEAF_ROWS = 4096
+TASK_ROWS = 16 * LEAF_ROWS  # visitors included
 SHINGLE_BLOCK = 1 << 15
 
 
@@ -125,7 +126,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(bits[at]), pa.array(leaf), pa.array(home)], ["bits", "leaf", "home"])
 
     placed = classes.select("bits").mapInArrow(place, "bits long, leaf long, home boolean")
-    tasks = piece_pairs(placed, "leaf", F.xxhash64("bits"))
+    tasks = piece_pairs(placed, "leaf", F.xxhash64("bits"), TASK_ROWS)
     links = tasks.groupBy("leaf", "low", "high").applyInArrow(lambda t: _links(t, distance), "a long, b long")
     grouped = durable(components(links).join(classes, F.col("node") == F.col("bits")).select("bits", "component", "first"))
     names = grouped.groupBy("component").agg(F.min("first").alias("name"))

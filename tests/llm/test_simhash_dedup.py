@@ -69,10 +69,7 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_large_groups_are_compared_in_pieces(spark, monkeypatch):
-    import basketry.llm.simhash_dedup as simhash
-
-    pieces = simhash.piece_pairs
-    monkeypatch.setattr(simhash, "piece_pairs", lambda rows, group, spread: pieces(rows, group, spread, most=7))
+    monkeypatch.setattr("basketry.llm.simhash_dedup.TASK_ROWS", 7)
     base = [f"w{i}" for i in range(300)]
     docs = [(i, " ".join([*base[:i], "edited", *base[i + 1 :]])) for i in range(60)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
