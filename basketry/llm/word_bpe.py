@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from basketry.llm.token_counts import byte_letters, in_chunks, read_model
 
 KNOWN_WORDS = 300_000
-DECODE_TOKENS = 1 << 16
 
 # The split pattern of lower-case word vocabularies with this pre-tokenizer.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -143,26 +142,23 @@ def _codec(model: str) -> Codec:
 
 
 @functools.lru_cache(maxsize=2)
-def _token_table(model: str) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens' bytes in one array, each followed by a space, and where each id's begin."""
+def _token_table(model: str) -> pa.LargeBinaryArray:
+    """All tokens' bytes, each followed by a space, in one buffer with an offset for each id."""
     data = json.loads(model)
     names = data["model"]["vocab"] | {t["content"]: t["id"] for t in data["added_tokens"]}
     texts = [b""] * (max(names.values()) + 1)
     for name, i in names.items():
         texts[i] = name.encode() + b" "
-    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    return pa.array(texts, pa.large_binary())
 
 
-def decode_ids(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> bytes:
+def decode_ids(ids: np.ndarray, table: pa.LargeBinaryArray) -> bytes:
     """The ids' tokens, joined by single spaces."""
-    letters, begins = table
-    out = []
-    for at in range(0, len(ids), DECODE_TOKENS):
-        part = ids[at : at + DECODE_TOKENS]
-        sizes = begins[part + 1] - begins[part]
-        shift = begins[part] - (np.cumsum(sizes) - sizes)
-        out.append(letters[np.arange(sizes.sum()) + np.repeat(shift, sizes)].tobytes())
-    return b"".join(out)[:-1]
+    if not len(ids):
+        return b""
+    _, offsets, letters = table.take(pa.array(ids)).buffers()  # the tokens' bytes lie one after the other
+    end = int(np.frombuffer(offsets, np.int64, len(ids) + 1)[-1])
+    return letters.slice(0, end - 1).to_pybytes()
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
