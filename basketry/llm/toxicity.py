@@ -36,7 +36,7 @@ class Model:
 
     differences: dict[str, float]
     rare: float
-    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 1.0, -1.0)
 
     def features(self, text: str | None) -> tuple[float, float]:
         """Toxic minus ordinary log-likelihood per word: of the text, and of its worst passage."""
@@ -61,7 +61,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     the model and what reaches the driver are bounded.  Three quarters count
     expressions; the rest weigh the two features by logistic regression.
     Labels other than 0 and 1 and null ids or texts are left out, and an id
-    with several labels has the highest.  Without both classes, all texts score alike.
+    with several labels has the highest.  Without both classes, all texts score
+    alike and below one half.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, most / max(1, known.count()))
@@ -101,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
 def _weights(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by Newton's method, held back slightly."""
     if not len(x):
-        return 1.0, 1.0, -1.0
+        return Model.weights
     scale = np.append(x.std(axis=0) + 1e-9, 1)
     x, w = np.column_stack([x, np.ones(len(x))]) / scale, np.zeros(3)
     for _ in range(40):

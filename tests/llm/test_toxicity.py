@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from basketry.llm.toxicity import fit, toxicity, without_toxic
 
 
@@ -42,6 +40,6 @@ def test_without_labels_all_texts_stay(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scores = [r.p for r in docs.select(toxicity(fit(docs, labels), docs).alias("p")).collect()]
-    assert scores[0] == scores[1]
+    assert scores[0] == scores[1] < 0.5
+    assert without_toxic(docs, labels).count() == 2
     assert without_toxic(docs.limit(0), labels).collect() == []
-    assert docs.select(F.count("*")).first()[0] == 2
