@@ -45,7 +45,7 @@ def fingerprint(text: bytes, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``(doc_id, bits)``: the SimHash of every whole text over shingles of ``words`` words.
+    """``(doc_id, text_hash, bits)``: the SimHash of every whole text over shingles of ``words`` words.
 
     A-Z count as lower case and words end at ASCII white space.  A text with
     fewer words is one shingle; without words (or null) its fingerprint is 0.
@@ -55,9 +55,10 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
         for t in tables:
             texts = t.column("text").cast(pa.binary())
             bits = np.array([fingerprint(x.as_py() or b"", words) for x in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([t.column("doc_id").cast(pa.int64()), pa.array(bits)], ["doc_id", "bits"])
+            ids = t.column("doc_id").cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, t.column("text_hash"), pa.array(bits)], ["doc_id", "text_hash", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(take, "doc_id long, bits long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(take, "doc_id long, text_hash long, bits long")
 
 
 def leaves(bits: np.ndarray, levels: int, distance: int) -> tuple[np.ndarray, ...]:
@@ -107,15 +108,21 @@ def _links(table: pa.Table, distance: int) -> pa.Table:
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """``(doc_id, bits, component_id)`` for every document.
+    """``(doc_id, text_hash, bits, component_id, group)`` for every document.
 
     Documents link when their fingerprints differ in at most ``distance`` bits;
-    ``component_id`` is the smallest ``doc_id`` that links reach.  Equal
+    ``component_id`` is the smallest ``doc_id`` that links reach, and ``group``
+    the smallest fingerprint, which tells groups apart even if ids repeat.  Equal
     fingerprints, those of texts without words among them, link as well.  Rows
     with a null id take part without giving a component its name; repeated
     rows come out as often as they came in, and an empty table gives none.
     """
     found = durable(fingerprints(docs, words))
+    return found.join(_groups(found, distance), F.col("bits") == F.col("_of")).select(*found.columns, "component_id", "group")
+
+
+def _groups(found: DataFrame, distance: int) -> DataFrame:
+    """``(_of, component_id, group)`` for every distinct fingerprint of ``(doc_id, bits)``."""
     classes = durable(found.groupBy("bits").agg(F.min("doc_id").alias("first")))
     levels = max(0, math.ceil(math.log2(max(1, classes.count()) / LEAF_ROWS)))
 
@@ -130,22 +137,26 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     links = tasks.groupBy("leaf", "low", "high").applyInArrow(lambda t: _links(t, distance), "a long, b long")
     grouped = durable(components(links).join(classes, F.col("node") == F.col("bits")).select("bits", "component", "first"))
     names = grouped.groupBy("component").agg(F.min("first").alias("name"))
-    linked = grouped.join(names, "component").select(F.col("bits").alias("_bits"), "name")
-    named = classes.join(linked, F.col("bits") == F.col("_bits"), "left").select(
-        F.col("bits").alias("_of"), F.coalesce("name", "first").alias("component_id")
+    linked = grouped.join(names, "component").select(F.col("bits").alias("_bits"), "name", "component")
+    return classes.join(linked, F.col("bits") == F.col("_bits"), "left").select(
+        F.col("bits").alias("_of"), F.coalesce("name", "first").alias("component_id"), F.coalesce("component", "bits").alias("group")
     )
-    return found.join(named, F.col("bits") == F.col("_of")).select("doc_id", "bits", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; same columns.
+    """One document of each group of near duplicates, one with the smallest id; same columns.
 
-    Of rows that repeat one id, one stays.  Rows with a null id stay only if
-    their group has no other; then all of them do.
+    Where texts of one group share that id, the text with the smallest hash
+    stays, and of its repeated rows one.  A group whose ids are all null keeps
+    one document too.
     """
-    found = near_duplicates(docs, words, distance)
-    first = durable(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("n")))
-    keep = first.select(F.col("doc_id").alias("_keep"))
-    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["_keep"]), "left_semi")
-    repeated = first.where("n > 1 and doc_id is not null").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    found = near_duplicates(docs, words, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    texts = found.groupBy("group", "text_hash", "doc_id").agg(F.count("*").alias("n"))
+    first = durable(texts.groupBy("group").agg(F.min(F.struct("text_hash", "doc_id", "n")).alias("first")).select("first.*"))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")
+    )
+    kept = rows.join(first, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_text") == F.col("text_hash")), "left_semi")
+    if first.where("n > 1").limit(1).count():
+        kept = kept.dropDuplicates(["_id", "_text"])
+    return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

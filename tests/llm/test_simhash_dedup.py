@@ -68,6 +68,16 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates(df.limit(0)).collect() == []
 
 
+def test_one_text_of_each_group_stays_if_ids_repeat(spark):
+    rows = [(3, "one two three four five"), (5, "ONE two three four five"), (5, "six seven eight nine ten"), (5, "alone among other words here")]
+    rows += [(5, "six seven eight nine ten"), (None, "no id at all"), (None, "no id at all"), (None, "one two three four five")]
+    df = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, group string")
+    kept = without_near_duplicates(df)
+    assert kept.columns == df.columns
+    expected = [(3, rows[0][1]), (5, rows[2][1]), (5, rows[3][1]), (None, "no id at all")]
+    assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == sorted(expected, key=str)
+
+
 def test_large_groups_are_compared_in_pieces(spark, monkeypatch):
     monkeypatch.setattr("basketry.llm.simhash_dedup.TASK_ROWS", 7)
     base = [f"w{i}" for i in range(300)]
