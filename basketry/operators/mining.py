@@ -140,20 +140,26 @@ def rule_interest(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> Data
     )
 
 
-def rule_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> DataFrame:
-    """Each rule plus ``support = freq(antecedent + consequent) / N`` and
-    ``lift = confidence / (freq(consequent) / N)``."""
-    n = F.lit(float(n_baskets))
+def _rule_counts(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Each rule plus ``whole_freq``, the baskets that hold both its sides, and ``consequent_freq``."""
     whole = itemsets.select(F.col("items").alias("whole"), F.col("freq").alias("whole_freq"))
     with_union = rules.withColumn(
         "whole", F.array_sort(F.concat("antecedent", "consequent"))
     ).join(whole, "whole")
-    return with_union.join(_singletons(itemsets), "consequent").select(
+    return with_union.join(_singletons(itemsets), "consequent").drop("whole")
+
+
+def rule_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int, *more: str) -> DataFrame:
+    """Each rule plus ``support = freq(antecedent + consequent) / N`` and
+    ``lift = confidence / (freq(consequent) / N)``; ``more`` names counts to keep."""
+    n = F.lit(float(n_baskets))
+    return _rule_counts(rules, itemsets).select(
         "antecedent",
         "consequent",
         "confidence",
         (F.col("whole_freq").cast("double") / n).alias("support"),
         (F.col("confidence") / (F.col("consequent_freq").cast("double") / n)).alias("lift"),
+        *more,
     )
 
 
@@ -203,6 +209,19 @@ def top_interest(scored: DataFrame, n: int) -> DataFrame:
     )
 
 
+def top_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int, n: int) -> DataFrame:
+    """Top n by lift, then confidence, both descending.
+
+    Lifts are compared as quotients of whole numbers to 24 decimals, so equal
+    ones tie however their doubles were rounded."""
+    counted = rule_lift(rules, itemsets, n_baskets, "whole_freq", "consequent_freq")
+    whole = lambda column: column.cast("decimal(19,0)")
+    antecedent_freq = F.round(F.col("whole_freq") / F.col("confidence"))
+    exact = whole(F.col("whole_freq")) * whole(F.lit(10**18)) / (whole(antecedent_freq) * whole(F.col("consequent_freq")))
+    order = [exact.desc(), F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
+    return top_ranked(counted, n, order).drop("whole_freq", "consequent_freq")
+
+
 def without_implied(rules: DataFrame) -> DataFrame:
     """The rules that no other makes needless for prediction: those whose
     antecedent contains no smaller antecedent of the same consequent.

@@ -86,6 +86,18 @@ def rules_with_lift(
     return patterns(spark, data_dir, min_support).rules_with_lift(min_confidence)
 
 
+def region_rule_lift_report(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 15,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Top ``n`` rules by lift: the regions that share most plants beyond chance."""
+    mined = patterns(spark, data_dir, min_support)
+    return mining.top_lift(mined.rules(min_confidence), mined.itemsets, mined.n_baskets, n)
+
+
 def rule_predictions(
     spark: SparkSession,
     data_dir: str,

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.text import split_fields, strip_one_cr
-from basketry.plans.baskets import lines
+from basketry.operators import mining
+from basketry.plans.baskets import baskets, lines
+from basketry.plans.patterns import MIN_CONFIDENCE, MIN_SUPPORT
 from basketry.session import fresh_work_path
 from basketry.sources import sightings as sg
-from basketry.sources.store import append_new, upsert_latest
+from basketry.sources.store import Snapshots, append_new, latest_per_key, schema_columns, upsert_latest
 from basketry.sources.tables import read_table
 
 # Relative standard deviation of the distinct-plant sketches (HyperLogLog++).
@@ -53,6 +55,24 @@ def sighting_merge(spark: SparkSession, data_dir: str, out_path: str | None = No
     )
 
 
+def presence_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Merge the log into the stored history of each plant's presence in each region.
+
+    ``out_path`` holds the deciding sighting of every pair and time, and the
+    periods they make.  Both change in one commit.  A sighting that arrives late
+    splits, extends or joins the periods around its time, and merging a log
+    again changes nothing.
+    """
+    store = Snapshots(spark, out_path or fresh_work_path(spark, "presence_history"))
+    columns = schema_columns(sg.STATE_SCHEMA)
+    new = sg.valid(sightings(spark, data_dir), dedupe=False).select(*columns)
+    known = store.read("observed", sg.STATE_SCHEMA).select(*columns).unionByName(new)
+    observed = store.stage("observed", latest_per_key(known, ["plant", "region", "observed_at"], ["sighting_id"], columns))
+    history = store.stage("periods", sg.periods(observed))
+    store.commit(store.batch + 1)
+    return history
+
+
 def sighting_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting that fails validation, once, with the first failed rule."""
     return sg.quarantine(sightings(spark, data_dir))
@@ -88,6 +108,41 @@ def atlas_sighting_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.filter(F.col("in_atlas") != present)
 
 
+def rule_prediction_check(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Per predicted region, how often sightings bear the association rules out.
+
+    Counts pairs that no line lists: those the rules predict, and of them those
+    last sighted present (confirmed) or absent (refuted); likewise all others,
+    as the rate to compare with.
+    """
+    raw, found = lines(spark, data_dir), baskets(spark, data_dir)
+    mined = mining.mine(found, min_support)
+    rules = mined.rules(min_confidence)
+    same = lambda column: F.lower(F.trim(column))
+    regions = rules.select(same(F.get("consequent", 0)).alias("region")).filter("region <> ''").distinct().checkpoint()
+    plants = raw.select(same(F.get(split_fields(strip_one_cr(F.col("value"))), 0)).alias("plant")).filter("plant <> ''").distinct().checkpoint()
+    listed = atlas_pairs(raw).filter("plant <> ''").join(regions, "region", "left_semi").checkpoint()
+    predictions = mining.predict_from_rules(found, rules, mined.itemsets, ["source_file", "id"])
+    predicted = (
+        predictions.select(same(F.col("plant")).alias("plant"), F.explode("prediction").alias("region"))
+        .select("plant", same(F.col("region")).alias("region")).filter("plant <> '' and region <> ''").distinct()
+    )
+    sighted = presence_state(spark, data_dir).select("plant", "region", "status").join(regions, "region", "left_semi").join(plants, "plant", "left_semi")
+    pairs = predicted.withColumn("hit", F.lit(True)).join(sighted, ["plant", "region"], "full_outer").join(listed, ["plant", "region"], "left_anti")
+    hit = F.col("hit").isNotNull()
+    counts = pairs.groupBy("region").agg(
+        F.count_if(hit).alias("predicted"),
+        *[F.count_if(side & (F.col("status") == status)).alias(name) for name, side, status in (
+            ("confirmed", hit, "present"), ("refuted", hit, "absent"), ("others_confirmed", ~hit, "present"), ("others_refuted", ~hit, "absent"),
+        )],
+    )
+    full = regions.join(counts, "region", "left").join(listed.groupBy("region").agg(F.count("*").alias("listed")), "region", "left").fillna(0)
+    others = (F.lit(plants.count()) - F.col("listed") - F.col("predicted")).alias("others")
+    return full.select("region", "predicted", "confirmed", "refuted", others, "others_confirmed", "others_refuted")
+
+
 def present_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ``present`` sightings, each sighting_id once, narrowed to the
     columns counted before the de-duplicating shuffle."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketry.functions.text import CODE_PATTERN
 
@@ -17,6 +18,7 @@ SIGHTING_SCHEMA = (
     "sighting_id bigint, plant string, region string, status string, "
     "observed_at timestamp, received_at timestamp, source string, note string"
 )
+HISTORY_SCHEMA = "plant string, region string, status string, valid_from timestamp, valid_to timestamp"
 STATE_SCHEMA = "plant string, region string, status string, observed_at timestamp, sighting_id bigint"
 
 
@@ -90,3 +92,21 @@ def deciding(valid_sightings: DataFrame) -> DataFrame:
 def present_pairs(state: DataFrame) -> DataFrame:
     """``(region, plant)`` pairs whose deciding status is present."""
     return state.filter(F.col("status") == "present").select("region", "plant")
+
+
+def periods(observed: DataFrame) -> DataFrame:
+    """``(plant, region, status, valid_from, valid_to)``: the spans over which a
+    pair's status stayed the same, from one sighting per pair and time.
+
+    Sightings that repeat the status before them are dropped within each month
+    first, so a pair that is reported all the time brings few rows to one task.
+    """
+    def changes(rows: DataFrame, *within: str) -> DataFrame:
+        before = F.lag("status").over(Window.partitionBy("plant", "region", *within).orderBy("observed_at"))
+        return rows.withColumn("_before", before).filter(~F.col("_before").eqNullSafe(F.col("status"))).drop("_before")
+
+    monthly = changes(observed.withColumn("_month", F.trunc("observed_at", "month")), "_month")
+    following = Window.partitionBy("plant", "region").orderBy("observed_at")
+    return changes(monthly).select(
+        "plant", "region", "status", F.col("observed_at").alias("valid_from"), F.lead("observed_at").over(following).alias("valid_to")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from basketry.operators import kmeans as km
 from basketry.operators import mining
 from basketry.plans import baskets, patterns, regions, sightings
+from basketry.sources.sightings import SIGHTING_SCHEMA
 from basketry.sources.tables import SCHEMAS
 from conftest import data_root
 from helpers import spark_rows
@@ -95,3 +97,30 @@ def test_reports_on_a_small_table(spark, tables):
     assert all(r["share"] == 1.0 for r in profiles) and len(profiles) == 3 + 2 + 2
     centroids = regions.initial_centroids(spark, tables, k=4)
     assert centroids.count() == 4
+
+
+def test_rules_by_lift(spark, tables):
+    report = patterns.region_rule_lift_report(spark, tables, n=3, min_support=0.3).collect()
+    assert [(r["rank"], r["antecedent"], r["consequent"]) for r in report] == [(1, ["ccc"], ["bbb"]), (2, ["bbb"], ["ccc"])]
+    assert report[0]["lift"] == pytest.approx(5 / 3) and report[1]["support"] == 0.4
+
+
+def test_late_sightings_correct_the_history(spark, scratch):
+    """Invented sightings of one pair; the second delivery holds a report from between the first two."""
+    day = lambda d: datetime.datetime(2024, 1, 28) + datetime.timedelta(days=d)
+    rows = [(i, " Oak", "BBB", status, day(d), day(d), "s", None) for i, status, d in ((1, "present", 0), (2, "present", 9), (3, "absent", 12), (4, "absent", 5))]
+    for name, part in (("first", rows[:3]), ("second", rows[3:])):
+        spark.createDataFrame(part, SIGHTING_SCHEMA).write.parquet(f"{scratch}/{name}/plant_sightings.parquet")
+    load = lambda name: [tuple(r)[2:] for r in sightings.presence_history(spark, f"{scratch}/{name}", f"{scratch}/out").orderBy("valid_from").collect()]
+    assert load("first") == [("present", day(0), day(12)), ("absent", day(12), None)]
+    late = [("present", day(0), day(5)), ("absent", day(5), day(9)), ("present", day(9), day(12)), ("absent", day(12), None)]
+    assert load("second") == late == load("first")
+
+
+def test_predictions_are_checked_against_sightings(spark, tables):
+    """Invented sightings: rules predict ccc for ash, which holds only ddd and bbb."""
+    at = datetime.datetime(2024, 1, 1)
+    rows = [(1, "Ash", "ccc", "present", at, at, "s", None), (2, "fir", "ccc", "absent", at, at, "s", None), (3, "yew", "ccc", "present", at, at, "s", None)]
+    spark.createDataFrame(rows, SIGHTING_SCHEMA).write.parquet(f"{tables}/plant_sightings.parquet")
+    found = {r[0]: tuple(r)[1:] for r in sightings.rule_prediction_check(spark, tables, min_support=0.3).collect()}
+    assert found == {"bbb": (0, 0, 0, 1, 0, 0), "ccc": (1, 1, 0, 1, 0, 1)}
