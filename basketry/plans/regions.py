@@ -319,6 +319,37 @@ def kmeans_seed_sweep(
     )
 
 
+def kmeans_class_number(
+    spark: SparkSession, data_dir: str, ks: range = range(2, 13), seed: int = 123, max_iter: int = 100
+) -> DataFrame:
+    """How well seeded k-means separates the declared regions for each ``k``, and the best ``k``.
+
+    A region's silhouette compares its mean squared distance to its own class
+    with that to the nearest other class.  It is 0 for a region alone in its
+    class, without another class, or where both distances are 0.
+    """
+    space, universe, codes = region_space(spark, data_dir)
+    grid = [(i, k, seed) for i, k in enumerate(ks)]
+    result = km.fit(space, positional_seed_table(spark, universe, len(codes), grid), max_iter=max_iter)
+    classes = result.assignment.select("run", "entity", "cid").checkpoint()
+    matrix = region_distance_matrix(spark, data_dir)
+    a, b, dist2 = matrix.columns
+    apart = matrix.filter(F.col(a) != F.col(b)).checkpoint()
+    others = classes.select("run", F.col("entity").alias(b), F.col("cid").alias("other"))
+    means = apart.join(others, b).groupBy("run", F.col(a).alias("entity"), "other").agg(F.avg(dist2).alias("mean"))
+    own = F.col("cid") == F.col("other")
+    near = classes.join(means, ["run", "entity"], "left").groupBy("run", "entity", "cid").agg(
+        F.min(F.when(own, F.col("mean"))).alias("within"), F.min(F.when(~own, F.col("mean"))).alias("beyond")
+    )
+    larger = F.greatest("within", "beyond")
+    width = F.when(F.col("within").isNotNull() & F.col("beyond").isNotNull() & (larger > 0), (F.col("beyond") - F.col("within")) / larger)
+    scores = near.groupBy("run").agg(F.count_distinct("cid").cast("int").alias("classes"), F.avg(F.coalesce(width, F.lit(0.0))).alias("silhouette"))
+    scores = scores.join(F.broadcast(spark.createDataFrame(grid, "run int, k int, seed bigint")), "run").checkpoint()
+    top = scores.agg(F.max("silhouette").alias("top"))
+    best = scores.join(F.broadcast(top), F.col("silhouette") >= F.col("top") - 1e-9).agg(F.min("k").alias("best_k"))
+    return scores.join(F.broadcast(best)).select("k", "classes", "silhouette", (F.col("k") == F.col("best_k")).alias("best"))
+
+
 def cluster_profiles(
     spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123, max_iter: int = 100, top: int = 5
 ) -> DataFrame:

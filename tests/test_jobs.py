@@ -124,3 +124,18 @@ def test_predictions_are_checked_against_sightings(spark, tables):
     spark.createDataFrame(rows, SIGHTING_SCHEMA).write.parquet(f"{tables}/plant_sightings.parquet")
     found = {r[0]: tuple(r)[1:] for r in sightings.rule_prediction_check(spark, tables, min_support=0.3).collect()}
     assert found == {"bbb": (0, 0, 0, 1, 0, 0), "ccc": (1, 1, 0, 1, 0, 1)}
+
+
+def test_class_number_equals_silhouettes_by_hand(spark):
+    data = f"{data_root()}/sf0.001"
+    far = {(r[0], r[1]): r[2] for r in regions.region_distance_matrix(spark, data).collect()}
+    got = {r.k: r for r in regions.kmeans_class_number(spark, data, ks=range(3, 5)).collect()}
+    groups = [r.members for r in regions.kmeans_classes(spark, data, k=4).collect()]
+    widths = []
+    for own in groups:
+        for x in own:
+            mean = lambda group: sum(far[x, y] for y in group if y != x) / max(1, len(group) - (x in group))
+            within, beyond = mean(own), min(mean(g) for g in groups if g is not own)
+            widths.append((beyond - within) / max(within, beyond) if len(own) > 1 and max(within, beyond) else 0)
+    assert got[4].silhouette == pytest.approx(sum(widths) / len(widths)) and got[4].classes == len(groups)
+    assert [k for k, r in got.items() if r.best] == [max(got, key=lambda k: got[k].silhouette)]
