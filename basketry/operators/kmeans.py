@@ -836,7 +836,7 @@ def class_table(assignment: DataFrame) -> DataFrame:
 
 
 def write_report(classes: DataFrame, path: str) -> None:
-    """Write the class report as one text file, classes in class_id order.
+    """Write the class report into a new folder as one text file, classes in class_id order.
 
     A report has one row per class, so it is gathered into a single ordered
     file; each row's text already ends with a newline.
@@ -846,8 +846,7 @@ def write_report(classes: DataFrame, path: str) -> None:
         .coalesce(1)
         .sortWithinPartitions("class_id")
         .select("value")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )
 
 

@@ -14,8 +14,8 @@ from basketry.functions.text import CODE_PATTERN, clean_items, strip_one_cr, spl
 from basketry.operators import incidence as inc
 from basketry.operators.mining import top_ranked
 from basketry.session import fresh_work_path
-from basketry.sources.lines import distinct_lines, parse_baskets, presence_pairs, read_text_lines
-from basketry.sources.store import append_new, write_table
+from basketry.sources.lines import distinct_lines, file_lines, parse_baskets, presence_pairs, read_text_lines
+from basketry.sources.store import Snapshots, append_new
 from basketry.sources.tables import read_table
 
 
@@ -52,6 +52,28 @@ def load_text_baskets(
     return append_new(parse_baskets(read_text_lines(spark, files, encoding)), out_path, ["source_file", "id"])
 
 
+def load_files(files: DataFrame, out_path: str) -> DataFrame:
+    """Load whole files ``(source_file, encoding, content)`` into the basket table at ``out_path/baskets``.
+
+    Lines whose bytes are invalid in their file's encoding, and files in an
+    unknown encoding, go to ``out_path/rejected`` as they are.  A file that is
+    delivered or loaded again adds nothing to either.
+    """
+    found = file_lines(files).checkpoint()
+    rejected = found.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "bytes", "reason").distinct()
+    append_new(rejected, f"{out_path}/rejected", ["source_file", "line_no"])
+    clean = found.filter(F.col("reason").isNull()).select("source_file", "line_no", "value")
+    return append_new(parse_baskets(clean), f"{out_path}/baskets", ["source_file", "id"])
+
+
+def distribution_file_load(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load the delivered files of ``plant_files``, in either encoding, as baskets.
+
+    ``load_files(read_files(spark, path, encoding), out_path)`` does the same for files at a path.
+    """
+    return load_files(read_table(spark, data_dir, "plant_files"), out_path or fresh_work_path(spark, "distribution_files"))
+
+
 def basket_head(spark: SparkSession, data_dir: str, n: int = 11) -> DataFrame:
     """The first ``n`` baskets by file, then line, with ``rank`` 1..n.
 
@@ -142,10 +164,13 @@ def load_audit(raw_lines: DataFrame) -> DataFrame:
 
 
 def file_load_audit(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Audit each file's load and store the audit beside the basket table."""
+    """Audit each file's load and store the audit, as its newest version, beside the basket table."""
     out_path = out_path or fresh_work_path(spark, "basket_load")
     basket_table(spark, data_dir, f"{out_path}/baskets")
-    return write_table(load_audit(lines(spark, data_dir)), f"{out_path}/audit")
+    store = Snapshots(spark, f"{out_path}/audit")
+    audit = store.stage("audit", load_audit(lines(spark, data_dir)))
+    store.commit(store.batch + 1)
+    return audit
 
 
 def validate_lines(raw_lines: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def presence_lookup(pairs: DataFrame, features: DataFrame, probes: DataFrame) ->
 
 
 def presence_lookup_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Every lookup probe answered with 1, 0 or null, written to a folder."""
+    """Every lookup probe answered with 1, 0 or null, written to a new folder."""
     out_path = out_path or fresh_work_path(spark, "presence_lookup")
     ls = lines(spark, data_dir)
     answers = presence_lookup(
@@ -210,10 +210,10 @@ def update_centroids(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     """Centroids after pass 1: per cluster and plant, members having it and the mean."""
     space, universe, codes = region_space(spark, data_dir)
     first = km.first_pass(space, _region_seeds(spark, universe, codes, k, seed))
-    members = first.select("entity", "cid")
+    members = first.select("entity", "cid").checkpoint()  # one row a region
     pairs = declared_pairs(spark, data_dir).select(F.col("region").alias("entity"), "plant")
     n = members.groupBy("cid").agg(F.count(F.lit(1)).alias("n"))
-    totals = pairs.join(members, "entity").groupBy("cid", "plant").agg(F.count(F.lit(1)).alias("total"))
+    totals = pairs.join(F.broadcast(members), "entity").groupBy("cid", "plant").agg(F.count(F.lit(1)).alias("total"))
     return totals.join(F.broadcast(n), "cid").select(
         "cid",
         "plant",
@@ -265,7 +265,7 @@ def kmeans_classes(
 ) -> DataFrame:
     """Seeded k-means classes of declared regions, with the report written out.
 
-    The report is written to ``out_path/report`` and the run's passes and
+    ``out_path`` must be new.  The report is written to ``out_path/report`` and the run's passes and
     convergence to ``out_path/status``; pass tables live in ``state_dir`` so a
     stopped run resumes where it ended.
     """
@@ -368,56 +368,61 @@ def cluster_profiles(
     return ranked.select("class_id", "rank", "plant", "share")
 
 
-def standard_kmeans_regions(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123) -> DataFrame:
-    """Declared regions clustered by MLlib's KMeans with its own k-means|| start.
+def hashed_region_vectors(pairs: DataFrame, codes: list[str], dimensions: int) -> DataFrame:
+    """``(region, features)``: each region's plants summed into a fixed number of dimensions.
 
-    Points are sparse vectors over the plants, so a region costs its own
-    plant count, not the number of all plants; MLlib picks its own initial
-    centroids, so classes may differ from the seeded runs.
+    A plant's hash picks its dimension and its sign, which keeps distances
+    between regions nearly as they are, however many plants there are.
     """
-    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
-    vectors = sparse_region_vectors(spark, data_dir).select(
-        "region", _to_sparse("indices", "d").alias("features")
+    hashed = F.xxhash64("plant")
+    sums = pairs.groupBy("region", F.pmod(hashed, F.lit(dimensions)).cast("int").alias("at")).agg(
+        F.sum(F.when(hashed < 0, -1.0).otherwise(1.0)).alias("sum")
+    )
+    cells = pairs.sparkSession.createDataFrame([(c,) for c in codes], "region string").select(
+        "region", F.explode(F.sequence(F.lit(0), F.lit(dimensions - 1))).alias("at")
+    )
+    entries = F.array_sort(F.collect_list(F.struct("at", F.coalesce("sum", F.lit(0.0)).alias("sum"))))
+    return cells.join(sums, ["region", "at"], "left").groupBy("region").agg(
+        array_to_vector(F.transform(entries, lambda e: e["sum"])).alias("features")
     )
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cid").fit(vectors)
-    out = model.transform(vectors).select("region", F.col("cid").cast("int").alias("cid"))
-    return out
 
 
-def minhash_region_neighbors(
-    spark: SparkSession, data_dir: str, threshold: float = 0.6, tables: int = 8, seed: int = 123
+def standard_kmeans_regions(
+    spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123, dimensions: int = 2048
 ) -> DataFrame:
-    """Similar declared regions by MinHash locality-sensitive hashing.
+    """Declared regions clustered by MLlib's KMeans with its own k-means|| start.
 
-    Regions that share a hash bucket in any of ``tables`` hash tables become
-    candidates; only candidates get an exact Jaccard distance, and pairs
-    within ``threshold`` are kept.  Regions with no plant have no MinHash
-    signature and are left out.
+    Points and centres have ``dimensions`` hashed coordinates, whatever the
+    number of plants.  MLlib picks its own initial centroids, so classes may
+    differ from the seeded runs.
     """
-    from pyspark.ml.feature import MinHashLSH
-
-    vectors = sparse_region_vectors(spark, data_dir).filter(F.size("indices") > 0)
-    features = vectors.select("region", _to_sparse("indices", "d").alias("features"))
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed).fit(features)
-    pairs = model.approxSimilarityJoin(features, features, threshold, distCol="distance")
-    return pairs.filter(F.col("datasetA.region") < F.col("datasetB.region")).select(
-        F.col("datasetA.region").alias("region_a"),
-        F.col("datasetB.region").alias("region_b"),
-        (1.0 - F.col("distance")).alias("jaccard"),
-    )
+    from pyspark.ml.clustering import KMeans
 
+    _, codes = declared(spark, data_dir)
+    vectors = hashed_region_vectors(declared_pairs(spark, data_dir), codes, dimensions).checkpoint()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cid").fit(vectors)
+    return model.transform(vectors).select("region", F.col("cid").cast("int").alias("cid"))
 
-def _to_sparse(indices: str, d: str) -> F.Column:
-    from pyspark.ml.linalg import SparseVector, VectorUDT
 
-    # One call per region (the declared universe is small), so a plain UDF
-    # only builds the vector objects MLlib expects.
-    @F.udf(VectorUDT())
-    def sparse(idx, size):
-        return SparseVector(int(size), sorted(int(i) for i in idx), [1.0] * len(idx))
+def minhash_region_neighbors(spark: SparkSession, data_dir: str, threshold: float = 0.6, tables: int = 8) -> DataFrame:
+    """Similar declared regions by MinHash locality-sensitive hashing.
 
-    return sparse(F.col(indices), F.col(d))
+    Regions whose smallest plant hash agrees under any of ``tables`` hash
+    functions become candidates; only these get an exact Jaccard similarity,
+    and pairs closer than the distance ``threshold`` are kept.  Regions with no
+    plant are left out.
+    """
+    pairs = declared_pairs(spark, data_dir).checkpoint()
+    least = [F.min(F.xxhash64("plant", F.lit(t))) for t in range(tables)]
+    regions = pairs.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.array(*least).alias("least")).checkpoint()
+    side = lambda name: regions.select(F.col("region").alias(name), F.col("size").alias(f"size_{name}"), F.posexplode("least").alias("t", "h"))
+    near = side("a").join(side("b"), ["t", "h"]).filter("a < b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("pair_id")).distinct()
+    # dist2 counts the plants in one region only, so the sizes' sum holds the shared ones twice.
+    both = sim.probe_distances(pairs, near)
+    jaccard = (F.col("pair_id") - F.col("dist2")) / (F.col("pair_id") + F.col("dist2"))
+    return both.select(F.col("a").alias("region_a"), F.col("b").alias("region_b"), jaccard.alias("jaccard")).filter(F.col("jaccard") > 1 - threshold)
 
 
 def kmeans_assign_new(
@@ -436,12 +441,13 @@ def kmeans_assign_new(
 
     universe, _ = declared(spark, data_dir)
     result = region_kmeans(spark, data_dir, k, seed, max_iter)
-    members = result.assignment.select("run", "entity", "cid")
+    members = result.assignment.select("run", "entity", "cid").checkpoint()
     learned = declared_pairs(spark, data_dir).select(F.col("region").alias("entity"), F.col("plant").alias("feature"))
     totals = (
         learned.join(F.broadcast(members), "entity")
         .groupBy("run", "cid", "feature")
         .agg(F.count(F.lit(1)).alias("s"))
+        .checkpoint()
     )
     n = members.groupBy("run", "cid").agg(F.count(F.lit(1)).alias("n"))
     fresh = inc.restrict_universe(present_pairs(presence_state(spark, data_dir)), universe).select(

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import split_fields, strip_one_cr
 from basketry.operators import mining
-from basketry.plans.baskets import baskets, lines
+from basketry.operators.indexing import dense_index
+from basketry.plans.baskets import baskets, lines, validate_lines
 from basketry.plans.patterns import MIN_CONFIDENCE, MIN_SUPPORT
-from basketry.session import fresh_work_path
+from basketry.session import fresh_work_path, table_path
 from basketry.sources import sightings as sg
 from basketry.sources.store import Snapshots, append_new, latest_per_key, schema_columns, upsert_latest
 from basketry.sources.tables import read_table
@@ -108,6 +109,34 @@ def atlas_sighting_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.filter(F.col("in_atlas") != present)
 
 
+def distribution_update(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """A new distribution list: the clean lines' pairs, corrected by the last sighting of each.
+
+    A pair stays or joins if it was last sighted present, or if it is listed and
+    was never sighted.  ``out_path`` must be new and becomes a data folder: its
+    ``plant_lines`` table holds the list for the other jobs, ``lines`` the same
+    as text, part after part in line order, and ``left_out`` the plants whose
+    names hold a comma or a line end, with their regions.
+    """
+    out_path = out_path or fresh_work_path(spark, "distribution_update")
+    clean = validate_lines(lines(spark, data_dir)).filter(F.col("reason").isNull())
+    listed = clean.select(F.lower("plant").alias("plant"), F.explode("items").alias("region")).distinct()
+    state = presence_state(spark, data_dir).select("plant", "region", "status")
+    current = listed.join(state, ["plant", "region"], "full_outer").filter(F.coalesce(F.col("status") == "present", F.lit(True)))
+    plants = current.groupBy("plant").agg(F.array_sort(F.collect_list("region")).alias("items")).checkpoint()
+    unwritable = F.col("plant").rlike("[,\r\n]")
+    plants.filter(unwritable).write.parquet(f"{out_path}/left_out")
+    kept = plants.filter(~unwritable)
+    index, _ = dense_index(kept.select("plant"), "plant", "id")
+    table = kept.join(index, "plant").select(
+        F.col("id").cast("bigint").alias("id"), "plant", "items", F.concat_ws(",", "plant", "items").alias("value")
+    ).checkpoint()
+    numbered = table.select(F.lit("distribution.data").alias("source_file"), (F.col("id") + 1).alias("line_no"), "value")
+    numbered.write.parquet(table_path(out_path, "plant_lines"))
+    table.orderBy("id").select("value").write.text(f"{out_path}/lines")
+    return table
+
+
 def rule_prediction_check(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:

@@ -68,6 +68,44 @@ def plant_features(lines: DataFrame, sep: str = ",") -> DataFrame:
     return lines.select(first_field(fields).alias("plant")).distinct()
 
 
+def read_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Whole files of one encoding as ``(source_file, encoding, content)``."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_name").alias("source_file"), F.lit(encoding).alias("encoding"), "content"
+    )
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Whole files ``(source_file, encoding, content)`` as ``(source_file, line_no, value, bytes, reason)``.
+
+    A line ends at LF, CR LF or a lone CR, and a byte-order mark that opens a
+    UTF-8 file is not text.  ``reason`` is null for lines that are valid in
+    their file's encoding; the others have no ``value``.  A file in an encoding
+    other than UTF-8 and ISO-8859-1 is a single row with line number 0.
+    """
+    utf8 = F.col("encoding").eqNullSafe("UTF-8")
+    known = utf8 | F.col("encoding").eqNullSafe("ISO-8859-1")
+    # ISO-8859-1 has one character for every byte, so bytes can be cut as text and turned back.
+    letters = F.decode("content", "ISO-8859-1")
+    text = F.when(utf8, F.regexp_replace(letters, "^ï»¿", "")).otherwise(letters)
+    pieces = F.regexp_extract_all(text, F.lit("[^\r\n]*(?:\r\n|\n|\r)|[^\r\n]+"), F.lit(0))
+    cut = files.select(
+        "source_file", utf8.alias("utf8"), known.alias("known"),
+        F.posexplode(F.when(known, pieces).otherwise(F.array(letters))).alias("at", "piece"),
+    )
+    cut = cut.withColumn("piece", F.when(F.col("known"), F.regexp_replace("piece", "[\r\n]", "")).otherwise(F.col("piece")))
+    cut = cut.withColumn("bytes", F.encode("piece", "ISO-8859-1"))
+    as_utf8 = F.col("bytes").cast("string")
+    reason = F.when(~F.col("known"), F.lit("unknown_encoding")).when(F.col("utf8") & ~F.is_valid_utf8(as_utf8), F.lit("invalid_bytes"))
+    return cut.select(
+        "source_file",
+        F.when(F.col("known"), F.col("at") + 1).otherwise(0).cast("bigint").alias("line_no"),
+        F.when(reason.isNull(), F.when(F.col("utf8"), as_utf8).otherwise(F.col("piece"))).alias("value"),
+        "bytes",
+        reason.alias("reason"),
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """Read ragged text files as ``(source_file, line_no, value)``.
 

@@ -24,7 +24,8 @@ def schema_columns(schema: str) -> list[str]:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Store the rows in a new folder and return them as stored."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -40,7 +41,7 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
         if fresh.take(1):
             fresh.write.mode("append").parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -17,6 +17,7 @@ SCHEMAS = {
         "sighting_id bigint, plant string, region string, status string, "
         "observed_at timestamp, received_at timestamp, source string, note string"
     ),
+    "plant_files": "source_file string, encoding string, content binary",
     "lookup_probes": "probe_id bigint, plant string, region string",
     "distance_probes": "pair_id bigint, region_a string, region_b string",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint",

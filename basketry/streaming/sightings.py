@@ -303,6 +303,45 @@ def counting_stream(
     return snap
 
 
+SKETCH_SCHEMA = "region string, sketch binary"
+
+
+def stream_region_plant_counts_sketch(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Estimated distinct plants sighted present per region, kept as one sketch each.
+
+    A sketch holds a few kilobytes however many plants it has seen, and seeing
+    one again changes nothing, so copies and late rows need no care.  The
+    ``sketches`` table below ``out_path/tables`` also answers for several
+    regions together (see ``plants_together``).
+    """
+    out_path = out_path or fresh_work_path(spark, "stream_region_plant_counts_sketch")
+    folder, pattern = _source(spark, data_dir, source)
+    snap = Snapshots(spark, f"{out_path}/tables")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= snap.batch:  # a replayed batch is already committed
+            return
+        present = sg.valid(batch, dedupe=False).filter(F.col("status") == "present")
+        new = present.groupBy("region").agg(F.hll_sketch_agg("plant").alias("sketch"))
+        both = snap.read("sketches", SKETCH_SCHEMA).unionByName(new)
+        snap.stage("sketches", both.groupBy("region").agg(F.hll_union_agg("sketch").alias("sketch")))
+        snap.commit(batch_id)
+
+    run_available(sighting_stream(spark, folder, pattern, max_files_per_trigger), handle, f"{out_path}/checkpoint")
+    return snap.read("sketches", SKETCH_SCHEMA).select("region", F.hll_sketch_estimate("sketch").alias("plants"))
+
+
+def plants_together(sketches: DataFrame, regions: list[str]) -> DataFrame:
+    """One row ``plants``: the estimated distinct plants of several regions, each counted once."""
+    return sketches.filter(F.col("region").isin(regions)).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("plants"))
+
+
 CELL_SCHEMA = "region string, day date, plant string, sightings bigint"
 DAILY_SCHEMA = "region string, day date, sightings bigint, plants bigint"
 

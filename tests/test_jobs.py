@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketry.operators import kmeans as km
 from basketry.operators import mining
 from basketry.plans import baskets, patterns, regions, sightings
+from basketry.sources.lines import read_files
 from basketry.sources.sightings import SIGHTING_SCHEMA
 from basketry.sources.tables import SCHEMAS
 from conftest import data_root
@@ -63,6 +64,44 @@ def test_text_files_load_into_the_basket_table(spark, scratch):
     assert again.where("source_file = 'a.data' and id = 2999").first()["items"] == ["aaa", "b3b"]
 
 
+def test_files_load_in_either_encoding(spark, scratch):
+    """Invented files, some deliberately corrupt: both encodings, all line ends, a byte-order mark and stray bytes."""
+    text = "café,aaa,,bbb\r\n\n × x\rlast,ccc"
+    files = [
+        ("a", "UTF-8", b"\xef\xbb\xbf" + text.encode()), ("b", "ISO-8859-1", text.encode("latin-1")), ("c", "UTF-8", b"ok,aaa\ncaf\xe9,aaa\nend,bbb\n"),
+        ("d", "UTF-16", "x,aaa".encode("utf-16")), ("e", "UTF-8", b""), ("f", "UTF-8", b"\n"), ("a", "UTF-8", b"\xef\xbb\xbf" + text.encode()),
+    ]
+    spark.createDataFrame(files, SCHEMAS["plant_files"]).write.parquet(f"{scratch}/plant_files.parquet")
+    parsed = [(0, "café", ["aaa", "", "bbb"]), (1, "", []), (2, " × x", []), (3, "last", ["ccc"])]
+    want = [("a", *r) for r in parsed] + [("b", *r) for r in parsed] + [("c", 0, "ok", ["aaa"]), ("c", 2, "end", ["bbb"]), ("f", 0, "", [])]
+    for _ in range(2):
+        table = baskets.distribution_file_load(spark, scratch, f"{scratch}/out")
+        assert [tuple(r) for r in table.orderBy("source_file", "id").collect()] == want
+        rejected = spark.read.parquet(f"{scratch}/out/rejected").orderBy("source_file").collect()
+        assert [(r.source_file, r.line_no, bytes(r.bytes), r.reason) for r in rejected] == [
+            ("c", 2, b"caf\xe9,aaa", "invalid_bytes"), ("d", 0, files[3][2], "unknown_encoding")
+        ]
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/b", "wb") as file:
+        file.write(files[1][2])
+    loaded = baskets.load_files(read_files(spark, f"{scratch}/files", "ISO-8859-1"), f"{scratch}/from_path")
+    assert [tuple(r) for r in loaded.orderBy("id").collect()] == [("b", *r) for r in parsed]
+
+
+def test_new_distribution_list_reads_back(spark, scratch):
+    source, out = f"{data_root()}/sf0.001", f"{scratch}/out"
+    table = sightings.distribution_update(spark, source, out).orderBy("id").collect()
+    pairs = {(r.plant.lower(), i) for r in baskets.basket_ingest(spark, source).collect() for i in r["items"]}
+    for r in sightings.sighting_merge(spark, source).collect():
+        (pairs.add if r.status == "present" else pairs.discard)((r.plant, r.region))
+    assert {(r.plant, i) for r in table for i in r["items"]} == {p for p in pairs if "," not in p[0]}
+    assert [r.plant for r in table] == sorted(r.plant for r in table)
+    assert [tuple(r)[1:] for r in baskets.baskets(spark, out).orderBy("id").collect()] == [tuple(r)[:3] for r in table]
+    parts = sorted(p for p in os.listdir(f"{out}/lines") if p.startswith("part-"))
+    text = "".join(open(f"{out}/lines/{p}", encoding="utf-8", newline="").read() for p in parts)
+    assert text.split("\n")[:-1] == [r.value for r in table]
+
+
 def test_saved_passes_of_another_run_are_refused(spark, tables, scratch):
     points = spark.createDataFrame([("p", "x"), ("q", "x"), ("q", "y"), ("r", "z")], "entity string, feature string")
     space = km.FeatureSpace(points, points.select("entity").distinct())

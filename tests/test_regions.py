@@ -11,6 +11,7 @@ import pytest
 
 from basketry.operators import kmeans as km
 from basketry.plans import orders, regions
+from conftest import data_root
 from fixtures import EIGHT_BASKETS, EIGHT_CODES, write_lines
 
 
@@ -162,3 +163,14 @@ def test_sweep_runs_equal_single_runs(spark):
             single["passes"], single["classes"], single["converged"]
         )
         assert row["cost"] == pytest.approx(single["cost"], rel=1e-12)
+
+
+def test_hashed_jobs_agree_with_exact_ones(spark):
+    data = f"{data_root()}/sf0.001"
+    exact = {(r.region_a, r.region_b): r.jaccard for r in regions.region_jaccard(spark, data).collect()}
+    near = {(r.region_a, r.region_b): r.jaccard for r in regions.minhash_region_neighbors(spark, data, tables=16).collect()}
+    close = {pair for pair, j in exact.items() if j is not None and j > 0.4}
+    assert all(j == pytest.approx(exact[pair]) for pair, j in near.items()) and near.keys() <= close
+    assert len(near) >= 0.95 * len(close)
+    classes = regions.standard_kmeans_regions(spark, data, k=5).collect()
+    assert len(classes) == 68 and len({r.cid for r in classes}) == 5

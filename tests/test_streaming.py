@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import reference_sql
+from basketry.sources import sightings as sg
 from basketry.sources.store import Snapshots
 from basketry.streaming import sightings as streams
 from conftest import data_root
@@ -81,6 +82,19 @@ def test_unordered_log_in_part_files_loses_nothing(spark, scratch, name):
     assert spark_rows(result) == duck(source, reference_sql(name))
 
 
+def test_sketches_estimate_plants_of_regions_alone_and_together(spark, log_parts, scratch):
+    got, out = run_in_two_steps(spark, streams.stream_region_plant_counts_sketch, log_parts, scratch)
+    seen = {}
+    for r in sg.valid(spark.read.parquet(*log_parts)).filter("status = 'present'").select("region", "plant").distinct().collect():
+        seen.setdefault(r.region, set()).add(r.plant)
+    close = lambda estimate, exact: abs(estimate - exact) <= max(1, exact / 10)
+    found = {r.region: r.plants for r in got.collect()}
+    assert found.keys() == seen.keys() and all(close(found[r], len(seen[r])) for r in seen)
+    some = sorted(seen)[:5]
+    sketches = Snapshots(spark, f"{out}/tables").read("sketches", streams.SKETCH_SCHEMA)
+    assert close(streams.plants_together(sketches, some).first().plants, len(set().union(*[seen[r] for r in some])))
+
+
 def test_pair_counts_cross_tiles(spark):
     rows = [(f"p{i}", region, "present") for i in range(40) for j, region in enumerate(["aaa", "bbb", "ccc", "ddd", "eee"]) if i % (j + 1) == 0]
     state = spark.createDataFrame(rows, "plant string, region string, status string")
