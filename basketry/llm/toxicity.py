@@ -1,21 +1,22 @@
-"""Toxicity of texts from two class-conditional models of their expressions.
-
-An expression is the first letters of a word, so that inflected and compound
-forms share their counts.  Each class has a Kneser-Ney model over the number of
-labelled documents that hold an expression: counts lose a fixed discount, and
-the mass this frees goes to expressions by their share in both classes
-together.  A rare expression so has nearly the same probability in either.
-A text is judged by how much likelier toxic writing makes it per word, overall
-and in its worst few words in a row.
+"""Toxicity of texts from the labelled documents that hold their expressions.
+
+An expression is a whole word.  Runs of letters that are longer than most words,
+or written without spaces, are read as overlapping pieces instead, so that what
+stands anywhere in them counts.  How likely an expression makes toxic writing is
+estimated with Kneser-Ney discounting: each class's number of labelled documents
+loses a discount, and the mass this frees follows the expression's stem, which
+inflected and compound forms share, and then the share of toxic documents.  A
+text is judged by the evidence per expression, overall and in its worst few
+expressions in a row.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,27 +26,65 @@ from pyspark.sql import functions as F
 
 from basketry.llm.common import unit_hash
 
-LETTERS, DISCOUNT, PASSAGE_WORDS = 4, 3, 4
-STEMS = re.compile(rf"\b\w{{1,{LETTERS}}}")
+LONGEST_WORD, PASSAGE_WORDS = 20, 4
+MARKS = "\u0300-\u036f\u0591-\u05bd\u064b-\u065f\u0900-\u0963\u0971-\u0dff"  # vowel signs and accents belong to their word
+SYLLABLES = "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u1049\u1050-\u109f\u1780-\u17d3"  # Thai, Lao, Burmese, Khmer
+IDEOGRAPHS = "\u3005\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+RUNS = re.compile(rf"[\w{MARKS}{SYLLABLES}]+")
+SCRIPTS = re.compile(rf"([{IDEOGRAPHS}]+)|([{SYLLABLES}]+)|[^{IDEOGRAPHS}{SYLLABLES}]+")
+IDEOGRAPH = re.compile(f"[{IDEOGRAPHS}]")
 MOST_LABELLED = 50_000
 
 
+def expressions(text: str) -> list[str]:
+    """The words of a text in order, and the pieces of its long and unspaced runs."""
+    found = []
+    for run in RUNS.findall(text.lower()):
+        if len(run) <= LONGEST_WORD and run.isascii():
+            found.append(run)
+        else:
+            found.extend(_pieces(run) if len(run) <= 4 * LONGEST_WORD else _pieces.__wrapped__(run))
+    return found
+
+
+@lru_cache(1 << 16)
+def _pieces(run: str) -> tuple[str, ...]:
+    """Every stem that a run holds begins one of its pieces."""
+    out = []
+    for part in SCRIPTS.finditer(run):
+        letters = part[0]
+        if not part[1] and not part[2] and len(letters) <= LONGEST_WORD:
+            out.append(letters)
+            continue
+        width, stem = (3, 2) if part[1] else (6, 4)
+        out += [letters[i : i + width] for i in range(max(1, len(letters) - stem + 1))]
+    return tuple(out)
+
+
+def stem(expression: str) -> str:
+    return expression[: 2 if expression[0] > "\u3000" and IDEOGRAPH.match(expression) else 4]
+
+
 @dataclass(frozen=True)
 class Model:
-    """Differences of log-likelihood by expression, and how to weigh a text's."""
+    """Evidence for toxic writing by expression and by stem, as differences of log-odds, and how to weigh a text's."""
 
-    differences: dict[str, float]
-    rare: float
+    known: dict[str, float] = field(default_factory=dict)
+    stems: dict[str, float] = field(default_factory=dict)
     weights: tuple[float, float, float] = (1.0, 1.0, -1.0)
 
+    def evidence(self, expression: str) -> float:
+        found = self.known.get(expression)
+        return self.stems.get(stem(expression), 0.0) if found is None else found
+
     def features(self, text: str | None) -> tuple[float, float]:
-        """Toxic minus ordinary log-likelihood per word: of the text, and of its worst passage."""
-        stems = STEMS.findall((text or "").lower())
-        if not stems:
+        """Evidence per expression: of the text, and of its worst passage."""
+        words = expressions(text or "")
+        if not words:
             return 0.0, 0.0
-        found = np.fromiter(map(self.differences.get, stems, itertools.repeat(self.rare)), np.float64, len(stems))
+        found = np.fromiter(map(self.evidence, words), np.float64, len(words))
         sums = np.append(0, np.cumsum(found))
-        width = min(PASSAGE_WORDS, len(stems))
+        width = min(PASSAGE_WORDS, len(words))
         return found.mean(), (sums[width:] - sums[:-width]).max() / PASSAGE_WORDS
 
     def score(self, text: str | None) -> float:
@@ -75,28 +114,54 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
         held = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                held[toxic].update(set(STEMS.findall(text.lower())))
-        rows = [(s, held[0][s], held[1][s]) for s in held[0].keys() | held[1].keys()]
-        stems, ordinary, toxic = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array(ordinary, pa.int64()), pa.array(toxic, pa.int64())], ["stem", "n0", "n1"])
-
-    counts = texts.where("not weighs").select("text", "toxic").mapInArrow(count, "stem string, n0 long, n1 long")
-    counts = counts.groupBy("stem").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()  # bounded by the sample
-    n = counts[["n0", "n1"]].to_numpy(np.float64)
-    total, kept = n.sum(axis=0), np.maximum(n - DISCOUNT, 0)
-    if not len(n) or not total.all():
-        return Model({}, 0.0)
-    freed = np.maximum(1 - kept.sum(axis=0) / total, 1e-6)
-    logs = np.log(kept / total + freed * (n.sum(axis=1) / total.sum())[:, None])
-    some = kept.any(axis=1)
-    model = Model(dict(zip(counts["stem"][some], (logs[:, 1] - logs[:, 0])[some].tolist())), float(np.log(freed[1] / freed[0])))
+                words = set(expressions(text))
+                held[toxic].update((False, w) for w in words)
+                held[toxic].update({(True, stem(w)) for w in words})
+        keys = list(held[0].keys() | held[1].keys())
+        yield pa.RecordBatch.from_arrays([
+            pa.array([k[0] for k in keys], pa.bool_()), pa.array([k[1] for k in keys], pa.string()),
+            *[pa.array([h[k] for k in keys], pa.int64()) for h in held],
+        ], ["is_stem", "expression", "n0", "n1"])
+
+    learned = texts.where("not weighs").select("text", "toxic")
+    documents = dict(learned.groupBy("toxic").count().collect())
+    if len(documents) < 2:
+        return Model()
+    counts = learned.mapInArrow(count, "is_stem boolean, expression string, n0 long, n1 long")
+    counts = counts.groupBy("is_stem", "expression").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow()  # bounded by the sample
+    prior = documents[1] / (documents[0] + documents[1])
+    is_stem = counts["is_stem"].to_numpy()
+    names, n = counts["expression"].to_pandas(), np.column_stack([counts["n0"].to_numpy(), counts["n1"].to_numpy()])
+    chances = dict(zip(names[is_stem], _discounted(n[is_stem], np.full(is_stem.sum(), prior)).tolist()))
+    names, n = names[~is_stem], n[~is_stem]
+    below = np.fromiter((chances[stem(w)] for w in names), np.float64, len(names))
+    base = _log_odds(prior)
+    model = Model(
+        dict(zip(names, (_log_odds(_discounted(n, below)) - base).tolist())),
+        {s: float(_log_odds(p) - base) for s, p in chances.items()},
+    )
 
     @F.pandas_udf("struct<a:double,b:double>")
     def features(text: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.features(t) for t in text], columns=["a", "b"])
 
     seen = texts.where("weighs").select(features("text").alias("f"), "toxic").select("f.a", "f.b", "toxic").toPandas()
-    return Model(model.differences, model.rare, _weights(seen[["a", "b"]].to_numpy(np.float64), seen["toxic"].to_numpy(np.float64)))
+    return replace(model, weights=_weights(seen[["a", "b"]].to_numpy(np.float64), seen["toxic"].to_numpy(np.float64)))
+
+
+def _log_odds(p: np.ndarray | float) -> np.ndarray | float:
+    return np.log(p) - np.log1p(-p)
+
+
+def _discounted(n: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The chance of toxic writing given each expression that ``n`` documents of either class hold,
+    with what the discount frees dealt by the chance ``below``.
+
+    The discount is the usual estimate from how many counts are one and two.
+    """
+    once, twice = (n == 1).sum(), (n == 2).sum()
+    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    return (np.maximum(n[:, 1] - discount, 0) + discount * (n > 0).sum(axis=1) * below) / n.sum(axis=1)
 
 
 def _weights(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:

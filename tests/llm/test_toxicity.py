@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from basketry.llm.toxicity import fit, toxicity, without_toxic
+from basketry.llm.toxicity import expressions, fit, toxicity, without_toxic
 
 
 def invented(n):
@@ -43,3 +43,29 @@ def test_without_labels_all_texts_stay(spark):
     assert scores[0] == scores[1] < 0.5
     assert without_toxic(docs, labels).count() == 2
     assert without_toxic(docs.limit(0), labels).collect() == []
+
+
+def test_whole_words_and_unspaced_runs_count(spark):
+    """Invented texts: words that only differ after their first letters, and clauses without spaces."""
+    rng = random.Random(5)
+    plain = [["mother", "retail", "house", "green"], ["今日は天気がいい", "我们明天去公园玩", "図書館で本を読む"]]
+    toxic = [["motherzgrub", "retazgrub"], ["今日は天気が坏蛋だ", "我们明天去坏蛋家"]]
+    rows = []
+    for i in range(800):
+        words = [rng.choice(plain[i % 2]) for _ in range(20)]
+        if i % 4 < 2:
+            words[rng.randrange(20)] = rng.choice(toxic[i % 2])
+        rows.append((i, " ".join(words), int(i % 4 < 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(docs.where("doc_id < 600"), docs.select("doc_id", "toxic"))
+    assert all((model.score(text) >= 0.5) == bool(label) for _, text, label in rows[600:])
+    assert model.score("green house mother motherzgrub house") > 0.5 > model.score("green house mother retail house")
+    assert model.score("図書館で坏蛋と本を読む") > 0.5 > model.score("図書館で天気と本を読む")
+
+
+def test_every_letter_is_read():
+    text = "Ein Donaudampfschifffahrtskapitän เขาไปโรงเรียนทุกวัน हिन्दी 我是idiot嗎"
+    read = "".join(expressions(text))
+    assert set(text.lower()) - {" "} <= set(read)
+    assert "idiot" in expressions(text) and "हिन्दी" in expressions(text)
+    assert any(e.startswith("kapi") for e in expressions(text))
