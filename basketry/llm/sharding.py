@@ -2,8 +2,10 @@
 
 Balanced label propagation: documents with equal texts are linked.  In every
 round, a group's documents want to move to the shard where most of their
-neighbours are, and a shard admits as many as its quota has room for.  Documents
-without links, and groups larger than a shard, then fill the gaps exactly.
+neighbours are, and a shard admits as many as its quota has room for.  The few
+groups that take up much of a shard get their place before all others.  Groups
+that found no shard with room, and then documents without links, line up and fill
+the gaps exactly: such a group is cut only where a gap ends.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql.window import Window
 from basketry.llm.common import durable, running_sum, unit_hash
 
 ROUNDS = 6
+HEAVY = 20  # a group over this part of a shard is heavy
 
 
 def shard(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -32,28 +35,31 @@ def shard(docs: DataFrame, shards: int = 40) -> DataFrame:
     ))
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    group = F.xxhash64("text_hash", "text_crc32", "size")
-    rows = rows.withColumn("group", group).withColumn("start", F.floor(F.col("draw") * shards).cast("int"))
-    sizes = rows.groupBy("group").agg(F.count("*").alias("n"))
-    room = min(quota)
-    linked = durable(sizes.where((F.col("n") > 1) & (F.col("n") <= room)))
-    large = [r["group"] for r in sizes.where((F.col("n") > 1) & (F.col("n") > room)).select("group").collect()]  # at most two a shard
-    votes = rows.join(linked.withColumnRenamed("group", "_group"), F.col("group") == F.col("_group"))
-    homes = _propagate(durable(votes.groupBy("group", F.col("start").alias("shard")).agg(F.count("*").alias("here"), F.max("n").alias("n"))), quota)
+    rows = rows.withColumn("group", F.xxhash64("text_hash", "text_crc32", "size"))
+    sizes = durable(rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"))
+    heavy, free = _place_heavy(sizes, quota)
+    light = sizes.where(F.col("n") * HEAVY <= min(quota)).withColumnRenamed("group", "_group")
+    shares = F.array(*[F.lit(sum(free[: s + 1]) / max(1, sum(free))) for s in range(shards - 1)])
+    start = F.size(F.filter(shares, lambda share: share <= F.col("draw")))
+    votes = rows.join(light, F.col("group") == F.col("_group")).withColumn("shard", start)
+    homes = _propagate(durable(votes.groupBy("group", "shard").agg(F.count("*").alias("here"), F.max("n").alias("n"))), free)
+    homes = durable(homes.union(heavy).select(F.col("group").alias("_group"), F.col("shard").alias("home")))
 
-    known = homes.select(F.col("group").alias("_group"), F.col("shard").alias("home"))
-    placed = durable(rows.join(known, F.col("group") == F.col("_group"), "left").drop("_group", "text_hash", "start"))
+    # Groups without a home stand in line one after the other.
+    waiting = sizes.join(homes, F.col("group") == F.col("_group"), "left_anti").withColumn("turn", unit_hash("group")).withColumn("all", F.lit(0))
+    waiting = durable(running_sum(durable(waiting), "all", "turn", "n", "last"))
+    in_line = waiting.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    known = homes.withColumn("before", F.lit(None).cast("long")).union(waiting.select("group", F.lit(None).cast("int"), F.col("last") - F.col("n")))
+    placed = durable(rows.join(known, F.col("group") == F.col("_group"), "left").drop("_group", "text_hash").withColumn("one", F.lit(1)))
     taken = {r["home"]: r["count"] for r in placed.where("home is not null").groupBy("home").count().collect()}
     ends, filled = [], 0
     for s in range(shards):
         filled += quota[s] - taken.get(s, 0)
         ends.append(filled)
-    # The rest lines up, large groups first and each together, and fills one gap after the other.
-    line = F.lit(len(large))
-    for i, g in enumerate(large):
-        line = F.when(F.col("group") == g, F.lit(i)).otherwise(line)
-    rest = placed.where("home is null").withColumn("draw", (line + F.col("draw")) / (len(large) + 1)).withColumn("one", F.lit(1)).withColumn("all", F.lit(0))
-    rest = running_sum(rest, "all", "draw", "one", "place")
+    copies = running_sum(placed.where("before is not null"), "group", "draw", "one", "nth").withColumn("place", F.col("before") + F.col("nth"))
+    single = placed.where("home is null and before is null").withColumn("all", F.lit(0))
+    single = running_sum(single, "all", "draw", "one", "nth").withColumn("place", F.lit(in_line) + F.col("nth"))
+    rest = copies.select("doc_id", "size", "text_crc32", "draw", "place").union(single.select("doc_id", "size", "text_crc32", "draw", "place"))
     gap = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e < F.col("place")))
     columns = ["doc_id", "size", "text_crc32", "draw"]
     full = durable(placed.where("home is not null").select(*columns, F.col("home").alias("shard")).union(rest.select(*columns, gap.alias("shard"))))
@@ -61,6 +67,19 @@ def shard(docs: DataFrame, shards: int = 40) -> DataFrame:
     return slots.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).cast("long").alias("slot"))
 
 
+def _place_heavy(sizes: DataFrame, quota: list[int]) -> tuple[DataFrame, list[int]]:
+    """``(group, shard)`` for the heavy groups that fit, largest first, and the room they leave in each shard."""
+    least, free, homes = min(quota), list(quota), []
+    heavy = sizes.where((F.col("n") * HEAVY > least) & (F.col("n") <= least))
+    for r in heavy.orderBy(F.desc("n"), "group").collect():  # fewer than HEAVY + 1 a shard
+        fits = [s for s, room in enumerate(free) if room >= r["n"]]
+        if fits:
+            home = min(fits, key=lambda s: (free[s], s))
+            free[home] -= r["n"]
+            homes.append((r["group"], home))
+    return sizes.sparkSession.createDataFrame(homes, "group long, shard int"), free
+
+
 def _propagate(votes: DataFrame, quota: list[int]) -> DataFrame:
     """``(group, shard)`` for the groups that found a common shard.
 
@@ -84,4 +103,6 @@ def _propagate(votes: DataFrame, quota: list[int]) -> DataFrame:
         votes = durable(stay.union(move))
         if not votes.where("here < n").limit(1).count():
             break
-    return votes.where("here = n").select("group", "shard")
+    found = running_sum(durable(votes.where("here = n").withColumn("turn", unit_hash("group"))), "shard", "turn", "n", "filled")
+    most = F.element_at(F.array(*[F.lit(q) for q in quota]), F.col("shard") + 1)
+    return found.where(F.col("filled") <= most).select("group", "shard")

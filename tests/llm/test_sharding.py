@@ -33,3 +33,24 @@ def test_small_and_empty_tables(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "doc_id long, text string")
     assert sorted(r.shard for r in shard(df, 40).collect()) == [0, 1, 2]
     assert shard(df.limit(0), 40).collect() == []
+
+
+def shards_by_text(spark, texts, shards):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where, sizes = defaultdict(set), Counter()
+    for r in shard(df, shards).collect():
+        where[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += 1
+    assert sum(sizes.values()) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+    return where
+
+
+def test_groups_with_little_room_beside_others_stay_together(spark):
+    texts = [f"pair {i // 2}" for i in range(1500)] + ["a"] * 80 + ["b"] * 100 + ["c"] * 120 + [f"text {i}" for i in range(3200)]
+    where = shards_by_text(spark, texts, 40)
+    assert [len(where[t]) for t in "abc"] == [1, 1, 1]
+
+
+def test_copies_stay_together_when_every_text_has_one(spark):
+    where = shards_by_text(spark, [f"text {i // 2}" for i in range(5000)], 40)
+    assert sum(len(s) > 1 for s in where.values()) < 40
