@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from basketry.llm.backoff_scores import backoff_scores
 from basketry.llm.common import read_table
 from basketry.llm.cosine_links import vector_links
+from basketry.llm.decontamination import find_benchmark
+from basketry.llm.importance import importance_draw
+from basketry.llm.manifest import folded, leaf_digest, merkle_proofs, proof_digest
 from basketry.llm.mixing import mix_sources, with_times
 from basketry.llm.neighbours import nearest
 from basketry.llm.sharding import shard
@@ -87,3 +90,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of sources with weights 5, 2, 1 takes."""
     base, plan = mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), most_epochs=3)
     return with_times(base, plan).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat 10 words in a row of a benchmark item, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name).select(key, "text") for name, key in (("documents", "doc_id"), ("benchmark", "item_id")))
+    found = find_benchmark(docs, benchmark, words=10).select("row.doc_id", "found.n_words", "found.n_hit", "found.items")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, the likelier the more their words resemble the benchmark's."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_draw(docs, benchmark, percent=10, longest=1, buckets=10_000, least_words=20, seed=2024).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document's place in the dataset, and show that proofs expose changed texts.
+
+    A fifth of the documents, by id, is checked with its text in lower case:
+    these verify only if that changes nothing.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", leaf_digest(*fields, "text").alias("leaf"), F.when(changed, leaf_digest(*fields, lower)).alias("other"))
+    proofs = merkle_proofs(leaves, group="source", order="doc_id", fanout=16)
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+        folded(F.coalesce("row.other", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
