@@ -34,25 +34,6 @@ def rest_fields(fields: Column) -> Column:
     return F.slice(fields, 2, F.size(fields))
 
 
-def normalise_code(code: Column) -> Column:
-    """Trimmed, lower-cased region code."""
-    return F.lower(F.trim(code))
-
-
-def is_code(code: Column) -> Column:
-    """True when an already normalised value has the shape of a region code."""
-    return F.coalesce(code.rlike(CODE_PATTERN), F.lit(False))
-
-
-def normalise_plant(plant: Column) -> Column:
-    return F.lower(F.trim(plant))
-
-
-def sorted_distinct(items: Column) -> Column:
-    """Distinct values ascending by code point."""
-    return F.array_sort(F.array_distinct(items))
-
-
 def clean_items(items: Column) -> Column:
     """Items trimmed and lower-cased, empty ones dropped, first occurrence kept."""
     return F.array_distinct(

@@ -848,7 +848,3 @@ def write_report(classes: DataFrame, path: str) -> None:
         .select("value")
         .write.text(path)
     )
-
-
-def status_json(status: DataFrame) -> str:
-    return json.dumps([r.asDict() for r in status.orderBy("run").collect()])

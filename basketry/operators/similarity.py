@@ -51,10 +51,6 @@ def _partial_gram(n_points: int):
     return run
 
 
-def point_index(points: list[str]) -> dict[str, int]:
-    return {p: i for i, p in enumerate(points)}
-
-
 def gram(pairs: DataFrame, points: list[str], point_col: str = "region", feature_col: str = "plant") -> DataFrame:
     """``(point_a, point_b, shared)`` for every ordered pair of the given points,
     zeros and the diagonal included.
@@ -88,6 +84,15 @@ def gram(pairs: DataFrame, points: list[str], point_col: str = "region", feature
     )
 
 
+def whole_gram(shared: DataFrame, points: list[str], point_col: str = "region") -> DataFrame:
+    """The result of ``gram`` from stored counts ``(a, b, shared)`` of unordered pairs, each point with itself included."""
+    a, b = f"{point_col}_a", f"{point_col}_b"
+    names = shared.sparkSession.createDataFrame([(p,) for p in points], f"{a} string")
+    both = shared.unionByName(shared.filter(F.col(a) != F.col(b)).select(F.col(b).alias(a), F.col(a).alias(b), "shared"))
+    grid = names.crossJoin(names.withColumnRenamed(a, b))  # as many cells as the result has
+    return grid.join(both, [a, b], "left").select(a, b, F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared"))
+
+
 def with_sizes(g: DataFrame, point_col: str = "region") -> DataFrame:
     """Attach each side's size (the diagonal of the Gram matrix)."""
     a, b = f"{point_col}_a", f"{point_col}_b"

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from basketry.session import list_dir, path_exists, remove_folder
 
+MOST_CHANGES = 50
+
 
 def schema_columns(schema: str) -> list[str]:
     return [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -61,11 +63,6 @@ def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], cols: l
     )
 
 
-def read_versioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The current version of an upserted table (empty when never written)."""
-    return Snapshots(spark, path).read("table", schema)
-
-
 def upsert_latest(
     updates: DataFrame, path: str, keys: list[str], version: list[str], schema: str
 ) -> DataFrame:
@@ -152,6 +149,25 @@ class Snapshots:
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
         return self.read(name, schema, touched)
 
+    def stage_changes(self, name: str, changed: DataFrame, keys: list[str], batch: int) -> DataFrame:
+        """Add a batch's changed rows to a table kept as changes; return them as stored.
+
+        After ``MOST_CHANGES`` batches the changes become one part of the
+        newest rows, so each row is rewritten once in as many batches."""
+        earlier = list(map(int, self.tables.get(name) or {}))
+        stored = self.stage_parts(name, changed.withColumn("_batch", F.lit(int(batch))), F.lit(int(batch)), [int(batch)])
+        if len(earlier) >= MOST_CHANGES:
+            schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored.schema)
+            merged = latest_per_key(self.read(name, schema), keys, ["_batch"], stored.columns)
+            self.stage_parts(name, merged, F.lit(int(batch)), [*earlier, int(batch)])
+        return stored.drop("_batch")
+
+    def read_changes(self, name: str, schema: str, keys: list[str]) -> DataFrame:
+        """The newest row of each key in a table kept as changes."""
+        cols = schema_columns(schema)
+        rows = self.read(name, f"{schema}, _batch int")
+        return latest_per_key(rows, keys, ["_batch"], [*cols, "_batch"]).select(*cols)
+
     def commit(self, batch: int) -> None:
         tables = {**self.tables, **self.staged}
         record = json.dumps({"batch": int(batch), "tables": tables})

@@ -6,44 +6,46 @@ job's output folder, so a stopped job restarts where it ended.
 
 Two kinds of job:
 
-* **Presence jobs** keep the deciding sighting per ``(plant, region)`` (latest
-  ``observed_at``, then largest ``sighting_id``) in a stored table and derive
-  from it the plant baskets and whatever the job publishes (rules, pair
-  counts, classes).  The deciding status is a max, so redelivered and late rows
-  need no extra state.
+* **Presence jobs** keep what they know of each plant in the stream's state
+  store: the deciding sighting per region (latest ``observed_at``, then largest
+  ``sighting_id``).  A batch yields only the plants whose basket it changes,
+  with the basket before and after, and whatever a job publishes (rules, pair
+  counts, classes) is brought up to date from these alone.  The deciding status
+  is a max, so redelivered and late rows need no extra state.
 * **Counting jobs** (daily counts, arrival lag) add each ``sighting_id`` once,
   however late it or its copies arrive: the ids seen so far are stored by
   arrival day, and a batch is compared with the days it holds.
 
 Both commit new table versions under the micro-batch's id (see
 ``basketry.sources.store.Snapshots``), so a batch replayed after a failure is
-skipped and nothing is counted twice.  Tables are stored in parts, and a batch
-rewrites only the parts it touches.
+skipped and nothing is counted twice.  Tables are stored in parts: a batch adds
+the rows it changes, or rewrites only the parts it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from basketry.operators import counting
 from basketry.operators import kmeans as km
 from basketry.operators import mining
 from basketry.operators import similarity as sim
 from basketry.session import fresh_work_path, is_folder, table_path
 from basketry.sources import sightings as sg
-from basketry.sources.store import Snapshots, latest_per_key, schema_columns
+from basketry.sources.store import Snapshots
 from basketry.sources.tables import read_table
 
 BASKET_SCHEMA = "plant string, items array<string>"
-# Presence tables are stored in this many parts by plant, counts by spans of days.
-PLANT_PARTS = 32
 DAYS_PER_PART = 8
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
-Publisher = Callable[[SparkSession, DataFrame, DataFrame], dict[str, DataFrame]]
+Publisher = Callable[[Snapshots, DataFrame], None]
 
 
 def sighting_stream(
@@ -87,6 +89,55 @@ def utc_date(ts: Column) -> Column:
 # Presence jobs
 
 
+CHANGE_SCHEMA = "plant string, before array<string>, items array<string>"
+PLANT_STATE = "region array<string>, observed array<bigint>, sighting_id array<bigint>, status array<string>"
+
+
+def basket_changes(stream: DataFrame) -> DataFrame:
+    """``(plant, before, items)`` for each plant whose basket the new sightings change.
+
+    The state store holds each plant's deciding sighting per region.  Baskets
+    are ascending regions; an empty one means that the plant is seen nowhere.
+    """
+    rows = sg.valid(stream, dedupe=False).select("plant", "region", F.unix_micros("observed_at").alias("observed"), "sighting_id", "status")
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = {r: found for r, *found in zip(*state.get)} if state.exists else {}
+        present = lambda: sorted(r for r, found in known.items() if found[2] == "present")
+        before = present()
+        for batch in batches:
+            for region, *found in zip(*[batch[c].tolist() for c in ("region", "observed", "sighting_id", "status")]):
+                if region not in known or known[region] < found:
+                    known[region] = found
+        state.update((list(known), *[list(part) for part in zip(*known.values())]))
+        items = present()
+        if items != before:
+            yield pd.DataFrame({"plant": [key[0]], "before": [before], "items": [items]})
+
+    return rows.groupBy("plant").applyInPandasWithState(update, CHANGE_SCHEMA, PLANT_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def changed_rows_stream(
+    rows: DataFrame, out_path: str, name: str, keys: list[str], publish: Publisher | None = None
+) -> Snapshots:
+    """Store the rows that each batch of a stateful stream changes as table ``name``.
+
+    ``publish`` may bring more tables up to date from the stored changes."""
+    snap = Snapshots(rows.sparkSession, f"{out_path}/tables")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= snap.batch:  # committed before a failure: only the state is still to be renewed
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        changes = snap.stage_changes(name, batch, keys, batch_id)
+        if publish is not None:
+            publish(snap, changes)
+        snap.commit(batch_id)
+
+    run_available(rows, handle, f"{out_path}/checkpoint", "update")
+    return snap
+
+
 def presence_stream(
     spark: SparkSession,
     source: str,
@@ -95,39 +146,15 @@ def presence_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> Snapshots:
-    """Maintain ``presence`` (deciding sighting per pair) and ``baskets``
-    (plant -> ascending present regions) from the stream; ``publish`` may add
-    more tables derived from the new state after each batch."""
-    snap = Snapshots(spark, f"{out_path}/tables")
-    cols = schema_columns(sg.STATE_SCHEMA)
-    part = F.pmod(F.hash("plant"), F.lit(PLANT_PARTS))
+    """Maintain ``baskets`` (plant -> ascending present regions) from the stream;
+    ``publish`` may keep more tables current from each batch's ``(plant, before, items)``."""
+    changes = basket_changes(sighting_stream(spark, source, pattern, max_files_per_trigger))
+    return changed_rows_stream(changes, out_path, "baskets", ["plant"], publish)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= snap.batch:  # a replayed batch is already committed
-            return
-        updates = sg.deciding(sg.valid(batch, dedupe=False)).persist()
-        touched = [r["_part"] for r in updates.select(part.alias("_part")).distinct().collect()]
-        if touched:
-            old = snap.read("presence", sg.STATE_SCHEMA, touched)
-            newest = latest_per_key(
-                old.select(*cols).unionByName(updates.select(*cols)), ["plant", "region"], ["observed_at", "sighting_id"], cols
-            )
-            state = snap.stage_parts("presence", newest, part, touched)
-            fresh = sg.present_pairs(state).groupBy("plant").agg(F.array_sort(F.collect_set("region")).alias("items"))
-            snap.stage_parts("baskets", fresh, part, touched)
-            if publish is not None:
-                whole = snap.read("presence", sg.STATE_SCHEMA), snap.read("baskets", BASKET_SCHEMA)
-                for name, df in publish(spark, *whole).items():
-                    snap.stage(name, df)
-        snap.commit(batch_id)
-        updates.unpersist()
 
-    run_available(
-        sighting_stream(spark, source, pattern, max_files_per_trigger),
-        handle,
-        f"{out_path}/checkpoint",
-    )
-    return snap
+def current_baskets(snap: Snapshots) -> DataFrame:
+    """The baskets of all plants that are seen somewhere."""
+    return snap.read_changes("baskets", CHANGE_SCHEMA, ["plant"]).filter(F.size("items") > 0).select("plant", "items")
 
 
 def _source(spark: SparkSession, data_dir: str, source: str | None) -> tuple[str, str | None]:
@@ -148,8 +175,7 @@ def sighting_stream_baskets(
     """Plant baskets kept current from the sighting stream: ``(plant, items)``."""
     out_path = out_path or fresh_work_path(spark, "sighting_stream_baskets")
     folder, pattern = _source(spark, data_dir, source)
-    snap = presence_stream(spark, folder, out_path, None, pattern, max_files_per_trigger)
-    return snap.read("baskets", BASKET_SCHEMA)
+    return current_baskets(presence_stream(spark, folder, out_path, None, pattern, max_files_per_trigger))
 
 
 def stream_rule_refresh(
@@ -161,14 +187,18 @@ def stream_rule_refresh(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Association rules over the stream-built baskets, republished after
-    every batch.  FP-Growth has no incremental form, so each batch re-mines
-    the current basket table."""
+    """Association rules over the stream-built baskets, current after every batch.
+
+    The counts of frequent itemsets, and of those just beyond them, are kept and
+    corrected by the changed baskets; see ``basketry.operators.counting``."""
     out_path = out_path or fresh_work_path(spark, "stream_rule_refresh")
     folder, pattern = _source(spark, data_dir, source)
 
-    def publish(bspark, state, baskets):
-        return {"rules": mining.mine(baskets, min_support).rules(min_confidence)}
+    def publish(snap: Snapshots, changes: DataFrame) -> None:
+        counts = snap.read("counts", mining.ITEMSET_SCHEMA)
+        kept = counting.update_counts(counts, changes, current_baskets(snap), min_support)
+        counts = snap.stage("counts", kept)
+        snap.stage("rules", mining.association_rules(counting.frequent(counts, min_support), min_confidence))
 
     snap = presence_stream(spark, folder, out_path, publish, pattern, max_files_per_trigger)
     return snap.read("rules", mining.RULE_SCHEMA)
@@ -177,12 +207,11 @@ def stream_rule_refresh(
 PAIR_SCHEMA = "region_a string, region_b string, plants bigint"
 
 
-def present_pair_counts(state: DataFrame, tile: int = sim.MAX_GRAM_POINTS // 2) -> DataFrame:
-    """Plants shared by each region pair ``a < b``; pairs sharing nothing are left out.
+def present_pair_counts(pairs: DataFrame, tile: int = sim.MAX_GRAM_POINTS // 2) -> DataFrame:
+    """Plants shared by each region pair ``a <= b`` of ``(region, plant)`` rows; pairs sharing nothing are left out.
 
     Regions are counted in Gram blocks over two tiles of them at a time, so
     stray codes in the log never exceed a block."""
-    pairs = sg.present_pairs(state)
     regions = [r.region for r in pairs.select("region").distinct().orderBy("region").collect()]
     tiles = [regions[i : i + tile] for i in range(0, len(regions), tile)]
     found = pairs.sparkSession.createDataFrame([], PAIR_SCHEMA)
@@ -190,11 +219,19 @@ def present_pair_counts(state: DataFrame, tile: int = sim.MAX_GRAM_POINTS // 2)
         for high in tiles[i:]:
             block = sim.gram(pairs, low if high is low else low + high)
             block = block.filter((F.col("region_a") <= low[-1]) & (F.col("region_b") >= high[0]))
-            block = block.filter((F.col("region_a") < F.col("region_b")) & (F.col("shared") > 0))
+            block = block.filter((F.col("region_a") <= F.col("region_b")) & (F.col("shared") > 0))
             found = found.unionByName(block.select("region_a", "region_b", F.col("shared").alias("plants")))
     return found
 
 
+def add_pair_counts(snap: Snapshots, changes: DataFrame) -> DataFrame:
+    """Correct the stored table ``pairs`` (regions with themselves included) by the changed baskets."""
+    side = lambda items: present_pair_counts(changes.select("plant", F.explode(items).alias("region")))
+    gone = side("before").withColumn("plants", -F.col("plants"))
+    both = snap.read("pairs", PAIR_SCHEMA).unionByName(side("items")).unionByName(gone)
+    return snap.stage("pairs", both.groupBy("region_a", "region_b").agg(F.sum("plants").alias("plants")).filter("plants > 0"))
+
+
 def stream_pair_counts(
     spark: SparkSession,
     data_dir: str,
@@ -207,11 +244,8 @@ def stream_pair_counts(
     out_path = out_path or fresh_work_path(spark, "stream_pair_counts")
     folder, pattern = _source(spark, data_dir, source)
 
-    def publish(bspark, state, baskets):
-        return {"pairs": present_pair_counts(state)}
-
-    snap = presence_stream(spark, folder, out_path, publish, pattern, max_files_per_trigger)
-    return snap.read("pairs", PAIR_SCHEMA)
+    snap = presence_stream(spark, folder, out_path, add_pair_counts, pattern, max_files_per_trigger)
+    return snap.read("pairs", PAIR_SCHEMA).filter("region_a < region_b")
 
 
 CLASS_SCHEMA = "class_id int, members array<string>, text string"
@@ -227,8 +261,8 @@ def stream_cluster_refresh(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Seeded k-means classes of the declared regions, re-fitted on the
-    sighted presence vectors after every batch."""
+    """Seeded k-means classes of the declared regions, re-fitted on their
+    shared-plant counts after every batch."""
     from basketry.plans.regions import positional_seed_table
 
     out_path = out_path or fresh_work_path(spark, "stream_cluster_refresh")
@@ -237,18 +271,54 @@ def stream_cluster_refresh(
     codes = [r.code for r in universe.orderBy("pos").collect()]
     seeds = positional_seed_table(spark, universe, len(codes), [(0, k, seed)])
 
-    def publish(bspark, state, baskets):
-        pairs = sg.present_pairs(state).join(
-            F.broadcast(universe.select(F.col("code").alias("region"))), "region", "left_semi"
-        )
-        space = km.GramSpace(sim.gram(pairs, codes))
+    def publish(snap: Snapshots, changes: DataFrame) -> None:
+        space = km.GramSpace(sim.whole_gram(add_pair_counts(snap, changes).withColumnRenamed("plants", "shared"), codes))
         result = km.fit(space, seeds, max_iter=max_iter)
-        return {"classes": km.class_table(result.assignment).select("class_id", "members", "text")}
+        snap.stage("classes", km.class_table(result.assignment).select("class_id", "members", "text"))
 
     snap = presence_stream(spark, folder, out_path, publish, pattern, max_files_per_trigger)
     return snap.read("classes", CLASS_SCHEMA)
 
 
+EVIDENCE_SCHEMA = (
+    "plant string, region string, status string, present bigint, absent bigint, "
+    "sources array<string>, first_present timestamp, last_present timestamp"
+)
+
+
+def stream_presence_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """What speaks for each plant's presence in each region: sightings for and
+    against, their sources and times, and the status that the latest one decides.
+
+    Both the ids seen so far and the totals per pair are stream state, so a copy
+    counts once whenever it comes, and a batch writes only the pairs it changes.
+    """
+    out_path = out_path or fresh_work_path(spark, "stream_presence_evidence")
+    folder, pattern = _source(spark, data_dir, source)
+    stream = sg.valid(sighting_stream(spark, folder, pattern, max_files_per_trigger), dedupe=False)
+    seen = F.col("status") == "present"
+    evidence = (
+        stream.dropDuplicates(["sighting_id"])
+        .groupBy("plant", "region")
+        .agg(
+            F.max(F.struct("observed_at", "sighting_id", "status"))["status"].alias("status"),
+            F.count_if(seen).alias("present"),
+            F.count_if(F.col("status") == "absent").alias("absent"),
+            F.array_sort(F.collect_set(F.when(seen, F.col("source")))).alias("sources"),
+            F.min(F.when(seen, F.col("observed_at"))).alias("first_present"),
+            F.max(F.when(seen, F.col("observed_at"))).alias("last_present"),
+        )
+    )
+    keys = ["plant", "region"]
+    return changed_rows_stream(evidence, out_path, "evidence", keys).read_changes("evidence", EVIDENCE_SCHEMA, keys)
+
+
 # ---------------------------------------------------------------------------
 # Counting jobs
 

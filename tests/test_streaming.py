@@ -3,14 +3,20 @@ in between, give the same result as the reference SQL over the whole log."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import kmeans as km
+from basketry.operators import mining
+from basketry.operators import similarity as sim
 from basketry.plans import reference_sql
+from basketry.plans.regions import positional_seed_table
 from basketry.sources import sightings as sg
+from basketry.sources import store
 from basketry.sources.store import Snapshots
 from basketry.streaming import sightings as streams
 from conftest import data_root
@@ -55,7 +61,7 @@ def run_in_two_steps(spark, job, log_parts, scratch, **kwargs):
 
 @pytest.mark.parametrize(
     "name",
-    ["sighting_stream_baskets", "stream_region_daily_counts", "stream_late_sightings", "stream_pair_counts"],
+    ["sighting_stream_baskets", "stream_region_daily_counts", "stream_late_sightings", "stream_pair_counts", "stream_presence_evidence"],
 )
 def test_stream_restart_matches_reference(spark, log_parts, scratch, name):
     result, out = run_in_two_steps(spark, getattr(streams, name), log_parts, scratch)
@@ -67,7 +73,7 @@ def test_stream_restart_matches_reference(spark, log_parts, scratch, name):
     assert Snapshots(spark, f"{out}/tables").batch >= PARTS - 1
 
 
-@pytest.mark.parametrize("name", ["stream_region_daily_counts", "stream_late_sightings", "sighting_stream_baskets"])
+@pytest.mark.parametrize("name", ["stream_region_daily_counts", "stream_late_sightings", "sighting_stream_baskets", "stream_presence_evidence"])
 def test_unordered_log_in_part_files_loses_nothing(spark, scratch, name):
     """The log as a folder of part files whose rows don't arrive in order, with a restart in between."""
     source = f"{data_root()}/odd"
@@ -116,10 +122,45 @@ def test_a_batch_leaves_other_parts_alone(spark, scratch):
     ]
 
 
-def test_rule_refresh_restart_matches_one_batch(spark, log_parts, scratch):
-    staged, _ = run_in_two_steps(spark, streams.stream_rule_refresh, log_parts, scratch)
-    whole = streams.stream_rule_refresh(spark, f"{data_root()}/sf0.001", out_path=f"{scratch}/whole")
-    assert spark_rows(staged) == spark_rows(whole)
+def test_rules_and_classes_equal_a_full_run(spark, log_parts, scratch):
+    """What the stream keeps current after each batch equals mining and clustering all baskets at once."""
+    data_dir = f"{data_root()}/sf0.001"
+    staged, out = run_in_two_steps(spark, streams.stream_rule_refresh, log_parts, f"{scratch}/rules")
+    baskets = streams.current_baskets(Snapshots(spark, f"{out}/tables"))
+    assert spark_rows(staged) == spark_rows(mining.mine(baskets, 0.1).rules(0.3)) and staged.count()
+
+    staged, _ = run_in_two_steps(spark, streams.stream_cluster_refresh, log_parts, f"{scratch}/classes", k=5)
+    codes = spark.read.parquet(f"{data_dir}/region_codes.parquet")
+    pairs = baskets.select("plant", F.explode("items").alias("region")).join(codes.withColumnRenamed("code", "region"), "region", "left_semi")
+    space = km.GramSpace(sim.gram(pairs, [r.code for r in codes.orderBy("pos").collect()]))
+    result = km.fit(space, positional_seed_table(spark, codes, codes.count(), [(0, 5, 123)]))
+    assert spark_rows(staged) == spark_rows(km.class_table(result.assignment).select("class_id", "members", "text"))
+
+
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    """Invented sightings: the second batch changes one plant, repeats one and brings an outdated report."""
+    day = lambda d: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=d)
+    row = lambda i, plant, region, status, d: (i, plant, region, status, day(d), day(d), "s", None)
+    first = [row(i, f"plant {i}", "aaa", "present", 5) for i in range(50)]
+    second = [row(90, "Plant 3 ", "BBB", "present", 6), first[7], row(91, "plant 9", "aaa", "absent", 1)]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, sg.SIGHTING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        got = streams.sighting_stream_baskets(spark, scratch, f"{scratch}/out", f"{scratch}/log")
+    stored = Snapshots(spark, f"{scratch}/out/tables")
+    changed = stored.read("baskets", f"{streams.CHANGE_SCHEMA}, _batch int").where("_batch = 1").collect()
+    assert [tuple(r)[:3] for r in changed] == [("plant 3", ["aaa"], ["aaa", "bbb"])]
+    assert got.count() == 50
+
+
+def test_changes_are_merged_in_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "MOST_CHANGES", 2)
+    snap = Snapshots(spark, f"{scratch}/snap")
+    for batch in range(5):
+        snap.stage_changes("t", spark.createDataFrame([(0, batch), (batch, batch)], "x int, y int"), ["x"], batch)
+        snap.commit(batch)
+    assert len(snap.tables["t"]) <= 3
+    rows = Snapshots(spark, f"{scratch}/snap").read_changes("t", "x int, y int", ["x"]).collect()
+    assert sorted(map(tuple, rows)) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
 
 
 def test_snapshots_hide_uncommitted_versions(spark, scratch):
