@@ -140,7 +140,7 @@ def rule_interest(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> Data
     )
 
 
-def _rule_counts(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
+def rule_counts(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Each rule plus ``whole_freq``, the baskets that hold both its sides, and ``consequent_freq``."""
     whole = itemsets.select(F.col("items").alias("whole"), F.col("freq").alias("whole_freq"))
     with_union = rules.withColumn(
@@ -153,7 +153,7 @@ def rule_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int, *more: str)
     """Each rule plus ``support = freq(antecedent + consequent) / N`` and
     ``lift = confidence / (freq(consequent) / N)``; ``more`` names counts to keep."""
     n = F.lit(float(n_baskets))
-    return _rule_counts(rules, itemsets).select(
+    return rule_counts(rules, itemsets).select(
         "antecedent",
         "consequent",
         "confidence",

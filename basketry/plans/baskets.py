@@ -42,14 +42,15 @@ def basket_table(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 
 def load_text_baskets(
-    spark: SparkSession, files: str | list[str], out_path: str, encoding: str = "UTF-8"
+    spark: SparkSession, files: str | list[str], out_path: str, encoding: str = "UTF-8", root: str | None = None
 ) -> DataFrame:
     """Load distribution files, as text, into the stored basket table at ``out_path``.
 
-    Lines are numbered within their file however the file is split; loading a
+    Files are known by their path below ``root``, or by their whole path, so
+    name the same root when loading again.  Lines are numbered within their file however the file is split; loading a
     file again adds nothing.  Returns the whole table, as ``basket_table`` does.
     """
-    return append_new(parse_baskets(read_text_lines(spark, files, encoding)), out_path, ["source_file", "id"])
+    return append_new(parse_baskets(read_text_lines(spark, files, encoding, root)), out_path, ["source_file", "id"])
 
 
 def load_files(files: DataFrame, out_path: str) -> DataFrame:
@@ -69,7 +70,7 @@ def load_files(files: DataFrame, out_path: str) -> DataFrame:
 def distribution_file_load(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Load the delivered files of ``plant_files``, in either encoding, as baskets.
 
-    ``load_files(read_files(spark, path, encoding), out_path)`` does the same for files at a path.
+    ``load_files(read_files(spark, path, encoding, root), out_path)`` does the same for files at a path.
     """
     return load_files(read_table(spark, data_dir, "plant_files"), out_path or fresh_work_path(spark, "distribution_files"))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators import chance
 from basketry.operators import kmeans as km
 from basketry.operators import mining
 from basketry.operators import similarity as sim
@@ -66,6 +67,13 @@ def order_brand_rules(
     return brand_patterns(spark, data_dir, min_support).rules(min_confidence)
 
 
+def order_brand_rule_tests(
+    spark: SparkSession, data_dir: str, min_support: float = BRAND_SUPPORT, false_share: float = 0.05
+) -> DataFrame:
+    """Which brand rules are more than chance, given how many are tested at once."""
+    return chance.rule_tests(brand_patterns(spark, data_dir, min_support), false_share)
+
+
 def order_brand_interest(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import mining
+from basketry.operators import counting, mining
 from basketry.plans.baskets import baskets, lines
 from basketry.sources.lines import parse_baskets
 
@@ -27,6 +27,16 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = M
     return patterns(spark, data_dir, min_support).itemsets
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The frequent itemsets from which the frequency of every other one follows."""
+    return counting.closed(frequent_itemsets(spark, data_dir, min_support))
+
+
+def most_frequent_itemsets(spark: SparkSession, data_dir: str, n: int = 100, min_size: int = 3) -> DataFrame:
+    """The ``n`` most frequent combinations of ``min_size`` regions or more, without a support threshold."""
+    return counting.most_frequent(baskets(spark, data_dir), n, min_size)
+
+
 def itemset_report(
     spark: SparkSession, data_dir: str, n: int = 15, min_support: float = MIN_SUPPORT
 ) -> DataFrame:

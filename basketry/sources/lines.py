@@ -7,7 +7,7 @@ an item (a region code), in file order.  Lines are identified by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -68,10 +68,24 @@ def plant_features(lines: DataFrame, sep: str = ",") -> DataFrame:
     return lines.select(first_field(fields).alias("plant")).distinct()
 
 
-def read_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """Whole files of one encoding as ``(source_file, encoding, content)``."""
+def file_name(spark: SparkSession, path: Column, root: str | None = None) -> Column:
+    """The name under which a file's lines are stored: its path below ``root``, or its whole path.
+
+    Files of equal names in different folders so stay apart.  Paths come percent
+    encoded from Spark's readers and are decoded here."""
+    whole = F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^([a-z0-9]+):///", "$1:/")
+    if root is None:
+        return whole
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    start = F.lit(folder.getFileSystem(conf).makeQualified(folder).toString().rstrip("/") + "/")
+    return F.when(F.startswith(whole, start), F.substr(whole, F.length(start) + 1)).otherwise(whole)
+
+
+def read_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", root: str | None = None) -> DataFrame:
+    """Whole files of one encoding as ``(source_file, encoding, content)``, named by ``file_name``."""
     return spark.read.format("binaryFile").load(path).select(
-        F.col("_metadata.file_name").alias("source_file"), F.lit(encoding).alias("encoding"), "content"
+        file_name(spark, F.col("_metadata.file_path"), root).alias("source_file"), F.lit(encoding).alias("encoding"), "content"
     )
 
 
@@ -106,8 +120,8 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """Read ragged text files as ``(source_file, line_no, value)``.
+def read_text_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", root: str | None = None) -> DataFrame:
+    """Read ragged text files as ``(source_file, line_no, value)``, files named by ``file_name``.
 
     Lines end at ``\\n`` only, so a carriage return stays in the value exactly
     as delivered.  Lines are numbered from 1 within each file, correctly across
@@ -140,7 +154,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str], encoding: str =
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
     )
     return tagged.join(offsets, ["path", "block"]).select(
-        F.regexp_extract("path", "([^/]*)$", 1).alias("source_file"),
+        file_name(spark, F.col("path"), root).alias("source_file"),
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
         "value",
     )

@@ -55,8 +55,8 @@ def test_text_files_load_into_the_basket_table(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # several splits a file
     try:
-        table = baskets.load_text_baskets(spark, folder, f"{scratch}/out")
-        again = baskets.load_text_baskets(spark, folder, f"{scratch}/out")
+        table = baskets.load_text_baskets(spark, folder, f"{scratch}/out", root=folder)
+        again = baskets.load_text_baskets(spark, folder, f"{scratch}/out", root=folder)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert table.count() == again.count() == 3010
@@ -64,6 +64,24 @@ def test_text_files_load_into_the_basket_table(spark, scratch):
     assert again.where("source_file = 'a.data' and id = 2999").first()["items"] == ["aaa", "b3b"]
 
 
+def test_files_of_equal_names_stay_apart(spark, scratch):
+    """Invented files whose names hold characters that paths encode."""
+    name = "my plänts+50%.data"
+    for folder in ("a", "b"):
+        os.makedirs(f"{scratch}/in/{folder}")
+        with open(f"{scratch}/in/{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(f"plant {folder},aaa\n")
+    loaders = {
+        "text": lambda folder, **root: baskets.load_text_baskets(spark, f"{scratch}/in/{folder}", f"{scratch}/text{len(root)}", **root),
+        "whole": lambda folder, **root: baskets.load_files(read_files(spark, f"{scratch}/in/{folder}", **root), f"{scratch}/whole{len(root)}"),
+    }
+    for load in loaders.values():
+        for root, start in (({"root": f"{scratch}/in/"}, ""), ({}, f"file:{scratch}/in/")):
+            for folder in ("a", "b", "a"):
+                table = load(folder, **root)
+            assert sorted((r.source_file, r.plant) for r in table.collect()) == [(f"{start}{f}/{name}", f"plant {f}") for f in ("a", "b")]
+
+
 def test_files_load_in_either_encoding(spark, scratch):
     """Invented files, some deliberately corrupt: both encodings, all line ends, a byte-order mark and stray bytes."""
     text = "café,aaa,,bbb\r\n\n × x\rlast,ccc"
@@ -84,7 +102,7 @@ def test_files_load_in_either_encoding(spark, scratch):
     os.makedirs(f"{scratch}/files")
     with open(f"{scratch}/files/b", "wb") as file:
         file.write(files[1][2])
-    loaded = baskets.load_files(read_files(spark, f"{scratch}/files", "ISO-8859-1"), f"{scratch}/from_path")
+    loaded = baskets.load_files(read_files(spark, f"{scratch}/files", "ISO-8859-1", f"{scratch}/files"), f"{scratch}/from_path")
     assert [tuple(r) for r in loaded.orderBy("id").collect()] == [("b", *r) for r in parsed]
 
 
