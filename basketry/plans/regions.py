@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from basketry.operators import incidence as inc
 from basketry.operators import kmeans as km
 from basketry.operators import similarity as sim
+from basketry.operators import structure
 from basketry.plans.baskets import lines, region_codes
 from basketry.session import fresh_work_path
 from basketry.sources.lines import plant_features, presence_pairs
@@ -368,6 +369,51 @@ def cluster_profiles(
     return ranked.select("class_id", "rank", "plant", "share")
 
 
+def region_distances(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Squared distances ``(a, b, dist2)`` between all declared regions, and their codes in declared order."""
+    _, codes = declared(spark, data_dir)
+    return region_distance_matrix(spark, data_dir).toDF("a", "b", "dist2").checkpoint(), codes
+
+
+def _write_classes(assignment: DataFrame, path: str) -> None:
+    """Write ``(entity, cid)`` as a class report."""
+    km.write_report(km.class_table(assignment.withColumn("run", F.lit(0))), path)
+
+
+def region_tree(spark: SparkSession, data_dir: str, classes: int = 10, out_path: str | None = None) -> DataFrame:
+    """The declared regions joined into a tree, nearest first, with the class that each step forms.
+
+    The tree cut into ``classes`` classes is written to ``out_path/report``, which must be new."""
+    out_path = out_path or fresh_work_path(spark, "region_tree")
+    distances, codes = region_distances(spark, data_dir)
+    steps = structure.spanning_tree(distances, codes)
+    points = spark.createDataFrame([(c,) for c in codes], "entity string")
+    _write_classes(structure.cut_tree(steps, points, classes), f"{out_path}/report")
+    return steps.withColumnsRenamed({"a": "region_a", "b": "region_b"})
+
+
+def region_medoid_classes(
+    spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123, out_path: str | None = None
+) -> DataFrame:
+    """Classes of declared regions, each around the region that is nearest to all its members.
+
+    The class report is written to ``out_path/report``, which must be new."""
+    out_path = out_path or fresh_work_path(spark, "region_medoid_classes")
+    distances, codes = region_distances(spark, data_dir)
+    seeds = [codes[i] for i in km.positional_seeds(len(codes), k, seed)]
+    found = structure.medoid_classes(distances, seeds).checkpoint()
+    _write_classes(found.select("entity", F.col("medoid").alias("cid")), f"{out_path}/report")
+    classes = found.groupBy("medoid").agg(F.array_sort(F.collect_list("entity")).alias("members"), F.sum("dist2").alias("cost"))
+    first = Window.orderBy(F.get("members", 0))  # one row a class
+    return classes.select((F.row_number().over(first) - 1).alias("class_id"), "medoid", "members", "cost")
+
+
+def region_coordinates(spark: SparkSession, data_dir: str, axes: int = 3) -> DataFrame:
+    """Each declared region's place on the axes along which plant lists differ most."""
+    distances, codes = region_distances(spark, data_dir)
+    return structure.coordinates(distances, codes, axes).withColumnRenamed("entity", "region")
+
+
 def hashed_region_vectors(pairs: DataFrame, codes: list[str], dimensions: int) -> DataFrame:
     """``(region, features)``: each region's plants summed into a fixed number of dimensions.
 
