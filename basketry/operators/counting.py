@@ -1,8 +1,7 @@
 """Counting given itemsets, and what exact counts make possible.
 
-A basket table is read once however many itemsets are asked for: each task keeps
-one bit per basket and item, and an itemset's count is the number of bits left
-after an AND over its items.  On this rest
+A basket table is read once however many itemsets are asked for (see
+``basketry.operators.bits``).  On this rest
 
 * itemset counts that stay current while baskets change (``update_counts``),
 * the most frequent itemsets without a support threshold (``most_frequent``),
@@ -23,11 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators import mining
+from basketry.operators import bits, mining
 
-# Itemsets that one scan counts, and cells of the item-by-basket matrix that a task fills at a time.
+# Itemsets that one scan counts.
 MOST_SHARED = 500_000
-MOST_CELLS = 1 << 26
 
 
 def baskets_less(baskets: DataFrame, gone: DataFrame | None = None) -> DataFrame:
@@ -65,24 +63,15 @@ def _counter(sets: pa.ListArray):
     members = {k: codes[starts[at][:, None] + np.arange(k)] for k, at in by_size.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(sets), np.int64)
-        step = max(64, MOST_CELLS // max(1, len(names)))
+        total, size = np.zeros(len(sets), np.int64), bits.step(len(names))
         for batch in batches:
-            for at in range(0, len(batch) if len(names) else 0, step):
-                part = batch.slice(at, step)
-                items = part.column("items")
-                row = np.repeat(np.arange(len(part)), pc.list_value_length(items).to_numpy())
-                item = pc.index_in(items.flatten(), names)
-                known = item.is_valid().to_numpy(zero_copy_only=False)
-                held = np.zeros((len(names) + 1, -(-len(part) // 64) * 64), bool)
-                held[item.drop_null().to_numpy(), row[known]] = True
-                held[-1, : len(part)] = part.column("times").to_numpy() > 0
-                bits = np.packbits(held, axis=1).view(np.uint64)
-                for k, where in by_size.items():
-                    for some in np.array_split(np.arange(len(where)), -(-len(where) * bits.shape[1] // (1 << 21))):
-                        left = np.bitwise_and.reduce([bits[members[k][some, i]] for i in range(k)])
-                        plus = np.bitwise_count(left & bits[-1]).sum(axis=1, dtype=np.int64)
-                        total[where[some]] += 2 * plus - np.bitwise_count(left).sum(axis=1, dtype=np.int64)
+            table = pa.Table.from_batches([batch])
+            for sign in (1, -1):
+                items = table.filter(pc.equal(table["times"], sign))["items"].combine_chunks()
+                for at in range(0, len(items) if len(names) else 0, size):
+                    held = bits.pack(items[at : at + size], names)
+                    for k, where in by_size.items():
+                        total[where] += sign * bits.count(held, members[k])
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([sets.take(pa.array(some)), pa.array(total[some])], ["items", "freq"])
 

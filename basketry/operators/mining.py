@@ -1,8 +1,9 @@
 """Frequent itemsets, association rules, rule interest and top-k reports.
 
-Itemsets come from MLlib's FP-Growth (the parallel FP-Growth of Li et al.),
-which shards conditional transactions by item group, so no basket and no item
-is ever gathered into one task.  Everything after mining is DataFrame work:
+Frequent itemsets are found size by size.  The few frequent items of each basket
+become bits that stay cached (see ``basketry.operators.bits``), and one small
+job per size counts the candidates.  Where these are too many to hand to every
+task, MLlib's FP-Growth mines instead.  Everything after mining is DataFrame work:
 rules are an equi-join of each itemset, minus one item, back to the itemsets;
 interest and lift join each rule to its consequent's frequency.
 
@@ -14,16 +15,26 @@ ascending by code point.
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketry.operators import bits
+
 ITEMSET_SCHEMA = "items array<string>, freq bigint"
-# Largest table of rule antecedents copied to every task when applying rules.
-MAX_BROADCAST_ANTECEDENTS = 1_000_000
+# Itemsets of one size that are handed to every task to be counted.
+MOST_CANDIDATES = 200_000
+# Rules that are handed to every task at a time when they are applied.
+MOST_RULES = 1_000_000
 RULE_SCHEMA = "antecedent array<string>, consequent array<string>, confidence double"
 
 
@@ -54,28 +65,14 @@ class Patterns:
         return rule_lift(self.rules(min_confidence), self.itemsets, self.n_baskets)
 
 
-def mine(
-    baskets: DataFrame,
-    min_support: float,
-    items_col: str = "items",
-    num_partitions: int | None = None,
-) -> Patterns:
-    """Mine every frequent itemset of a basket table.
-
-    ``num_partitions`` sets how many shards FP-Growth spreads the conditional
-    trees over; by default it follows the input's partitioning.  Each shard
-    receives a conditional copy of every basket holding one of its items, so
-    more shards parallelise more but also copy dense baskets more often.
-    """
+def mine(baskets: DataFrame, min_support: float, items_col: str = "items") -> Patterns:
+    """Mine every frequent itemset of a basket table."""
     items = mining_items(baskets, items_col).persist()
     n_baskets = items.count()
-    growth = FPGrowth(itemsCol="items", minSupport=float(min_support))
-    if num_partitions:
-        growth = growth.setNumPartitions(int(num_partitions))
-    if n_baskets == 0:
-        itemsets = items.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    else:
-        model = growth.fit(items)
+    least = max(1, math.ceil(float(min_support) * n_baskets))
+    itemsets = _by_size(items, least)
+    if itemsets is None:
+        model = FPGrowth(itemsCol="items", minSupport=float(min_support)).fit(items)
         itemsets = model.freqItemsets.select(
             F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
         ).checkpoint()
@@ -83,6 +80,71 @@ def mine(
     return Patterns(itemsets=itemsets, n_baskets=n_baskets, min_support=float(min_support))
 
 
+def _by_size(items: DataFrame, least: int) -> DataFrame | None:
+    """All itemsets that ``least`` baskets hold, or None if a size has over ``MOST_CANDIDATES`` to count."""
+    spark = items.sparkSession
+    singles = items.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= least)
+    # Their number is at most the mean basket size divided by the minimum support.
+    found = singles.limit(MOST_CANDIDATES + 1).collect()
+    if len(found) > MOST_CANDIDATES:
+        return None
+    found.sort()
+    names = pa.array([r["item"] for r in found], pa.string())
+    size = bits.step(len(names))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), size):
+                held = bits.pack(batch.column("items")[at : at + size], names)
+                yield pa.RecordBatch.from_arrays([pa.array([held.tobytes()], pa.binary())], ["held"])
+
+    held = items.mapInArrow(pack, "held binary").persist()
+    frequent = {(i,): r["freq"] for i, r in enumerate(found)}
+    layer = sorted(frequent)
+    while layer:
+        sets = _next_size(layer)
+        if len(sets) > MOST_CANDIDATES:
+            held.unpersist()
+            return None
+        counts = _count(held, np.array(sets, np.int32), len(names)) if sets else []
+        layer = [s for s, n in zip(sets, counts) if n >= least]
+        frequent |= {s: int(n) for s, n in zip(sets, counts) if n >= least}
+    held.unpersist()
+    ends = np.append(0, np.cumsum([len(s) for s in frequent]))
+    members = names.take(pa.array([i for s in frequent for i in s], pa.int64()))
+    columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), members), pa.array(frequent.values(), pa.int64())]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, ["items", "freq"]), ITEMSET_SCHEMA)
+
+
+def _next_size(layer: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The itemsets one item larger whose parts are all in ``layer``, which is in order."""
+    known = set(layer)
+    sets = []
+    for _, same in itertools.groupby(layer, lambda s: s[:-1]):
+        for a, b in itertools.combinations(list(same), 2):
+            new = (*a, b[-1])
+            if all(new[:i] + new[i + 1 :] in known for i in range(len(a) - 1)):
+                sets.append(new)
+                if len(sets) > MOST_CANDIDATES:
+                    return sets
+    return sets
+
+
+def _count(held: DataFrame, sets: np.ndarray, n_items: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            for block in batch.column("held"):
+                total += bits.count(np.frombuffer(block.as_buffer(), np.uint64).reshape(n_items, -1), sets)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some])], ["at", "n"])
+
+    counts = np.zeros(len(sets), np.int64)
+    summed = held.mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts[summed["at"].to_numpy()] = summed["n"].to_numpy()
+    return counts
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, items_col: str = "items") -> DataFrame:
     """``(items, freq)`` for every frequent itemset, items sorted."""
     return mine(baskets, min_support, items_col).itemsets
@@ -241,48 +303,52 @@ def without_implied(rules: DataFrame) -> DataFrame:
     return rules.join(implied.select("antecedent", "consequent").distinct(), ["antecedent", "consequent"], "left_anti")
 
 
-def predict_from_rules(
-    baskets: DataFrame,
-    rules: DataFrame,
-    itemsets: DataFrame,
-    keys: list[str],
-    items_col: str = "items",
-) -> DataFrame:
+def predict_from_rules(baskets: DataFrame, rules: DataFrame, keys: list[str], items_col: str = "items") -> DataFrame:
     """Apply rules to baskets: ``prediction`` is the sorted distinct consequents
     of every rule whose antecedent lies wholly in the basket, minus its items.
 
-    Rules that a smaller antecedent implies are left out.  Those that share an
-    antecedent are grouped, and each antecedent is
-    anchored on its rarest item (by frequency among the single-item sets),
-    so a basket meets only the antecedents anchored on one of its own items
-    and the commonest items fan out least.  Containment is then tested per
-    candidate.  ``keys`` identify a basket; baskets with no firing rule get an
-    empty prediction.
+    Rules that a smaller antecedent implies are left out.  The others go to
+    every task, up to ``MOST_RULES`` at a time, and are applied to all of its
+    baskets at once.  Baskets with no firing rule get an empty prediction.
+    ``keys`` and the items come back with it; more columns need a join.
     """
-    freq = F.broadcast(_singletons(itemsets).select(F.get("consequent", 0).alias("_item"), "consequent_freq"))
-    grouped = without_implied(rules.checkpoint()).groupBy("antecedent").agg(F.collect_set(F.get("consequent", 0)).alias("_then"))
-    anchors = (
-        grouped.select("antecedent", F.explode("antecedent").alias("_item"))
-        .join(freq, "_item")
-        .groupBy("antecedent")
-        .agg(F.min(F.struct("consequent_freq", "_item"))["_item"].alias("_anchor"))
-    )
-    by_anchor = grouped.join(anchors, "antecedent").checkpoint()
-    if by_anchor.count() <= MAX_BROADCAST_ANTECEDENTS:
-        by_anchor = F.broadcast(by_anchor)
-    # Each basket meets many antecedents, so the candidates outnumber the
-    # baskets by far: spread the baskets over all shuffle partitions first,
-    # so the expansion never lands on the few tasks of a small input.
-    parts = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    have = baskets.select(*keys, F.array_distinct(F.col(items_col)).alias("_have")).repartition(parts, *keys)
-    fired = (
-        have.select(*keys, "_have", F.explode("_have").alias("_anchor"))
-        .join(by_anchor, "_anchor")
-        .filter(F.forall("antecedent", lambda x: F.array_contains(F.col("_have"), x)))
-        .select(*keys, F.array_except("_then", "_have").alias("_new"))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_new")))).alias("prediction"))
-    )
-    return baskets.join(fired, keys, "left").withColumn(
-        "prediction", F.coalesce("prediction", F.array().cast("array<string>"))
-    )
+    needed = without_implied(rules.checkpoint()).select("antecedent", F.get("consequent", 0).alias("then")).checkpoint()
+    rounds = max(1, math.ceil(needed.count() / MOST_RULES * 1.1))
+    goals = [r.then for r in needed.select("then").distinct().collect()]  # frequent single items
+    found = baskets.select(*keys, F.col(items_col), F.array().cast("array<string>").alias("prediction"))
+    for part in range(rounds):
+        if part:
+            found = found.checkpoint()
+        some = needed.filter(F.pmod(F.xxhash64("antecedent", "then"), F.lit(rounds)) == part).toArrow()
+        if len(some):
+            found = found.mapInArrow(_predictor(some, goals, items_col), found.schema)
+    return found
+
+
+def _predictor(rules: pa.Table, goals: list[str], items_col: str):
+    antecedents, then = rules["antecedent"].combine_chunks(), rules["then"].combine_chunks()
+    names = pa.array(sorted({*antecedents.flatten().to_pylist(), *goals}), pa.string())
+    codes, sizes = pc.index_in(antecedents.flatten(), names).to_numpy(), pc.list_value_length(antecedents).to_numpy()
+    starts, goal = np.cumsum(sizes) - sizes, pc.index_in(then, names).to_numpy()
+    # Rules of one size, in the order of their consequents.
+    order = {k: at[np.argsort(goal[at], kind="stable")] for k in np.unique(sizes) for at in [np.flatnonzero(sizes == k)]}
+    by_size = [(codes[starts[at][:, None] + np.arange(k)], goal[at]) for k, at in order.items()]
+
+    def predict(part: pa.RecordBatch) -> pa.RecordBatch:
+        held = bits.pack(part.column(items_col), names)
+        new = bits.pack(part.column("prediction"), names)
+        for sets, goals in by_size:
+            for some in bits.parts(len(sets), held):
+                first = np.flatnonzero(np.diff(goals[some], prepend=-1))
+                new[goals[some][first]] |= np.bitwise_or.reduceat(bits.holders(held, sets[some]), first, axis=0)
+        found = bits.unpack(new & ~held, names, len(part))
+        return part.set_column(part.schema.get_field_index("prediction"), "prediction", found)
+
+    size = bits.step(len(names))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), size):
+                yield predict(batch.slice(at, size))
+
+    return run

@@ -117,7 +117,7 @@ def rule_predictions(
     """Per basket, the regions that mined rules predict but the line lacks."""
     b = baskets(spark, data_dir)
     mined = mining.mine(b, min_support)
-    predicted = mining.predict_from_rules(b, mined.rules(min_confidence), mined.itemsets, ["source_file", "id"])
+    predicted = mining.predict_from_rules(b, mined.rules(min_confidence), ["source_file", "id", "plant"])
     return predicted.select("source_file", "id", "plant", "prediction")
 
 

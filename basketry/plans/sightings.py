@@ -153,7 +153,7 @@ def rule_prediction_check(
     regions = rules.select(same(F.get("consequent", 0)).alias("region")).filter("region <> ''").distinct().checkpoint()
     plants = raw.select(same(F.get(split_fields(strip_one_cr(F.col("value"))), 0)).alias("plant")).filter("plant <> ''").distinct().checkpoint()
     listed = atlas_pairs(raw).filter("plant <> ''").join(regions, "region", "left_semi").checkpoint()
-    predictions = mining.predict_from_rules(found, rules, mined.itemsets, ["source_file", "id"])
+    predictions = mining.predict_from_rules(found, rules, ["source_file", "id", "plant"])
     predicted = (
         predictions.select(same(F.col("plant")).alias("plant"), F.explode("prediction").alias("region"))
         .select("plant", same(F.col("region")).alias("region")).filter("plant <> '' and region <> ''").distinct()

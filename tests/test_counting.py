@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from basketry.operators import counting, mining
+from basketry.operators import bits, counting, mining
 
 ITEMS = "items array<string>"
 
@@ -59,7 +59,8 @@ def test_counts_of_given_itemsets(spark, monkeypatch):
     assert table(counting.count_itemsets(counting.baskets_less(df), sets)) == want
     assert set(table(counting.count_itemsets(counting.baskets_less(df, df), sets)).values()) == {0}
     monkeypatch.setattr(counting, "MOST_SHARED", 2)
-    monkeypatch.setattr(counting, "MOST_CELLS", 70)
+    monkeypatch.setattr(bits, "MOST_CELLS", 70)
+    monkeypatch.setattr(bits, "MOST_WORDS", 2)
     assert table(counting.count_itemsets(counting.baskets_less(df), sets)) == want
 
 
@@ -79,6 +80,31 @@ def test_most_frequent_itemsets(spark, n, min_size):
     assert [(r["rank"], tuple(r["items"]), r["freq"]) for r in sorted(got)] == [(i + 1, s, -f) for i, (f, _, s) in enumerate(want)]
 
 
+@pytest.mark.parametrize("bound", [0, 10, 100_000])
+def test_mining_finds_all_frequent_itemsets(spark, monkeypatch, bound):
+    """Both ways of mining, and the change between them half way."""
+    monkeypatch.setattr(mining, "MOST_CANDIDATES", bound)
+    baskets = invented(random.Random(8), 90) + [["a", None, "a", "b"], []]
+    found = mining.mine(spark.createDataFrame([(b,) for b in baskets], ITEMS), 0.07)
+    counts = all_counts([[i for i in b if i] for b in baskets])
+    assert found.n_baskets == 92
+    assert table(found.itemsets) == {s: n for s, n in counts.items() if n >= math.ceil(0.07 * 92)}
+
+
+@pytest.mark.parametrize("bound", [1_000_000, 3])
+def test_predictions_equal_rules_one_by_one(spark, monkeypatch, bound):
+    monkeypatch.setattr(mining, "MOST_RULES", bound)
+    rng = random.Random(9)
+    baskets = invented(rng, 120) + [["a", "a", None], [], ["unknown", "a", "b"]]
+    rules = [(sorted(rng.sample("abcdef", rng.randint(1, 3))), [rng.choice("aghé")], 0.5) for _ in range(25)]
+    rules = [r for r in rules if r[1][0] not in r[0]]
+    df = spark.createDataFrame(list(enumerate(baskets)), "id int, items array<string>").repartition(3)
+    found = mining.predict_from_rules(df, spark.createDataFrame(rules, mining.RULE_SCHEMA), ["id"])
+    assert found.columns == ["id", "items", "prediction"]
+    got = {r.id: r.prediction for r in found.collect()}
+    assert got == {i: sorted({c[0] for a, c, _ in rules if set(a) <= set(b)} - set(b)) for i, b in enumerate(baskets)}
+
+
 def test_no_baskets(spark):
     none = spark.createDataFrame([], ITEMS)
     assert counting.most_frequent(none, 5, 3).collect() == []
