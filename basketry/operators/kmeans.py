@@ -88,6 +88,30 @@ def hash_seeds(points: DataFrame, entity_col: str, k: int, seed: int, n_points:
     )
 
 
+def spread_seeds(points: DataFrame, k: int, seed: int) -> list[str]:
+    """Up to ``k`` points drawn one after another, each with a chance in
+    proportion to its squared distance to the nearest one drawn before.
+
+    ``points`` has ``entity`` and its distinct ``features``.  The draw is an
+    exponential race: each point's time is ``-ln(u) / w`` for its weight and a
+    uniform ``u`` hashed from seed, draw and name, so reruns agree, and one scan
+    finds the winner.  Drawing ends early when all points lie on a seed.
+    """
+    drawn: list[tuple[str, list]] = []
+    for i in range(k):
+        shared = lambda held: F.size(F.array_intersect("features", F.array(*[F.lit(f) for f in held]))) if held else F.lit(0)
+        apart = [F.size("features") + F.lit(len(held)) - 2 * shared(held) for _, held in drawn]
+        weight = F.array_min(F.array(*apart)) if apart else F.lit(1)
+        text = F.md5(F.concat(F.lit(f"{seed}:{i}:"), F.col("entity").cast("string")))
+        uniform = (F.conv(F.substring(text, 1, 13), 16, 10).cast("double") + 1) / float(1 << 52)
+        race = points.select("entity", "features", weight.alias("w")).filter("w > 0")
+        first = race.orderBy((-F.log(uniform) / F.col("w")).asc(), F.col("entity").asc()).select("entity", "features").first()
+        if first is None:
+            break
+        drawn.append((first.entity, first.features))
+    return [entity for entity, _ in drawn]
+
+
 # ---------------------------------------------------------------------------
 # Distance plans
 

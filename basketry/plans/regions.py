@@ -369,6 +369,31 @@ def cluster_profiles(
     return ranked.select("class_id", "rank", "plant", "share")
 
 
+def plant_range_types(
+    spark: SparkSession, data_dir: str, k: int = 10, seed: int = 123, max_iter: int = 100, out_path: str | None = None
+) -> DataFrame:
+    """Plants grouped by the declared regions where they grow: ``(plant, cid)``.
+
+    Seeds are drawn far apart.  ``out_path`` must be new: ``types`` holds each
+    class's number of plants and the share of them found in each region,
+    ``status`` the passes made and whether they converged."""
+    out_path = out_path or fresh_work_path(spark, "plant_range_types")
+    incidence = declared_pairs(spark, data_dir).select(F.col("plant").alias("entity"), F.col("region").alias("feature")).checkpoint()
+    ranges = incidence.groupBy("entity").agg(F.array_sort(F.collect_list("feature")).alias("features")).checkpoint()
+    drawn = km.spread_seeds(ranges, k, seed)
+    if not drawn:
+        return spark.createDataFrame([], "plant string, cid int")
+    seeds = spark.createDataFrame([(0, i, entity) for i, entity in enumerate(drawn)], "run int, cid int, entity string")
+    result = km.fit(km.point_space(incidence, ranges.select("entity"), len(drawn)), seeds, max_iter=max_iter)
+    classes = result.assignment.select("entity", "cid").checkpoint()
+    sizes = classes.groupBy("cid").agg(F.count(F.lit(1)).alias("plants"))  # one row a class
+    found = incidence.join(classes, "entity").groupBy("cid", F.col("feature").alias("region")).agg(F.count(F.lit(1)).alias("n"))
+    shares = found.join(F.broadcast(sizes), "cid").select("cid", "plants", "region", (F.col("n") / F.col("plants")).alias("share"))
+    write_table(shares, f"{out_path}/types")
+    write_table(result.status, f"{out_path}/status")
+    return classes.withColumnRenamed("entity", "plant")
+
+
 def region_distances(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Squared distances ``(a, b, dist2)`` between all declared regions, and their codes in declared order."""
     _, codes = declared(spark, data_dir)

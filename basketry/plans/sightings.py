@@ -9,16 +9,21 @@ Counts, on the other hand, take each sighting_id once.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.text import split_fields, strip_one_cr
 from basketry.operators import mining
 from basketry.operators.indexing import dense_index
-from basketry.plans.baskets import baskets, lines, validate_lines
+from basketry.plans.baskets import baskets, lines, region_codes, validate_lines
 from basketry.plans.patterns import MIN_CONFIDENCE, MIN_SUPPORT
-from basketry.session import fresh_work_path, table_path
+from basketry.plans.regions import nearest_regions
+from basketry.session import fresh_work_path, path_exists, table_path
 from basketry.sources import sightings as sg
+from basketry.sources.lines import file_lines, line_baskets
 from basketry.sources.store import Snapshots, append_new, latest_per_key, schema_columns, upsert_latest
 from basketry.sources.tables import read_table
 
@@ -205,3 +210,80 @@ def approx_heavy_regions(spark: SparkSession, data_dir: str, min_share: float =
     counts = log.groupBy(sg.norm_region().alias("region")).agg(ids.alias("n")).checkpoint()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return counts.filter(F.col("n").cast("double") >= F.lit(0.9 * float(min_share) * total)).select("region")
+
+
+def region_richness_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many plants grow in each region, those not sighted there yet included.
+
+    Chao's estimate: plants sighted once or twice tell how many were missed."""
+    counts = present_once(spark, data_dir).groupBy("region", "plant").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("region").agg(
+        F.sum("n").alias("sightings"), F.count(F.lit(1)).alias("plants"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
+    )
+    n, once, twice = (F.col(c).cast("double") for c in ("sightings", "once", "twice"))
+    missed = F.when(F.col("twice") > 0, once * once / (2 * F.greatest(twice, F.lit(1.0)))).otherwise(once * (once - 1) / 2)
+    return found.withColumn("estimate", F.col("plants") + (n - 1) / n * missed)
+
+
+def known_ranges(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """What the distribution list says of plants and regions, stored at ``path`` when first asked for.
+
+    One row per plant and region that the plant is ``listed`` in or ``near`` to:
+    the number of the region's three most similar regions in which it is listed.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        listed = atlas_pairs(lines(spark, data_dir)).checkpoint()
+        beside = nearest_regions(spark, data_dir, 3).select(F.col("region").alias("_near"), F.col("neighbour").alias("region"))
+        near = listed.join(F.broadcast(beside), "region").groupBy("plant", F.col("_near").alias("region")).agg(F.count(F.lit(1)).cast("int").alias("near"))
+        both = listed.withColumn("listed", F.lit(True)).join(near, ["plant", "region"], "full_outer")
+        both.fillna({"listed": False, "near": 0}).write.parquet(path)
+    return spark.read.schema("plant string, region string, listed boolean, near int").parquet(path)
+
+
+def screen(present: DataFrame, ranges: DataFrame, codes: DataFrame) -> DataFrame:
+    """Judge sightings ``(sighting_id, plant, region)`` by the known ranges; see ``sighting_screening``."""
+    plants = ranges.filter("listed").select("plant").distinct().withColumn("known", F.lit(True))
+    declared = F.broadcast(codes.select(F.col("code").alias("region"), F.lit(True).alias("declared")))
+    asked = present.select("plant", "region").distinct().join(ranges, ["plant", "region"], "left").join(plants, "plant", "left").join(declared, "region", "left")
+    near = F.when(F.col("declared"), F.coalesce("near", F.lit(0)))
+    verdict = (
+        F.when(F.col("known").isNull(), "new_plant").when(F.col("listed"), "listed").when(F.col("declared").isNull(), "undeclared")
+        .when(near > 0, "near").otherwise("far")
+    )
+    return present.join(asked.select("plant", "region", near.alias("near"), verdict.alias("verdict")), ["plant", "region"]).select(
+        "sighting_id", "plant", "region", "near", "verdict"
+    )
+
+
+def sighting_screening(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Compare sightings with the distribution list, so that plants far from their known range can be reviewed.
+
+    The verdict is the first that applies: ``new_plant`` (no line lists the
+    plant), ``listed``, ``undeclared`` (an unknown region), ``near`` (listed in
+    one of the three most similar regions) or ``far``.  ``out_path/ranges`` keeps
+    what the list says, so later sightings are screened without the lines, and
+    ``out_path/far`` collects the sightings to review, each once.
+    """
+    out_path = out_path or fresh_work_path(spark, "sighting_screening")
+    judged = screen(present_once(spark, data_dir), known_ranges(spark, data_dir, f"{out_path}/ranges"), region_codes(spark, data_dir))
+    append_new(judged.filter("verdict = 'far'"), f"{out_path}/far", ["sighting_id"])
+    return judged
+
+
+def name_key(names: pd.Series) -> pd.Series:
+    """Names without case, accents, white space at the ends and punctuation."""
+    letters = names.str.lower().map(lambda n: [(c, unicodedata.category(c)[0]) for c in unicodedata.normalize("NFD", n)])
+    return letters.map(lambda n: " ".join("".join(c if kind in "LN" else " " for c, kind in n if kind != "M").split()))
+
+
+def plant_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All spellings of plant names in lines, files and sightings, and the commonest spelling of each name."""
+    files = file_lines(read_table(spark, data_dir, "plant_files").dropDuplicates(["source_file"])).filter(F.col("reason").isNull())
+    listed = baskets(spark, data_dir).select("plant").unionByName(line_baskets(files).select("plant"))
+    sighted = sightings(spark, data_dir).filter("plant is not null").select("sighting_id", "plant").distinct()
+    count = lambda rows, own: rows.groupBy(F.col("plant").alias("spelling")).agg(F.count(F.lit(1)).alias(own))
+    counts = count(listed, "listed").join(count(sighted, "sighted"), "spelling", "full_outer").fillna(0)
+    keyed = counts.withColumn("name_key", F.pandas_udf(name_key, "string")("spelling")).filter("name_key <> ''").checkpoint()
+    # The least of what is negated is the greatest; equal counts fall back on the spelling.
+    best = keyed.groupBy("name_key").agg(F.min(F.struct(-F.col("listed"), -F.col("sighted"), "spelling"))["spelling"].alias("preferred"))
+    return keyed.join(best, "name_key").select("spelling", "name_key", "listed", "sighted", "preferred")

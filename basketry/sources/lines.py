@@ -39,8 +39,13 @@ def parse_baskets(lines: DataFrame, sep: str = ",") -> DataFrame:
     0-based line number within its file.  A blank line is a basket with plant
     ``''`` and no items; a line without a separator has no items.
     """
+    return line_baskets(distinct_lines(lines), sep)
+
+
+def line_baskets(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """``parse_baskets`` for lines that come once each."""
     fields = split_fields(strip_one_cr(F.col("value")), sep)
-    return distinct_lines(lines).select(
+    return lines.select(
         "source_file",
         (F.col("line_no") - 1).alias("id"),
         first_field(fields).alias("plant"),

@@ -37,8 +37,9 @@ from basketry.operators import mining
 from basketry.operators import similarity as sim
 from basketry.session import fresh_work_path, is_folder, table_path
 from basketry.sources import sightings as sg
-from basketry.sources.store import Snapshots
-from basketry.sources.tables import read_table
+from basketry.sources.lines import file_lines, file_name, line_baskets
+from basketry.sources.store import Snapshots, append_new
+from basketry.sources.tables import SCHEMAS, read_table
 
 BASKET_SCHEMA = "plant string, items array<string>"
 DAYS_PER_PART = 8
@@ -53,9 +54,10 @@ def sighting_stream(
     source: str,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: str = sg.SIGHTING_SCHEMA,
 ) -> DataFrame:
-    """The sighting files of a folder as a stream with the declared schema."""
-    reader = spark.readStream.schema(sg.SIGHTING_SCHEMA)
+    """The parquet files of a folder, sightings unless ``schema`` says otherwise, as a stream."""
+    reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -157,12 +159,12 @@ def current_baskets(snap: Snapshots) -> DataFrame:
     return snap.read_changes("baskets", CHANGE_SCHEMA, ["plant"]).filter(F.size("items") > 0).select("plant", "items")
 
 
-def _source(spark: SparkSession, data_dir: str, source: str | None) -> tuple[str, str | None]:
-    """The folder to stream from: a landing folder, or the data folder's log, one file or a folder of part files."""
+def _source(spark: SparkSession, data_dir: str, source: str | None, table: str = "plant_sightings") -> tuple[str, str | None]:
+    """The folder to stream from: a landing folder, or the data folder's table, one file or a folder of part files."""
     if source:
         return source, None
-    log = table_path(data_dir, "plant_sightings")
-    return (log, None) if is_folder(spark, log) else (data_dir, "plant_sightings.parquet")
+    path = table_path(data_dir, table)
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{table}.parquet")
 
 
 def sighting_stream_baskets(
@@ -319,6 +321,54 @@ def stream_presence_evidence(
     return changed_rows_stream(evidence, out_path, "evidence", keys).read_changes("evidence", EVIDENCE_SCHEMA, keys)
 
 
+RANGE_SCHEMA = "plant string, items array<string>, files bigint, lines bigint"
+
+
+def text_file_stream(spark: SparkSession, folder: str, encoding: str = "UTF-8", root: str | None = None) -> DataFrame:
+    """The text files of a folder as a stream of ``(source_file, encoding, content)``, as ``read_files`` reads them."""
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    name = file_name(spark, F.col("_metadata.file_path"), root)
+    return files.select(name.alias("source_file"), F.lit(encoding).alias("encoding"), "content")
+
+
+def keep_plant_ranges(files: DataFrame, out_path: str) -> DataFrame:
+    """Keep ``ranges`` current from a stream of whole distribution files; see ``stream_plant_ranges``."""
+    once = files.dropDuplicates(["source_file"])
+    baskets = line_baskets(file_lines(once).filter(F.col("reason").isNull())).filter("plant <> ''")
+    ranges = baskets.groupBy("plant").agg(
+        F.array_sort(F.array_remove(F.array_distinct(F.flatten(F.collect_set("items"))), "")).alias("items"),
+        F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    found = changed_rows_stream(ranges.filter(F.size("items") > 0), out_path, "ranges", ["plant"])
+
+    def put_aside(batch: DataFrame, _: int) -> None:
+        rejected = file_lines(batch).filter(F.col("reason").isNotNull())
+        append_new(rejected.select("source_file", "line_no", "bytes", "reason").distinct(), f"{out_path}/rejected", ["source_file", "line_no"])
+
+    run_available(files, put_aside, f"{out_path}/checkpoint-rejected")
+    return found.read_changes("ranges", RANGE_SCHEMA, ["plant"])
+
+
+def stream_plant_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each plant's regions over all distribution files so far, with the files and lines that name it.
+
+    The names of files read are stream state, so a file counts once however
+    often it is delivered, and a batch writes only the plants in its files.
+    Lines and files that can't be decoded go to ``out_path/rejected``.
+    ``keep_plant_ranges(text_file_stream(spark, folder), out_path)`` reads text files instead.
+    """
+    folder, pattern = _source(spark, data_dir, source, "plant_files")
+    files = sighting_stream(spark, folder, pattern, max_files_per_trigger, SCHEMAS["plant_files"])
+    return keep_plant_ranges(files, out_path or fresh_work_path(spark, "stream_plant_ranges"))
+
+
 # ---------------------------------------------------------------------------
 # Counting jobs
 
