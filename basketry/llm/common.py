@@ -126,11 +126,12 @@ def numbered(df: DataFrame, order: list[Column], out: str = "place") -> DataFram
     """The rows with ``out``: 0, 1, ... by ``order``.  Rows that are equal in it follow one another.
 
     Rows are dealt by ranges and sorted within each; one count per range gives
-    the offsets.  The input's own order parts equal rows, so no range is held
+    the offsets.  Finding the ranges reads the rows once more, so they are
+    saved first.  The input's own order parts equal rows, so no range is held
     together by them.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange(parts, *order, "_at").sortWithinPartitions(*order, "_at")
+    keyed = durable(df.withColumn("_at", F.monotonically_increasing_id())).repartitionByRange(parts, *order, "_at").sortWithinPartitions(*order, "_at")
     local = durable(keyed.withColumn("_part", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = local.groupBy("_part").agg(F.count("*").alias("_rows")).select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))

@@ -110,17 +110,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     ``vectors`` has ``vec_id`` and ``embedding``.  Scores are inner products in
     double precision; ``recall`` is the share of true neighbours that the search
     must find on its sample.  Equal vectors are stored once, with as many of
-    their ids as a result can hold.  Rows without an id or whose vector is null,
-    empty, all zero or holds a null or non-finite component take no part, nor do
-    vectors of another length than most.  Queries with fewer than ``k``
-    candidates get them all.
+    their ids as a result can hold.  Vectors of several lengths are searched
+    length by length, each among its own.  Rows without an id or whose vector is
+    null, empty, all zero or holds a null or non-finite component take no part.
+    Queries with fewer than ``k`` candidates get them all, and an empty table
+    gives an empty result.
     """
     live = vectors.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("asks")).where(usable("vector") & F.col("vec_id").isNotNull())
-    size = live.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    empty = "query_id long, rank int, vec_id long, score double"
-    if size is None:
-        return vectors.sparkSession.createDataFrame([], empty)
-    live = live.where(F.size("vector") == size["size"])
+    found = live.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in sorted(r.size for r in live.select(F.size("vector").alias("size")).distinct().collect()):
+        found = found.union(_nearest(live.where(F.size("vector") == size), k, recall))
+    return found
+
+
+def _nearest(live: DataFrame, k: int, recall: float) -> DataFrame:
+    """The search among usable vectors ``(vec_id, vector, asks)`` of one length."""
     kind = live.schema["vector"].dataType.simpleString()
     few = Window.partitionBy("vector").orderBy("vec_id")
     some = live.withColumn("_n", F.row_number().over(few)).where(F.col("_n") <= k + 1)

@@ -62,3 +62,13 @@ def test_copies_odd_rows_and_few_candidates(spark):
     few = nearest(df.where("vec_id in (0, 1, 60)"), F.col("vec_id") == 0, 20).collect()
     assert [(r.rank, r.vec_id) for r in sorted(few, key=lambda r: r.rank)] == [(1, 1), (2, 60)]
     assert nearest(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_each_length_is_searched(spark):
+    rows = invented_vectors(200)
+    rows = [(i, v[:5] if i % 3 else v) for i, v in rows]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 7).collect()
+    by_query = {}
+    for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
+        by_query.setdefault(r.query_id, []).append(r.vec_id)
+    assert by_query == exact([r for r in rows if r[0] % 3], 7) | exact([r for r in rows if not r[0] % 3], 7)
