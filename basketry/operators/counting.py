@@ -189,3 +189,66 @@ def most_frequent(baskets: DataFrame, n: int, min_size: int) -> DataFrame:
             best = best.join(counted, "items", "left_anti").unionByName(known).filter(F.col("freq") >= least).checkpoint()
             least = rise()
     return mining.top_ranked(best.select("items", "freq"), n, [F.desc("freq"), F.desc(F.size("items")), F.asc("items")])
+
+
+def frequent_over_time(changes: DataFrame, times: int, min_support: float) -> DataFrame:
+    """The frequent itemsets at each of ``times`` points in time: ``(at, items, freq, baskets, freq_before)``.
+
+    ``changes`` ``(at, times, items)`` holds each basket when it comes (1) and
+    when it goes (-1), so one that stays is read once, not at every time.  An
+    itemset's changes are counted per time and summed up over time.
+    ``freq_before`` is its frequency one time earlier, frequent or not.
+    """
+    spark = changes.sparkSession
+    changes = changes.persist()
+    n = np.zeros(times, np.int64)
+    for row in changes.groupBy("at").agg(F.sum("times").alias("n")).collect():
+        n[row["at"]] = row["n"]
+    n = np.cumsum(n)
+    least = np.array([least_frequency(int(x), min_support) for x in n])
+    came = changes.filter("times > 0").select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    # An item that came in fewer baskets than this was never frequent.
+    names = pa.array(sorted(r["item"] for r in came.filter(F.col("n") >= int(least.min())).collect()), pa.string())
+    size = bits.step(len(names))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind = 2 * batch.column("at").to_numpy() + (batch.column("times").to_numpy() > 0)
+            for k in np.unique(kind):
+                items = batch.column("items").take(pa.array(np.flatnonzero(kind == k)))
+                for start in range(0, len(items), size):
+                    held = bits.pack(items[start : start + size], names)
+                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([held.tobytes()], pa.binary())], ["kind", "held"])
+
+    held = changes.select("at", "times", "items").mapInArrow(pack, "kind int, held binary").persist()
+
+    def count(sets: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((times, len(sets)), np.int64)
+            for batch in batches:
+                for kind, block in zip(batch.column("kind").to_pylist(), batch.column("held")):
+                    found = bits.count(np.frombuffer(block.as_buffer(), np.uint64).reshape(len(names), -1), sets)
+                    total[kind // 2] += found if kind % 2 else -found
+            at, which = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(which, pa.int32()), pa.array(total[at, which])], ["at", "which", "n"])
+
+        summed = held.mapInArrow(run, "at int, which int, n bigint").groupBy("at", "which").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros((times, len(sets)), np.int64)
+        counts[summed["at"].to_numpy(), summed["which"].to_numpy()] = summed["n"].to_numpy()
+        return np.cumsum(counts, axis=0)
+
+    rows, sets = [], [(i,) for i in range(len(names))]
+    while sets:
+        layer = []
+        for at in range(0, len(sets), mining.MOST_CANDIDATES):
+            some = sets[at : at + mining.MOST_CANDIDATES]
+            counts = count(np.array(some, np.int32))
+            often = counts >= least[:, None]
+            layer += [some[i] for i in np.flatnonzero(often.any(axis=0))]
+            for time, i in zip(*np.nonzero(often)):
+                before = int(counts[time - 1, i]) if time else None
+                rows.append((int(time), [names[j].as_py() for j in some[i]], int(counts[time, i]), int(n[time]), before))
+        sets = mining.next_size(layer)
+    held.unpersist()
+    changes.unpersist()
+    return spark.createDataFrame(rows, "at int, items array<string>, freq bigint, baskets bigint, freq_before bigint")

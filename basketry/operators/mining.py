@@ -102,7 +102,7 @@ def _by_size(items: DataFrame, least: int) -> DataFrame | None:
     frequent = {(i,): r["freq"] for i, r in enumerate(found)}
     layer = sorted(frequent)
     while layer:
-        sets = _next_size(layer)
+        sets = next_size(layer, MOST_CANDIDATES)
         if len(sets) > MOST_CANDIDATES:
             held.unpersist()
             return None
@@ -116,8 +116,8 @@ def _by_size(items: DataFrame, least: int) -> DataFrame | None:
     return spark.createDataFrame(pa.Table.from_arrays(columns, ["items", "freq"]), ITEMSET_SCHEMA)
 
 
-def _next_size(layer: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """The itemsets one item larger whose parts are all in ``layer``, which is in order."""
+def next_size(layer: list[tuple[int, ...]], most: float = math.inf) -> list[tuple[int, ...]]:
+    """The itemsets one item larger whose parts are all in ``layer``, which is in order; stops beyond ``most``."""
     known = set(layer)
     sets = []
     for _, same in itertools.groupby(layer, lambda s: s[:-1]):
@@ -125,7 +125,7 @@ def _next_size(layer: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
             new = (*a, b[-1])
             if all(new[:i] + new[i + 1 :] in known for i in range(len(a) - 1)):
                 sets.append(new)
-                if len(sets) > MOST_CANDIDATES:
+                if len(sets) > most:
                     return sets
     return sets
 
