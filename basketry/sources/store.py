@@ -3,9 +3,9 @@
 A table is a folder of parquet files.  ``append_new`` inserts only rows whose
 key is not yet stored, so re-running a load or re-delivering a file adds
 nothing.  ``upsert_latest`` keeps one row per key, the one with the largest
-version; each call writes a new complete version of the table into its own
-sub-folder and then records it as current, so a reader never sees a half
-written table and a failed call leaves the previous version in place.
+version; each call writes only the rows it changes and then records them as
+current, so a reader never sees a half written table and a failed call leaves
+the table as it was.
 """
 
 from __future__ import annotations
@@ -70,16 +70,19 @@ def upsert_latest(
     with the largest ``version`` columns (compared in order).
 
     Applying the same updates twice gives the same table, and the order in
-    which updates arrive never matters.  Each merge commits a complete new
-    version, so a failed merge leaves the previous one current.
+    which updates arrive never matters.  A merge adds the rows that it changes
+    and commits them together, so a failed merge leaves no trace.
     """
-    spark = updates.sparkSession
-    snap = Snapshots(spark, path)
+    snap = Snapshots(updates.sparkSession, path)
     cols = schema_columns(schema)
-    combined = snap.read("table", schema).select(*cols).unionByName(updates.select(*cols))
-    merged = snap.stage("table", latest_per_key(combined, keys, version, cols))
+    new = latest_per_key(updates, keys, version, cols)
+    order = version + [c for c in cols if c not in keys and c not in version]
+    if snap.tables:
+        old = snap.read_changes("rows", schema, keys).select(*keys, F.struct(*order).alias("_old"))
+        new = new.join(old, keys, "left").filter(F.col("_old").isNull() | (F.struct(*order) > F.col("_old"))).select(*cols)
+    snap.stage_changes("rows", new, keys, snap.batch + 1)
     snap.commit(snap.batch + 1)
-    return merged
+    return snap.read_changes("rows", schema, keys)
 
 
 class Snapshots:
@@ -166,6 +169,8 @@ class Snapshots:
         """The newest row of each key in a table kept as changes."""
         cols = schema_columns(schema)
         rows = self.read(name, f"{schema}, _batch int")
+        if len(self.staged.get(name) or self.tables.get(name) or {}) < 2:  # one batch has each key once
+            return rows.select(*cols)
         return latest_per_key(rows, keys, ["_batch"], [*cols, "_batch"]).select(*cols)
 
     def commit(self, batch: int) -> None:

@@ -173,3 +173,13 @@ def test_snapshots_hide_uncommitted_versions(spark, scratch):
     reread = Snapshots(spark, path)
     assert reread.batch == 0
     assert [r.x for r in reread.read("t", "x int").collect()] == [1]
+
+
+def test_an_upsert_writes_only_what_it_changes(spark, scratch):
+    schema, merge = "k int, v int, w string", lambda rows: store.upsert_latest(spark.createDataFrame(rows, schema), f"{scratch}/t", ["k"], ["v"], schema)
+    merge([(1, 1, "a"), (2, 5, None), (3, 1, "c"), (3, 2, "d")])
+    for _ in range(2):
+        table = merge([(1, 2, "b"), (2, 4, "old"), (3, 2, "d"), (4, 0, "new")])
+    assert sorted(map(tuple, table.collect())) == [(1, 2, "b"), (2, 5, None), (3, 2, "d"), (4, 0, "new")]
+    written = Snapshots(spark, f"{scratch}/t").read("rows", f"{schema}, _batch int").groupBy("_batch").count().collect()
+    assert dict(map(tuple, written)) == {0: 3, 1: 2}
