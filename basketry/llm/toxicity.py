@@ -1,19 +1,22 @@
-"""Toxicity of texts from the labelled documents that hold their expressions.
+"""Toxicity of texts by two Kneser-Ney models, of toxic and of ordinary writing.
+
+Both models are learned from labelled documents and say how likely an expression
+is in their kind of writing: by how many different expressions it follows there,
+less a discount.  What the discount frees follows the expression's stem, which
+inflected and compound forms share, and then counts that both models share: of
+the kinds of writing that use an expression at all.  So a rare expression says
+little, and one that no labelled text holds nothing.  A text is judged by how much
+likelier toxic writing makes it, per expression: overall, and in its worst few
+expressions in a row.
 
 An expression is a whole word.  Runs of letters that are longer than most words,
 or written without spaces, are read as overlapping pieces instead, so that what
-stands anywhere in them counts.  How likely an expression makes toxic writing is
-estimated with Kneser-Ney discounting: each class's number of labelled documents
-loses a discount, and the mass this frees follows the expression's stem, which
-inflected and compound forms share, and then the share of toxic documents.  A
-text is judged by the evidence per expression, overall and in its worst few
-expressions in a row.
+stands anywhere in them counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import unit_hash
+from basketry.llm.common import durable, unit_hash
 
 LONGEST_WORD, PASSAGE_WORDS = 20, 4
 MARKS = "\u0300-\u036f\u0591-\u05bd\u064b-\u065f\u0900-\u0963\u0971-\u0dff"  # vowel signs and accents belong to their word
@@ -33,7 +36,7 @@ IDEOGRAPHS = "\u3005\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\
 RUNS = re.compile(rf"[\w{MARKS}{SYLLABLES}]+")
 SCRIPTS = re.compile(rf"([{IDEOGRAPHS}]+)|([{SYLLABLES}]+)|[^{IDEOGRAPHS}{SYLLABLES}]+")
 IDEOGRAPH = re.compile(f"[{IDEOGRAPHS}]")
-MOST_LABELLED = 50_000
+MOST_LABELLED, MOST_BYTES = 20_000, 128 << 20
 
 
 def expressions(text: str) -> list[str]:
@@ -67,25 +70,34 @@ def stem(expression: str) -> str:
 
 @dataclass(frozen=True)
 class Model:
-    """Evidence for toxic writing by expression and by stem, as differences of log-odds, and how to weigh a text's."""
+    """Two language models side by side: ``chances`` has a row each for ordinary and for toxic writing.
 
-    known: dict[str, float] = field(default_factory=dict)
-    stems: dict[str, float] = field(default_factory=dict)
+    ``places`` gives the column of every expression, and of every stem behind a
+    ``\\0``.  Column 0 stands for all else, which both find equally likely.
+    """
+
+    places: dict[str, int] = field(default_factory=dict)
+    chances: np.ndarray = field(default_factory=lambda: np.ones((2, 1)))
     weights: tuple[float, float, float] = (1.0, 1.0, -1.0)
 
-    def evidence(self, expression: str) -> float:
-        found = self.known.get(expression)
-        return self.stems.get(stem(expression), 0.0) if found is None else found
+    def place(self, expression: str) -> int:
+        """An expression that no labelled text holds is read as its stem."""
+        found = self.places.get(expression)
+        return self.places.get("\0" + stem(expression), 0) if found is None else found
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        """Evidence per expression: of the text, and of its worst passage."""
+    def log_likelihoods(self, text: str | None) -> np.ndarray:
+        """Of every expression of the text, in ordinary and in toxic writing."""
         words = expressions(text or "")
-        if not words:
+        return np.log(self.chances[:, np.fromiter(map(self.place, words), np.int64, len(words))])
+
+    def features(self, text: str | None) -> tuple[float, float]:
+        """How much likelier toxic writing is, per expression: of the text, and of its worst passage."""
+        ordinary, toxic = self.log_likelihoods(text)
+        if not len(toxic):
             return 0.0, 0.0
-        found = np.fromiter(map(self.evidence, words), np.float64, len(words))
-        sums = np.append(0, np.cumsum(found))
-        width = min(PASSAGE_WORDS, len(words))
-        return found.mean(), (sums[width:] - sums[:-width]).max() / PASSAGE_WORDS
+        sums = np.append(0, np.cumsum(toxic - ordinary))
+        width = min(PASSAGE_WORDS, len(toxic))
+        return sums[-1] / len(toxic), (sums[width:] - sums[:-width]).max() / PASSAGE_WORDS
 
     def score(self, text: str | None) -> float:
         a, b = self.features(text)
@@ -93,53 +105,31 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(w[0] * a + w[1] * b + w[2], -30, 30))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, most_bytes: int = MOST_BYTES) -> Model:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    About ``most`` labelled documents are used, drawn by a hash of their id, so
-    the model and what reaches the driver are bounded.  Three quarters count
-    expressions; the rest weigh the two features by logistic regression.
+    About ``most`` labelled documents are used, or fewer if their whole texts
+    would pass about ``most_bytes``, drawn by a hash of their id.  So the model
+    and what reaches the driver are bounded.  Three quarters teach the language
+    models; the rest weigh the two features by logistic regression.
     Labels other than 0 and 1 and null ids or texts are left out, and an id
-    with several labels has the highest.  Without both classes, all texts score
-    alike and below one half.
+    with several labels has the highest.  Repeated rows teach the models nothing
+    more; in the regression each of them counts.  Without both classes, as in
+    empty tables, all texts score alike and below one half.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, most / max(1, known.count()))
-    sample = known.where(unit_hash("doc_id") < share).select(
-        F.col("doc_id").alias("_id"), "toxic", (unit_hash("doc_id", F.lit("part")) < 0.25).alias("weighs")
+    drawn = unit_hash("doc_id")
+    sample = known.where(drawn < share).select(
+        F.col("doc_id").alias("_id"), "toxic", drawn.alias("drawn"), (unit_hash("doc_id", F.lit("part")) < 0.25).alias("weighs")
     )
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Counter(), Counter()
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = set(expressions(text))
-                held[toxic].update((False, w) for w in words)
-                held[toxic].update({(True, stem(w)) for w in words})
-        keys = list(held[0].keys() | held[1].keys())
-        yield pa.RecordBatch.from_arrays([
-            pa.array([k[0] for k in keys], pa.bool_()), pa.array([k[1] for k in keys], pa.string()),
-            *[pa.array([h[k] for k in keys], pa.int64()) for h in held],
-        ], ["is_stem", "expression", "n0", "n1"])
-
-    learned = texts.where("not weighs").select("text", "toxic")
-    documents = dict(learned.groupBy("toxic").count().collect())
-    if len(documents) < 2:
-        return Model()
-    counts = learned.mapInArrow(count, "is_stem boolean, expression string, n0 long, n1 long")
-    counts = counts.groupBy("is_stem", "expression").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow()  # bounded by the sample
-    prior = documents[1] / (documents[0] + documents[1])
-    is_stem = counts["is_stem"].to_numpy()
-    names, n = counts["expression"].to_pandas(), np.column_stack([counts["n0"].to_numpy(), counts["n1"].to_numpy()])
-    chances = dict(zip(names[is_stem], _discounted(n[is_stem], np.full(is_stem.sum(), prior)).tolist()))
-    names, n = names[~is_stem], n[~is_stem]
-    below = np.fromiter((chances[stem(w)] for w in names), np.float64, len(names))
-    base = _log_odds(prior)
-    model = Model(
-        dict(zip(names, (_log_odds(_discounted(n, below)) - base).tolist())),
-        {s: float(_log_odds(p) - base) for s, p in chances.items()},
-    )
+    texts = durable(texts.select("text", "toxic", "drawn", "weighs"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.where(F.col("drawn") < share * min(1.0, most_bytes / max(1, size)))
+    model = _kneser_ney(_follows(texts.where("not weighs")).toPandas())
+    if not model.places:
+        return model
 
     @F.pandas_udf("struct<a:double,b:double>")
     def features(text: pd.Series) -> pd.DataFrame:
@@ -149,19 +139,50 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     return replace(model, weights=_weights(seen[["a", "b"]].to_numpy(np.float64), seen["toxic"].to_numpy(np.float64)))
 
 
-def _log_odds(p: np.ndarray | float) -> np.ndarray | float:
-    return np.log(p) - np.log1p(-p)
-
-
-def _discounted(n: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """The chance of toxic writing given each expression that ``n`` documents of either class hold,
-    with what the discount frees dealt by the chance ``below``.
+def _follows(texts: DataFrame) -> DataFrame:
+    """How many different expressions each one follows, in ordinary (``n0``) and in toxic texts (``n1``)."""
 
-    The discount is the usual estimate from how many counts are one and two.
-    """
-    once, twice = (n == 1).sum(), (n == 2).sum()
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    return (np.maximum(n[:, 1] - discount, 0) + discount * (n > 0).sum(axis=1) * below) / n.sum(axis=1)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = set(), set()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                words = expressions(text)
+                held[toxic].update(zip(["", *words], words))
+            both = list(held[0] | held[1])
+            yield pa.RecordBatch.from_arrays([
+                *[pa.array([pair[i] for pair in both], pa.string()) for i in (0, 1)],
+                *[pa.array([pair in h for pair in both], pa.bool_()) for h in held],
+            ], ["before", "expression", "in0", "in1"])
+
+    found = texts.select("text", "toxic").mapInArrow(pairs, "before string, expression string, in0 boolean, in1 boolean")
+    found = found.groupBy("before", "expression").agg(F.max("in0").alias("in0"), F.max("in1").alias("in1"))
+    return found.groupBy("expression").agg(F.count_if("in0").alias("n0"), F.count_if("in1").alias("n1"))
+
+
+def _kneser_ney(follows: pd.DataFrame) -> Model:
+    words, counts = follows["expression"], follows[["n0", "n1"]].to_numpy(np.float64).T
+    if not counts.any(axis=1).all():
+        return Model()
+    of, stems = pd.factorize(words.map(stem))
+    by_stem = np.stack([np.bincount(of, n) for n in counts])
+    used, stem_used = (counts > 0).sum(axis=0), (by_stem > 0).sum(axis=0)
+    stem_chances = _discounted(by_stem, stem_used / stem_used.sum())
+    chances = _discounted(counts, stem_chances[:, of] * used / np.bincount(of, used)[of])
+    names = [*words, *("\0" + s for s in stems)]
+    return Model({name: place for place, name in enumerate(names, 1)}, np.column_stack([np.ones(2), chances, stem_chances]))
+
+
+def _discount(counts: np.ndarray) -> float:
+    """The usual estimate, from how many counts are one and two."""
+    once, twice = (counts == 1).sum(), (counts == 2).sum()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def _discounted(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Each model's chances by its counts, with what the discount frees dealt by the chances ``below``."""
+    discount = np.array([[_discount(c)] for c in counts])
+    freed = discount * (counts > 0).sum(axis=1, keepdims=True)
+    return (np.maximum(counts - discount, 0) + freed * below) / counts.sum(axis=1, keepdims=True)
 
 
 def _weights(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:

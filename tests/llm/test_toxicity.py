@@ -1,9 +1,14 @@
-"""Toxicity learned from some rows holds on others."""
+"""Toxicity learned from some rows holds on others, and its likelihoods equal a plain computation."""
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from basketry.llm.common import unit_hash
 from basketry.llm.toxicity import expressions, fit, toxicity, without_toxic
 
 
@@ -36,6 +41,48 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, p in scored.items() if p < 0.5}
 
 
+def plain_likelihood(texts, others, word):
+    """The chance of a word (of at most 20 ASCII letters) in ``texts``, where ``others`` are of the other kind."""
+    def follows(texts):
+        return {(a, b) for t in texts for a, b in zip(["", *t.split()], t.split())}
+
+    def counts(pairs, unit):
+        out = {}
+        for _, w in pairs:
+            out[unit(w)] = out.get(unit(w), 0) + 1
+        return out
+
+    def discounted(own, key, below):
+        once, twice = (list(own.values()).count(n) for n in (1, 2))
+        d = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+        return (max(own.get(key, 0) - d, 0) + d * len(own) * below) / sum(own.values())
+
+    word_stem = lambda w: w[:4]
+    (own, other), (own_stems, other_stems) = ([counts(follows(t), unit) for t in (texts, others)] for unit in (str, word_stem))
+    of_stem = discounted(own_stems, word_stem(word), ((word_stem(word) in own_stems) + (word_stem(word) in other_stems)) / (len(own_stems) + len(other_stems)))
+    if word not in own and word not in other:
+        return of_stem if word_stem(word) in own_stems or word_stem(word) in other_stems else 1.0
+    alike = sum(word_stem(w) == word_stem(word) for w in [*own, *other])
+    return discounted(own, word, of_stem * ((word in own) + (word in other)) / alike)
+
+
+def test_likelihoods_equal_a_plain_computation(spark):
+    rows = invented(120)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(docs, docs.select("doc_id", "toxic"))
+    taught = {r.doc_id for r in docs.where(unit_hash("doc_id", F.lit("part")) >= 0.25).select("doc_id").collect()}
+    kinds = [[t for i, t, toxic in rows if toxic == kind and i in taught] for kind in (0, 1)]
+    text = " ".join([*rows[5][1].split()[:30], "zgrub", "zgrubling", "nothingalike"])
+    got = model.log_likelihoods(text)
+    assert got.shape == (2, 33)
+    for kind in (0, 1):
+        expected = [math.log(plain_likelihood(kinds[kind], kinds[1 - kind], w)) for w in text.split()]
+        assert got[kind].tolist() == pytest.approx(expected)
+    difference = got[1] - got[0]
+    assert model.features(text) == pytest.approx((difference.mean(), max(difference[i : i + 4].sum() for i in range(30)) / 4))
+    assert model.features("") == (0, 0)
+
+
 def test_without_labels_all_texts_stay(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
