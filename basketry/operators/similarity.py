@@ -10,9 +10,9 @@ shared counts are arithmetic on ``G``.
 grouped so each row of ``X`` is complete, every task multiplies its own rows
 into one partial ``E x E`` block with numpy, and Spark sums the blocks.  Only
 blocks are shuffled, never pairs of points per feature, and no task holds more
-than its input split plus one block.  The point set is checked against a size
-bound first; above it, a join-based plan computes overlaps for just the pairs
-asked for.
+than its input split plus one block.  A larger set of points is counted in
+tiles: a task holds the block of one pair of tiles at a time.  Where only some
+pairs are asked for, a join-based plan computes just their overlaps.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Largest point set whose E x E block a task accumulates (about 128 MB of longs).
 MAX_GRAM_POINTS = 4096
@@ -51,6 +52,70 @@ def _partial_gram(n_points: int):
     return run
 
 
+def _one_hot(lists: pd.Series, width: int) -> np.ndarray:
+    """One 0/1 row for each list of column numbers."""
+    x = np.zeros((len(lists), width))
+    lens = lists.map(len).to_numpy()
+    if lens.sum():
+        x[np.repeat(np.arange(len(lists)), lens), np.concatenate(lists.to_numpy()).astype(np.int64)] = 1.0
+    return x
+
+
+def _tile_blocks(tile: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, acc = None, np.zeros((tile, tile), dtype=np.int64)
+
+        def block() -> pd.DataFrame:
+            a, b = np.nonzero(acc)
+            return pd.DataFrame({"a": a + held[0] * tile, "b": b + held[1] * tile, "shared": acc[a, b]})
+
+        for batch in batches:
+            for key, rows in batch.groupby(["low", "high"], sort=True):
+                if held is not None and key != held:
+                    yield block()
+                    acc[:] = 0
+                held = key
+                for start in range(0, len(rows), 1024):
+                    part = rows.iloc[start:start + 1024]
+                    acc += np.rint(_one_hot(part["left"], tile).T @ _one_hot(part["right"], tile)).astype(np.int64)
+        if held is not None:
+            yield block()
+
+    return run
+
+
+def shared_counts(pairs: DataFrame, tile: int = MAX_GRAM_POINTS // 2, point_col: str = "region", feature_col: str = "plant") -> DataFrame:
+    """``(point_a, point_b, shared)`` for each pair ``a <= b`` of any number of
+    points; pairs sharing nothing are left out.
+
+    ``pairs`` holds distinct ``(point, feature)`` rows.  Points are numbered by
+    name and fall into tiles of ``tile``.  A feature goes once to every pair of
+    tiles it has points in; rows arrive sorted by that pair, so a task keeps one
+    block.  Points are a small table beside their pairs, so one task numbers them.
+    """
+    a, b = f"{point_col}_a", f"{point_col}_b"
+    number = (F.row_number().over(Window.orderBy(point_col)) - 1).alias("_at")
+    index = pairs.select(point_col).filter(F.col(point_col).isNotNull()).distinct().select(point_col, number).checkpoint()
+    tiles = -(-index.count() // tile)
+    placed = pairs.join(index, point_col).groupBy(feature_col, F.floor(F.col("_at") / tile).alias("tile"))
+    whole = placed.agg(F.collect_list(F.col("_at") % tile).alias("members")).groupBy(feature_col)
+    whole = whole.agg(F.array_sort(F.collect_list(F.struct("tile", "members"))).alias("held"))
+    met = whole.select(feature_col, "held", F.posexplode("held").alias("_i", "x"))
+    met = met.select(feature_col, "x", F.explode(F.slice("held", F.col("_i") + 1, F.size("held"))).alias("y"))
+    met = met.select(
+        F.col("x.tile").alias("low"), F.col("y.tile").alias("high"), F.col("x.members").alias("left"),
+        F.col("y.members").alias("right"), F.xxhash64(feature_col).alias("_spread"),
+    )
+    if tiles > 1:
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = F.pmod("_spread", F.lit(-(-2 * tasks // (tiles * (tiles + 1)))))
+        met = met.repartition(tasks, "low", "high", share).sortWithinPartitions("low", "high")
+    blocks = met.drop("_spread").mapInPandas(_tile_blocks(tile), "a long, b long, shared bigint").filter("a <= b")
+    summed = blocks.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    named = summed.join(index.select(F.col("_at").alias("a"), F.col(point_col).alias(a)), "a")
+    return named.join(index.select(F.col("_at").alias("b"), F.col(point_col).alias(b)), "b").select(a, b, "shared")
+
+
 def gram(pairs: DataFrame, points: list[str], point_col: str = "region", feature_col: str = "plant") -> DataFrame:
     """``(point_a, point_b, shared)`` for every ordered pair of the given points,
     zeros and the diagonal included.
@@ -58,9 +123,10 @@ def gram(pairs: DataFrame, points: list[str], point_col: str = "region", feature
     ``pairs`` holds distinct ``(point, feature)`` rows; rows of other points
     are ignored.
     """
-    if len(points) > MAX_GRAM_POINTS:
-        raise ValueError(f"{len(points)} points exceed the Gram bound {MAX_GRAM_POINTS}")
     spark = pairs.sparkSession
+    if len(points) > MAX_GRAM_POINTS:
+        asked = spark.createDataFrame([(p,) for p in points], f"{point_col} string")
+        return whole_gram(shared_counts(pairs.join(asked, point_col, "left_semi"), point_col=point_col, feature_col=feature_col), points, point_col)
     n = len(points)
     index = spark.createDataFrame(
         [(p, i) for i, p in enumerate(points)], f"{point_col} string, idx int"

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from basketry.operators import incidence as inc
 from basketry.operators import kmeans as km
+from basketry.operators import lookup
 from basketry.operators import similarity as sim
 from basketry.operators import structure
 from basketry.plans.baskets import lines, region_codes
@@ -76,6 +77,21 @@ def presence_lookup_report(spark: SparkSession, data_dir: str, out_path: str | N
     return write_table(answers, out_path)
 
 
+def stored_presence_lookup(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Every lookup probe answered with 1, 0 or null from the index below ``index_path``.
+
+    The first call builds the index from the distribution lines.  Later ones, in
+    this or another session, read no lines and shuffle only their probes.
+    """
+    index_path = index_path or fresh_work_path(spark, "presence_index")
+    index = lookup.open_index(spark, index_path)
+    if index is None:
+        ls = lines(spark, data_dir)
+        index = lookup.build_index(presence_pairs(ls), plant_features(ls), index_path)
+    probes = read_table(spark, data_dir, "lookup_probes").select("probe_id", "plant", "region")
+    return lookup.look_up(index, probes)
+
+
 def region_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared distance between the plant vectors of each requested pair."""
     probes = read_table(spark, data_dir, "distance_probes").select(

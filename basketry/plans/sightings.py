@@ -26,7 +26,7 @@ from basketry.plans.regions import nearest_regions
 from basketry.session import fresh_work_path, path_exists, table_path
 from basketry.sources import sightings as sg
 from basketry.sources.lines import file_lines, line_baskets
-from basketry.sources.store import Snapshots, append_new, latest_per_key, schema_columns, upsert_latest
+from basketry.sources.store import Snapshots, append_new, upsert_latest
 from basketry.sources.tables import read_table
 
 # Relative standard deviation of the distinct-plant sketches (HyperLogLog++).
@@ -63,22 +63,26 @@ def sighting_merge(spark: SparkSession, data_dir: str, out_path: str | None = No
     )
 
 
+HISTORY_SCHEMA = "plant string, region string, periods array<struct<valid_from: timestamp, valid_to: timestamp, status: string>>"
+
+
 def presence_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Merge the log into the stored history of each plant's presence in each region.
 
-    ``out_path`` holds the deciding sighting of every pair and time, and the
-    periods they make.  Both change in one commit.  A sighting that arrives late
-    splits, extends or joins the periods around its time, and merging a log
-    again changes nothing.
+    ``out_path`` holds the deciding sighting of every pair and time, and each
+    pair's periods.  Both change in one commit, and only pairs with new
+    sightings are written.  A sighting that arrives late splits, extends or joins
+    the periods around its time, and merging a log again changes nothing.
     """
     store = Snapshots(spark, out_path or fresh_work_path(spark, "presence_history"))
-    columns = schema_columns(sg.STATE_SCHEMA)
-    new = sg.valid(sightings(spark, data_dir), dedupe=False).select(*columns)
-    known = store.read("observed", sg.STATE_SCHEMA).select(*columns).unionByName(new)
-    observed = store.stage("observed", latest_per_key(known, ["plant", "region", "observed_at"], ["sighting_id"], columns))
-    history = store.stage("periods", sg.periods(observed))
+    pair, times = ["plant", "region"], ["plant", "region", "observed_at"]
+    new = store.stage_latest("observed", sg.valid(sightings(spark, data_dir), dedupe=False), times, ["sighting_id"], sg.STATE_SCHEMA)
+    observed = store.read_changes("observed", sg.STATE_SCHEMA, times).join(new.select(*pair).distinct(), pair, "left_semi")
+    spans = F.array_sort(F.collect_list(F.struct("valid_from", "valid_to", "status")))
+    store.stage_changes("periods", sg.periods(observed).groupBy(*pair).agg(spans.alias("periods")), pair, store.batch + 1)
     store.commit(store.batch + 1)
-    return history
+    history = store.read_changes("periods", HISTORY_SCHEMA, pair).select(*pair, F.explode("periods").alias("p"))
+    return history.select(*pair, "p.status", "p.valid_from", "p.valid_to")
 
 
 def sighting_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.session import list_dir, path_exists, remove_folder
 
@@ -22,7 +23,7 @@ MOST_CHANGES = 50
 
 
 def schema_columns(schema: str) -> list[str]:
-    return [c.strip().split(" ")[0] for c in schema.split(",")]
+    return StructType.fromDDL(schema).names
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -74,13 +75,7 @@ def upsert_latest(
     and commits them together, so a failed merge leaves no trace.
     """
     snap = Snapshots(updates.sparkSession, path)
-    cols = schema_columns(schema)
-    new = latest_per_key(updates, keys, version, cols)
-    order = version + [c for c in cols if c not in keys and c not in version]
-    if snap.tables:
-        old = snap.read_changes("rows", schema, keys).select(*keys, F.struct(*order).alias("_old"))
-        new = new.join(old, keys, "left").filter(F.col("_old").isNull() | (F.struct(*order) > F.col("_old"))).select(*cols)
-    snap.stage_changes("rows", new, keys, snap.batch + 1)
+    snap.stage_latest("rows", updates, keys, version, schema)
     snap.commit(snap.batch + 1)
     return snap.read_changes("rows", schema, keys)
 
@@ -165,6 +160,16 @@ class Snapshots:
             self.stage_parts(name, merged, F.lit(int(batch)), [*earlier, int(batch)])
         return stored.drop("_batch")
 
+    def stage_latest(self, name: str, updates: DataFrame, keys: list[str], version: list[str], schema: str) -> DataFrame:
+        """Add to a table kept as changes, as the next batch, the rows that are newer by ``version``; return them as stored."""
+        cols = schema_columns(schema)
+        new = latest_per_key(updates, keys, version, cols)
+        order = version + [c for c in cols if c not in keys and c not in version]
+        if self.tables:
+            old = self.read_changes(name, schema, keys).select(*keys, F.struct(*order).alias("_old"))
+            new = new.join(old, keys, "left").filter(F.col("_old").isNull() | (F.struct(*order) > F.col("_old"))).select(*cols)
+        return self.stage_changes(name, new, keys, self.batch + 1)
+
     def read_changes(self, name: str, schema: str, keys: list[str]) -> DataFrame:
         """The newest row of each key in a table kept as changes."""
         cols = schema_columns(schema)

@@ -209,26 +209,9 @@ def stream_rule_refresh(
 PAIR_SCHEMA = "region_a string, region_b string, plants bigint"
 
 
-def present_pair_counts(pairs: DataFrame, tile: int = sim.MAX_GRAM_POINTS // 2) -> DataFrame:
-    """Plants shared by each region pair ``a <= b`` of ``(region, plant)`` rows; pairs sharing nothing are left out.
-
-    Regions are counted in Gram blocks over two tiles of them at a time, so
-    stray codes in the log never exceed a block."""
-    regions = [r.region for r in pairs.select("region").distinct().orderBy("region").collect()]
-    tiles = [regions[i : i + tile] for i in range(0, len(regions), tile)]
-    found = pairs.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    for i, low in enumerate(tiles):
-        for high in tiles[i:]:
-            block = sim.gram(pairs, low if high is low else low + high)
-            block = block.filter((F.col("region_a") <= low[-1]) & (F.col("region_b") >= high[0]))
-            block = block.filter((F.col("region_a") <= F.col("region_b")) & (F.col("shared") > 0))
-            found = found.unionByName(block.select("region_a", "region_b", F.col("shared").alias("plants")))
-    return found
-
-
 def add_pair_counts(snap: Snapshots, changes: DataFrame) -> DataFrame:
     """Correct the stored table ``pairs`` (regions with themselves included) by the changed baskets."""
-    side = lambda items: present_pair_counts(changes.select("plant", F.explode(items).alias("region")))
+    side = lambda items: sim.shared_counts(changes.select("plant", F.explode(items).alias("region"))).withColumnRenamed("shared", "plants")
     gone = side("before").withColumn("plants", -F.col("plants"))
     both = snap.read("pairs", PAIR_SCHEMA).unionByName(side("items")).unionByName(gone)
     return snap.stage("pairs", both.groupBy("region_a", "region_b").agg(F.sum("plants").alias("plants")).filter("plants > 0"))

@@ -101,12 +101,6 @@ def test_sketches_estimate_plants_of_regions_alone_and_together(spark, log_parts
     assert close(streams.plants_together(sketches, some).first().plants, len(set().union(*[seen[r] for r in some])))
 
 
-def test_pair_counts_cross_tiles(spark):
-    rows = [(f"p{i}", region, "present") for i in range(40) for j, region in enumerate(["aaa", "bbb", "ccc", "ddd", "eee"]) if i % (j + 1) == 0]
-    state = spark.createDataFrame(rows, "plant string, region string, status string")
-    assert spark_rows(streams.present_pair_counts(state, tile=2)) == spark_rows(streams.present_pair_counts(state))
-
-
 def test_a_batch_leaves_other_parts_alone(spark, scratch):
     part = F.col("x") % 4
     snap = Snapshots(spark, f"{scratch}/snap")
