@@ -1,10 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints, found with vantage-point trees.
 
-Two fingerprints that differ in few bits differ in at most a third of them
-within one of three bit ranges.  Each range has its own tree: a level compares
-the distance to its vantage point with half the range, and a fingerprint so
-near the boundary that a partner may lie beyond it also visits the other side.
-The leaves are the shards that tasks search for pairs.
+A level of a tree compares the distance to its vantage point with half the
+bits, and a fingerprint so near the boundary that a partner may lie beyond it
+also visits the other side.  The leaves are the shards that tasks search for
+pairs.  Visits multiply with the levels, so larger tables use several trees, each
+over its own range of bits: two fingerprints that differ in few bits differ in at
+most their share of them within one of the ranges, which brings the boundary
+closer, until no partner lies beyond it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.common import components, durable, piece_pairs, spanning_links
 
-RANGES = ((0, 22), (22, 21), (43, 21))  # first bit and width
+BITS = 64
 LEAF_ROWS = 4096
 TASK_ROWS = 16 * LEAF_ROWS  # visitors included
 SHINGLE_BLOCK = 1 << 15
@@ -61,14 +63,32 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(take, "doc_id long, text_hash long, bits long")
 
 
+def trees_for(levels: int, distance: int) -> int:
+    """How many trees, each over an equal range of bits, give fingerprints the fewest rows.
+
+    With one tree more than ``distance`` there are no visits: that number
+    bounds the rows of a fingerprint, however large the table.
+    """
+
+    def rows(trees: int) -> float:
+        width, radius = BITS // trees, distance // trees
+        half = (width + 1) // 2
+        near = sum(math.comb(width, away) for away in range(max(0, half - radius), half)) / 2**width
+        return trees * (1 + ((1 + 2 * near) ** levels - 1) / 2)
+
+    return min(range(1, distance + 2), key=rows)
+
+
 def leaves(bits: np.ndarray, levels: int, distance: int) -> tuple[np.ndarray, ...]:
     """Where fingerprints live and visit: arrays ``(index, leaf, home)``."""
-    radius = distance // len(RANGES)
-    points = np.random.default_rng(64).integers(0, 1 << 63, (len(RANGES), 64), np.uint64) << np.uint64(1)
+    trees = trees_for(levels, distance)
+    radius = distance // trees
+    points = np.random.default_rng(64).integers(0, 1 << 63, (trees, BITS), np.uint64) << np.uint64(1)
     out = []
-    for tree, (low, width) in enumerate(RANGES):
-        mask = np.uint64(((1 << width) - 1) << low)
-        half = (width + 1) // 2
+    for tree in range(trees):
+        low, high = BITS * tree // trees, BITS * (tree + 1) // trees
+        mask = np.uint64((1 << high) - (1 << low))
+        half = (high - low + 1) // 2
         at, leaf, home = np.arange(len(bits)), np.zeros(len(bits), np.int64), np.ones(len(bits), bool)
         for level in range(levels):
             away = np.bitwise_count((bits[at] ^ points[tree, level]) & mask).astype(np.int64)
@@ -79,7 +99,7 @@ def leaves(bits: np.ndarray, levels: int, distance: int) -> tuple[np.ndarray, ..
             at = np.append(at, at[visits])
             leaf = np.append(leaf, leaf[visits] ^ 1)
             home = np.append(home, np.zeros(visits.sum(), bool))
-        out.append((at, leaf * len(RANGES) + tree, home))
+        out.append((at, leaf * trees + tree, home))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 

@@ -28,15 +28,15 @@ def test_fingerprint_counts_every_shingle():
     assert fingerprint(b" \n", 4) == 0
 
 
-@pytest.mark.parametrize("levels", [0, 3, 9])
-def test_every_near_pair_meets_in_a_leaf(levels):
+@pytest.mark.parametrize(("levels", "distance"), [(0, 4), (3, 4), (9, 4), (2, 9), (5, 9), (8, 1)])
+def test_every_near_pair_meets_in_a_leaf(levels, distance):
     rng = np.random.default_rng(levels)
     bits = rng.integers(0, 1 << 63, 300, np.uint64)
     near = bits.copy()
-    for _ in range(4):
+    for _ in range(distance):
         near ^= np.uint64(1) << rng.integers(0, 64, 300).astype(np.uint64)
     every = np.append(bits, near)
-    at, leaf, home = leaves(every, levels, 4)
+    at, leaf, home = leaves(every, levels, distance)
     homes, visits = {}, {}
     for i, l, h in zip(at.tolist(), leaf.tolist(), home.tolist()):
         (homes if h else visits).setdefault(i, set()).add(l)
@@ -45,6 +45,12 @@ def test_every_near_pair_meets_in_a_leaf(levels):
         assert x & y or x & visits.get(i + 300, set()) or y & visits.get(i, set())
 
 
+def test_rows_per_fingerprint_stay_bounded_as_the_table_grows():
+    bits = np.random.default_rng(3).integers(0, 1 << 63, 2000, np.uint64)
+    rows = [len(leaves(bits, levels, 4)[0]) / len(bits) for levels in range(21)]  # up to 4 billion fingerprints
+    assert rows[0] == 1 and max(rows) <= 5.5 and set(rows[5:]) == {5.0}
+
+
 def test_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(1)  # invented texts: chains of small edits, copies and odd rows
     docs, text = [], None
