@@ -12,7 +12,7 @@ Two kinds of job:
   with the basket before and after, and whatever a job publishes (rules, pair
   counts, classes) is brought up to date from these alone.  The deciding status
   is a max, so redelivered and late rows need no extra state.
-* **Counting jobs** (daily counts, arrival lag) add each ``sighting_id`` once,
+* **Counting jobs** (daily counts, arrival lag, evidence) add each ``sighting_id`` once,
   however late it or its copies arrive: the ids seen so far are stored by
   arrival day, and a batch is compared with the days it holds.
 
@@ -269,6 +269,7 @@ EVIDENCE_SCHEMA = (
     "plant string, region string, status string, present bigint, absent bigint, "
     "sources array<string>, first_present timestamp, last_present timestamp"
 )
+DECIDED = "struct<observed_at: timestamp, sighting_id: bigint>"
 
 
 def stream_presence_evidence(
@@ -281,27 +282,46 @@ def stream_presence_evidence(
     """What speaks for each plant's presence in each region: sightings for and
     against, their sources and times, and the status that the latest one decides.
 
-    Both the ids seen so far and the totals per pair are stream state, so a copy
-    counts once whenever it comes, and a batch writes only the pairs it changes.
+    Each sighting_id counts once, whenever a copy comes.  The totals are stored
+    per pair, and a batch writes only the pairs it changes.
     """
     out_path = out_path or fresh_work_path(spark, "stream_presence_evidence")
     folder, pattern = _source(spark, data_dir, source)
-    stream = sg.valid(sighting_stream(spark, folder, pattern, max_files_per_trigger), dedupe=False)
-    seen = F.col("status") == "present"
-    evidence = (
-        stream.dropDuplicates(["sighting_id"])
-        .groupBy("plant", "region")
-        .agg(
-            F.max(F.struct("observed_at", "sighting_id", "status"))["status"].alias("status"),
-            F.count_if(seen).alias("present"),
-            F.count_if(F.col("status") == "absent").alias("absent"),
-            F.array_sort(F.collect_set(F.when(seen, F.col("source")))).alias("sources"),
-            F.min(F.when(seen, F.col("observed_at"))).alias("first_present"),
-            F.max(F.when(seen, F.col("observed_at"))).alias("last_present"),
+    snap = counting_stream(spark, folder, pattern, out_path, add_evidence, max_files_per_trigger)
+    return snap.read_changes("evidence", EVIDENCE_SCHEMA, ["plant", "region"])
+
+
+def add_evidence(snap: Snapshots, new: DataFrame) -> None:
+    """Add sightings that were not counted before to the stored table ``evidence``.
+
+    Beside the evidence a pair has ``decided``, the time and id of its deciding sighting."""
+    keys, seen = ["plant", "region"], F.col("status") == "present"
+    found = sg.valid(new, dedupe=False).groupBy(*keys).agg(
+        F.max(F.struct("observed_at", "sighting_id", "status")).alias("last"),
+        F.count_if(seen).alias("present"),
+        F.count_if(F.col("status") == "absent").alias("absent"),
+        F.collect_set(F.when(seen, F.col("source"))).alias("sources"),
+        F.min(F.when(seen, F.col("observed_at"))).alias("first_present"),
+        F.max(F.when(seen, F.col("observed_at"))).alias("last_present"),
+    )
+    if "evidence" in snap.tables:
+        stored = snap.read_changes("evidence", f"{EVIDENCE_SCHEMA}, decided {DECIDED}", keys)
+        last = F.struct("decided.observed_at", "decided.sighting_id", "status").alias("last")
+        old = stored.select(*keys, F.struct(last, *[c for c in found.columns if c not in [*keys, "last"]]).alias("old"))
+        before, now = (lambda c: F.col(f"old.{c}")), F.col
+        found = found.join(old, keys, "left").select(
+            *keys,
+            F.greatest(now("last"), before("last")).alias("last"),
+            *[(now(c) + F.coalesce(before(c), F.lit(0))).alias(c) for c in ("present", "absent")],
+            F.array_union("sources", F.coalesce(before("sources"), F.array().cast("array<string>"))).alias("sources"),
+            F.least(now("first_present"), before("first_present")).alias("first_present"),
+            F.greatest(now("last_present"), before("last_present")).alias("last_present"),
         )
+    rows = found.select(
+        *keys, "last.status", "present", "absent", F.array_sort("sources").alias("sources"), "first_present", "last_present",
+        F.struct("last.observed_at", "last.sighting_id").alias("decided"),
     )
-    keys = ["plant", "region"]
-    return changed_rows_stream(evidence, out_path, "evidence", keys).read_changes("evidence", EVIDENCE_SCHEMA, keys)
+    snap.stage_changes("evidence", rows, keys, snap.batch + 1)
 
 
 RANGE_SCHEMA = "plant string, items array<string>, files bigint, lines bigint"

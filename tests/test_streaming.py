@@ -177,3 +177,16 @@ def test_an_upsert_writes_only_what_it_changes(spark, scratch):
     assert sorted(map(tuple, table.collect())) == [(1, 2, "b"), (2, 5, None), (3, 2, "d"), (4, 0, "new")]
     written = Snapshots(spark, f"{scratch}/t").read("rows", f"{schema}, _batch int").groupBy("_batch").count().collect()
     assert dict(map(tuple, written)) == {0: 3, 1: 2}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_presence_evidence",
+    ],
+)
+def test_what_a_stream_knows_is_stored_in_tables(spark, scratch, name):
+    """State kept for every plant or sighting beside the tables would fill memory as the log grows."""
+    found = getattr(streams, name)(spark, f"{data_root()}/sf0.001", out_path=scratch)
+    assert not found.isEmpty()
+    assert os.path.exists(f"{scratch}/checkpoint/offsets") and not os.path.exists(f"{scratch}/checkpoint/state")
