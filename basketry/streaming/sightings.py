@@ -6,12 +6,12 @@ job's output folder, so a stopped job restarts where it ended.
 
 Two kinds of job:
 
-* **Presence jobs** keep what they know of each plant in the stream's state
-  store: the deciding sighting per region (latest ``observed_at``, then largest
-  ``sighting_id``).  A batch yields only the plants whose basket it changes,
-  with the basket before and after, and whatever a job publishes (rules, pair
-  counts, classes) is brought up to date from these alone.  The deciding status
-  is a max, so redelivered and late rows need no extra state.
+* **Presence jobs** store what they know of each plant beside its basket: the
+  deciding sighting per region (latest ``observed_at``, then largest
+  ``sighting_id``).  A batch writes only the plants of which it tells something
+  new, with the basket before and after, and whatever a job publishes (rules,
+  pair counts, classes) is brought up to date from these alone.  The deciding
+  status is a max, so redelivered and late rows need no extra state.
 * **Counting jobs** (daily counts, arrival lag, evidence) add each ``sighting_id`` once,
   however late it or its copies arrive: the ids seen so far are stored by
   arrival day, and a batch is compared with the days it holds.
@@ -24,12 +24,10 @@ the rows it changes, or rewrites only the parts it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry.operators import counting
 from basketry.operators import kmeans as km
@@ -92,48 +90,40 @@ def utc_date(ts: Column) -> Column:
 
 
 CHANGE_SCHEMA = "plant string, before array<string>, items array<string>"
-PLANT_STATE = "region array<string>, observed array<bigint>, sighting_id array<bigint>, status array<string>"
+SIGHTED = "array<struct<region: string, observed_at: timestamp, sighting_id: bigint, status: string>>"
 
 
-def basket_changes(stream: DataFrame) -> DataFrame:
-    """``(plant, before, items)`` for each plant whose basket the new sightings change.
+def basket_changes(snap: Snapshots, batch: DataFrame) -> DataFrame:
+    """``(plant, before, items, sighted)`` for each plant of which new sightings tell something new.
 
-    The state store holds each plant's deciding sighting per region.  Baskets
-    are ascending regions; an empty one means that the plant is seen nowhere.
+    ``sighted`` holds the plant's deciding sighting per region, ascending by
+    region.  Baskets are ascending regions; an empty one means that the plant
+    is seen nowhere.
     """
-    rows = sg.valid(stream, dedupe=False).select("plant", "region", F.unix_micros("observed_at").alias("observed"), "sighting_id", "status")
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {r: found for r, *found in zip(*state.get)} if state.exists else {}
-        present = lambda: sorted(r for r, found in known.items() if found[2] == "present")
-        before = present()
-        for batch in batches:
-            for region, *found in zip(*[batch[c].tolist() for c in ("region", "observed", "sighting_id", "status")]):
-                if region not in known or known[region] < found:
-                    known[region] = found
-        state.update((list(known), *[list(part) for part in zip(*known.values())]))
-        items = present()
-        if items != before:
-            yield pd.DataFrame({"plant": [key[0]], "before": [before], "items": [items]})
-
-    return rows.groupBy("plant").applyInPandasWithState(update, CHANGE_SCHEMA, PLANT_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def changed_rows_stream(
-    rows: DataFrame, out_path: str, name: str, keys: list[str], publish: Publisher | None = None
-) -> Snapshots:
-    """Store the rows that each batch of a stateful stream changes as table ``name``.
-
-    ``publish`` may bring more tables up to date from the stored changes."""
+    latest = sg.deciding(sg.valid(batch, dedupe=False))
+    new = latest.groupBy("plant").agg(F.array_sort(F.collect_list(F.struct("region", "observed_at", "sighting_id", "status"))).alias("sighted"))
+    if "baskets" in snap.tables:
+        known = snap.read_changes("baskets", f"plant string, sighted {SIGHTED}", ["plant"])
+        both = new.withColumnRenamed("sighted", "new").join(known.withColumnRenamed("sighted", "known"), "plant", "left")
+        both = both.withColumn("known", F.coalesce("known", F.array().cast(SIGHTED))).withColumn("all", F.array_sort(F.concat("known", "new")))
+        # In this order a region's deciding sighting is its last one.
+        decides = lambda s, i: ~F.get("all", i + 1)["region"].eqNullSafe(s["region"])
+        new = both.withColumn("sighted", F.filter("all", decides)).filter("sighted <> known")
+    else:
+        new = new.withColumn("known", F.array().cast(SIGHTED))
+    present = lambda sighted: F.transform(F.filter(sighted, lambda s: s["status"] == "present"), lambda s: s["region"])
+    return new.select("plant", present("known").alias("before"), present("sighted").alias("items"), "sighted")
+
+
+def changed_rows_stream(rows: DataFrame, out_path: str, name: str, keys: list[str]) -> Snapshots:
+    """Store the rows that each batch of a stateful stream changes as table ``name``."""
     snap = Snapshots(rows.sparkSession, f"{out_path}/tables")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= snap.batch:  # committed before a failure: only the state is still to be renewed
             batch.write.format("noop").mode("overwrite").save()
             return
-        changes = snap.stage_changes(name, batch, keys, batch_id)
-        if publish is not None:
-            publish(snap, changes)
+        snap.stage_changes(name, batch, keys, batch_id)
         snap.commit(batch_id)
 
     run_available(rows, handle, f"{out_path}/checkpoint", "update")
@@ -150,8 +140,18 @@ def presence_stream(
 ) -> Snapshots:
     """Maintain ``baskets`` (plant -> ascending present regions) from the stream;
     ``publish`` may keep more tables current from each batch's ``(plant, before, items)``."""
-    changes = basket_changes(sighting_stream(spark, source, pattern, max_files_per_trigger))
-    return changed_rows_stream(changes, out_path, "baskets", ["plant"], publish)
+    snap = Snapshots(spark, f"{out_path}/tables")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= snap.batch:  # a replayed batch is already committed
+            return
+        changes = snap.stage_changes("baskets", basket_changes(snap, batch), ["plant"], batch_id)
+        if publish is not None:
+            publish(snap, changes.filter("before <> items").drop("sighted"))
+        snap.commit(batch_id)
+
+    run_available(sighting_stream(spark, source, pattern, max_files_per_trigger), handle, f"{out_path}/checkpoint")
+    return snap
 
 
 def current_baskets(snap: Snapshots) -> DataFrame:

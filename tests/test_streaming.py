@@ -183,6 +183,7 @@ def test_an_upsert_writes_only_what_it_changes(spark, scratch):
     "name",
     [
         "stream_presence_evidence",
+        "stream_rule_refresh",
     ],
 )
 def test_what_a_stream_knows_is_stored_in_tables(spark, scratch, name):
