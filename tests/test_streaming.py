@@ -184,6 +184,7 @@ def test_an_upsert_writes_only_what_it_changes(spark, scratch):
     [
         "stream_presence_evidence",
         "stream_rule_refresh",
+        "sighting_stream_baskets",
     ],
 )
 def test_what_a_stream_knows_is_stored_in_tables(spark, scratch, name):
