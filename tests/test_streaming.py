@@ -186,6 +186,7 @@ def test_an_upsert_writes_only_what_it_changes(spark, scratch):
         "stream_rule_refresh",
         "sighting_stream_baskets",
         "stream_pair_counts",
+        "stream_cluster_refresh",
     ],
 )
 def test_what_a_stream_knows_is_stored_in_tables(spark, scratch, name):
