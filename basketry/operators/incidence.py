@@ -8,10 +8,15 @@ produced only by the operators whose output is defined to contain them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketry.operators import bits
 from basketry.operators.indexing import dense_index
 
 # A declared universe is a dimension table; joins broadcast it only after its
@@ -87,6 +92,14 @@ def size_histogram(baskets: DataFrame, items_col: str = "items") -> DataFrame:
     )
 
 
+def _held(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """``(plant, _held)``: every plant with its regions, none for a plant without any."""
+    held = pairs.groupBy("plant").agg(F.collect_set("region").alias("_held"))
+    return features.join(held, "plant", "left").select(
+        "plant", F.coalesce("_held", F.array().cast("array<string>")).alias("_held")
+    )
+
+
 def presence_matrix(pairs: DataFrame, regions: list[str], features: DataFrame) -> DataFrame:
     """Every ``(region, plant, present)`` cell for the given regions, zeros included.
 
@@ -95,11 +108,7 @@ def presence_matrix(pairs: DataFrame, regions: list[str], features: DataFrame) -
     region table is needed and every plant is handled in one task.
     """
     code_array = F.array(*[F.lit(r) for r in regions])
-    held = pairs.groupBy("plant").agg(F.collect_set("region").alias("_held"))
-    per_plant = features.join(held, "plant", "left").select(
-        "plant", F.coalesce("_held", F.array().cast("array<string>")).alias("_held")
-    )
-    return per_plant.select(
+    return _held(pairs, features).select(
         "plant", F.explode(code_array).alias("region"), "_held"
     ).select(
         "region",
@@ -108,6 +117,49 @@ def presence_matrix(pairs: DataFrame, regions: list[str], features: DataFrame) -
     )
 
 
+def _region_rows(
+    pairs: DataFrame, regions: list[str], features: DataFrame, named: bool, build: Callable[[pa.Array | None, np.ndarray], pa.Array], column: str
+) -> DataFrame:
+    """One row per region, built from the presence (0 or 1) of all plants in
+    code-point order and, if ``named``, their names.
+
+    A row is as wide as the number of plants.  So plants travel in sorted
+    blocks, as bits and compressed names, and a task holds one region at a time.
+    """
+    codes = pa.array(regions, pa.string())
+    size = bits.step(len(regions))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                some = batch.slice(start, size)
+                held = bits.pack(some.column("_held"), codes)
+                names = pa.BufferOutputStream()
+                if named:
+                    with pa.ipc.new_stream(names, pa.schema([("plant", pa.string())]), options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                        out.write_batch(pa.RecordBatch.from_arrays([some.column("plant")], ["plant"]))
+                same = lambda value, kind: pa.repeat(pa.scalar(value, kind), len(codes))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        codes, same(some.column("plant")[0].as_py(), pa.string()), same(some.num_rows, pa.int32()),
+                        pa.array([row.tobytes() for row in held], pa.binary()), same(names.getvalue().to_pybytes(), pa.binary()),
+                    ],
+                    ["region", "first", "n", "held", "names"],
+                )
+
+    def join(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("first")
+        present = [np.unpackbits(np.frombuffer(b.as_buffer(), np.uint8), count=n) for b, n in zip(blocks["held"], blocks["n"].to_pylist())]
+        plants = pa.concat_arrays([c for b in blocks["names"] for c in pa.ipc.open_stream(b.as_buffer()).read_all()["plant"].chunks]) if named else None
+        return pa.table({"region": blocks["region"].slice(0, 1), column: build(plants, np.concatenate(present).astype(np.int32))})
+
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plants = _held(pairs, features).repartitionByRange(parts, "plant").sortWithinPartitions("plant")
+    blocks = plants.mapInArrow(cut, "region string, first string, n int, held binary, names binary")
+    kind = "map<string,int>" if named else "array<int>"
+    return blocks.repartition(parts, "region").groupBy("region").applyInArrow(join, f"region string, {column} {kind}")
+
+
 def presence_maps(matrix: DataFrame) -> DataFrame:
     """One ``plant -> 0/1`` map per region over all plants.
 
@@ -139,12 +191,8 @@ def sparse_vectors(pairs: DataFrame, regions: DataFrame, features: DataFrame) ->
 
 def dense_vectors(pairs: DataFrame, regions: list[str], features: DataFrame) -> DataFrame:
     """``(region, vector)``: one 0/1 entry per plant in code-point order."""
-    matrix = presence_matrix(pairs, regions, features)
-    return matrix.groupBy("region").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("plant", "present"))), lambda e: e["present"]
-        ).alias("vector")
-    )
+    vector = lambda _, present: pa.ListArray.from_arrays(pa.array([0, len(present)], pa.int32()), pa.array(present))
+    return _region_rows(pairs, regions, features, False, vector, "vector")
 
 
 def seed_vectors(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
