@@ -40,8 +40,13 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -57,6 +62,8 @@ MAX_BROADCAST_TOTALS = 2_000_000
 MAX_CENTROIDS = 100_000
 # Largest number of per-feature centroid totals that travel inside the plan.
 MAX_CENTROID_CELLS = 200_000
+# Centroid totals that a task looks up at a time.
+MOST_TERMS = 1 << 22
 
 
 def positional_seeds(n_points: int, k: int, seed: int) -> list[int]:
@@ -435,6 +442,10 @@ class IndexedSpace:
             .groupBy("run", "cid", "f")
             .agg(F.count(F.lit(1)).alias("c"), F.sum("h").alias("h"))
         )
+        return self._gathered(cells)
+
+    def _gathered(self, cells: DataFrame) -> tuple[dict, dict]:
+        """The centroids in at most ``clusters x D`` cells ``(run, cid, f, c, h)``."""
         cents, moved, self.checksums = {}, {}, {}
         for r in cells.collect():
             key = (r["run"], r["cid"])
@@ -529,25 +540,73 @@ class IndexedSpace:
     def _rows(self, runs: list[int]) -> DataFrame:
         return self.points.select("entity", "idx", F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"))
 
-    def _assigned(self, rows: DataFrame, cents: dict, pins: DataFrame | None) -> DataFrame:
-        """Rows with ``b``: the nearest of ``cents`` (pinned seeds keep their cid)."""
+    def _pinned(self, runs: list[int], pins: DataFrame | None) -> DataFrame:
+        """``(run, entity, h, idx, pin)``: every point in each run, with its hash and the cid that a seed keeps."""
+        rows = self._rows(runs).withColumn("h", F.xxhash64("entity"))
         if pins is None:
-            return rows.withColumn("b", self._nearest(self._literal(cents)))
-        with_pin = rows.join(F.broadcast(pins), ["run", "entity"], "left")
-        return with_pin.withColumn("b", self._nearest(self._literal(cents), F.col("_pin"))).drop("_pin")
+            return rows.withColumn("pin", F.lit(None).cast("int"))
+        return rows.join(F.broadcast(pins.withColumnRenamed("_pin", "pin")), ["run", "entity"], "left")
+
+    def _scan(self, runs: list[int], cents: dict, pins: DataFrame | None) -> DataFrame:
+        """One pass: assign every point to its nearest centroid and total the new
+        clusters, as cells ``(run, cid, f, c, h)`` like those of ``_cells``."""
+        d, centres = self.d, {r: Centres(cents, r, self.d) for r in runs}
+
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {r: np.zeros((len(c.cids), d), np.int64) for r, c in centres.items()}
+            count, marks = ({r: np.zeros(len(c.cids), np.int64) for r, c in centres.items()} for _ in range(2))
+            for run, rows, flat, sizes in _by_run(batches, centres):
+                own, k = centres[run].nearest(flat, sizes, rows.column("pin")), len(centres[run].cids)
+                sums[run] += np.bincount(np.repeat(own, sizes) * d + flat, minlength=k * d).reshape(k, d)
+                count[run] += np.bincount(own, minlength=k)
+                np.add.at(marks[run], own, _marks(rows.column("h").to_numpy(), centres[run].cids[own]))
+            for run, c in centres.items():
+                which, f = np.nonzero(sums[run])
+                some = np.flatnonzero(count[run])
+                yield pa.RecordBatch.from_pydict({
+                    "run": pa.array(np.full(len(which) + len(some), run), pa.int32()),
+                    "cid": pa.array(c.cids[np.append(which, some)], pa.int32()),
+                    "f": pa.array(np.append(f, np.full(len(some), -1)), pa.int32()),
+                    "c": pa.array(np.append(sums[run][which, f], count[run][some])),
+                    "h": pa.array(np.append(np.zeros(len(which), np.int64), marks[run][some])),
+                })
+
+        rows = self._pinned(runs, pins).select("run", "h", "idx", "pin")
+        cells = rows.mapInArrow(total, "run int, cid int, f int, c bigint, h bigint")
+        return cells.groupBy("run", "cid", "f").agg(F.sum("c").alias("c"), F.sum("h").alias("h"))
 
     def _moved(self, runs: list[int], older: dict, prev: dict, pins: DataFrame | None) -> dict:
         """Points per run whose nearest centroid differs between two centroid
         sets: the exact test of a repeated pass."""
-        older = {k: v for k, v in older.items() if k[0] in runs}
-        prev = {k: v for k, v in prev.items() if k[0] in runs}
-        self._use(older, prev)
-        rows = self._assigned(self._rows(runs), older, pins).withColumn("_old", F.col("b.cid")).drop("b")
-        new = self._assigned(rows, prev, None)
-        return {
-            r["run"]: r["moved"]
-            for r in new.filter(F.col("b.cid") != F.col("_old")).groupBy("run").agg(F.count(F.lit(1)).alias("moved")).collect()
-        }
+        first, then = ({r: Centres(cents, r, self.d) for r in runs} for cents in (older, prev))
+
+        def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run, rows, flat, sizes in _by_run(batches, first):
+                old = first[run].cids[first[run].nearest(flat, sizes, rows.column("pin"))]
+                new = then[run].cids[then[run].nearest(flat, sizes)]
+                yield pa.RecordBatch.from_pydict({"run": pa.array([run], pa.int32()), "moved": pa.array([int((old != new).sum())])})
+
+        found = self._pinned(runs, pins).select("run", "idx", "pin").mapInArrow(differ, "run int, moved bigint")
+        return dict(found.groupBy("run").agg(F.sum("moved")).collect())
+
+    def _final(self, runs: list[int], prev: dict, last: dict, pins: DataFrame | None) -> DataFrame:
+        """``(run, entity, cid, num, den)``: each point's cluster by the centroids
+        ``prev`` and its distance to that cluster's mean in ``last``."""
+        chosen, means = ({r: Centres(cents, r, self.d) for r in runs} for cents in (prev, last))
+        exact = pa.decimal128(38, 0)
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run, rows, flat, sizes in _by_run(batches, chosen):
+                cid = chosen[run].cids[chosen[run].nearest(flat, sizes, rows.column("pin"))]
+                num, den = means[run].own(flat, sizes, cid)
+                decimals = lambda v: pa.array([Decimal(x) for x in v], exact) if v.dtype == object else pa.array(v).cast(exact)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("run"), rows.column("entity"), pa.array(cid, pa.int32()), decimals(num), decimals(den)], ["run", "entity", "cid", "num", "den"]
+                )
+
+        entity = self.points.schema["entity"].dataType.simpleString()
+        rows = self._pinned(runs, pins).select("run", "entity", "idx", "pin")
+        return rows.mapInArrow(measure, f"run int, entity {entity}, cid int, num {EXACT}, den {EXACT}")
 
     def fit_passes(self, seeds: DataFrame, max_iter: int, state_dir: str, stop_after: int | None) -> "KMeansResult":
         """Lloyd's passes keeping only the centroids as state.
@@ -584,13 +643,8 @@ class IndexedSpace:
             active = [r for r in runs if r not in status or (not status[r][1] and status[r][0] < max_iter)]
             if not active or (stop_after is not None and ran >= stop_after):
                 break
-            rows = self._rows(active)
             prev = {key: v for key, v in history[-1].items() if key[0] in active}
-            self._use(prev)
-            scored = self._assigned(rows, prev, pins if p == 1 else None).select(
-                "run", "entity", F.col("b.cid").alias("cid"), "idx"
-            )
-            cents, _ = self._cells(scored)
+            cents, _ = self._gathered(self._scan(active, prev, pins if p == 1 else None))
             checks = dict(self.checksums)
             repeated = [
                 r
@@ -619,19 +673,87 @@ class IndexedSpace:
             )
             ran += 1
         last = len(history) - 1
-        rows = self._rows(runs)
-        if last >= 1:
-            self._use(history[last - 1], history[last])
-            final = self._assigned(rows, history[last - 1], pins if last == 1 else None).withColumn(
-                "cid", F.col("b.cid")
-            ).drop("b")
-            own = final.withColumn("b", self._nearest(self._literal(history[last]), F.col("cid")))
-        else:
+        if last < 1:
             raise ValueError("no pass has run")
-        scored = own.select("run", "entity", F.col("b.cid").alias("cid"), *_exact_fraction("b"))
+        scored = self._final(runs, history[last - 1], history[last], pins if last == 1 else None)
         return _result(spark, scored, status, state_dir)
 
 
+class Centres:
+    """One run's centroids as arrays: what a task needs to place points, exactly.
+
+    Points are given as their feature numbers one after another (``flat``) and
+    how many each has (``sizes``)."""
+
+    def __init__(self, cents: dict, run: int, d: int):
+        mine = sorted((cid, n, totals) for (r, cid), (n, totals) in cents.items() if r == run)
+        self.cids = np.array([cid for cid, _, _ in mine], np.int64)
+        self.totals = np.array([totals for _, _, totals in mine], np.int64).reshape(len(mine), d)
+        # Python's integers take over where a numerator could pass 63 bits.
+        kind = np.int64 if 4 * (d + 1) * max([n for _, n, _ in mine], default=1) ** 2 < 1 << 63 else object
+        self.n = np.array([n for _, n, _ in mine], kind)
+        self.sq = np.array([sum(int(v) ** 2 for v in totals) for _, _, totals in mine], kind)
+
+    def nearest(self, flat: np.ndarray, sizes: np.ndarray, pins: pa.Array | None = None) -> np.ndarray:
+        """The place in ``cids`` of each point's nearest centroid; ties go to the lowest cid, pinned points keep theirs."""
+        ends, best, den = np.cumsum(sizes), np.zeros(len(sizes), np.int64), self.n * self.n
+        for rows in np.array_split(np.arange(len(sizes)), max(1, len(flat) * len(self.cids) // MOST_TERMS)):
+            if len(rows):
+                some = flat[ends[rows[0]] - sizes[rows[0]] : ends[rows[-1]]]
+                best[rows] = _smallest(self._numerators(some, sizes[rows]), den)
+        if pins is not None and pins.null_count < len(pins):
+            kept = pins.is_valid().to_numpy(zero_copy_only=False)
+            best[kept] = np.searchsorted(self.cids, pins.drop_null().to_numpy())
+        return best
+
+    def _numerators(self, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        dot, some = np.zeros((len(sizes), len(self.cids)), np.int64), sizes > 0
+        if some.any():
+            dot[some] = np.add.reduceat(self.totals.T[flat], (np.cumsum(sizes) - sizes)[some], axis=0)
+        return self.n * self.n * sizes[:, None] - 2 * self.n * dot + self.sq
+
+    def own(self, flat: np.ndarray, sizes: np.ndarray, cid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's squared distance to the mean of its cluster, as numerators and denominators."""
+        at = np.searchsorted(self.cids, cid)
+        dot, some = np.zeros(len(sizes), np.int64), sizes > 0
+        if some.any():
+            dot[some] = np.add.reduceat(self.totals[np.repeat(at, sizes), flat], (np.cumsum(sizes) - sizes)[some])
+        n = self.n[at]
+        return n * n * sizes - 2 * n * dot + self.sq[at], n * n
+
+
+def _smallest(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+    """Per row, the first column with the smallest fraction ``num / den``.
+
+    Doubles decide unless fractions are almost equal; these are compared exactly."""
+    about = num.astype(float) / den.astype(float)
+    best = about.argmin(axis=1)
+    close = about <= about.min(axis=1, keepdims=True) * (1 + 1e-12)
+    tied = np.flatnonzero(close.sum(axis=1) > 1)
+    best[tied] = close[tied].argmax(axis=1)
+    for c in range(1, len(den)):
+        at = tied[close[tied, c] & (best[tied] < c)]
+        left, right = num[at, c].astype(object), num[at, best[at]].astype(object)
+        best[at[(left * den[best[at]].astype(object) < right * int(den[c])).astype(bool)]] = c
+    return best
+
+
+def _by_run(batches: Iterator[pa.RecordBatch], runs: dict) -> Iterator[tuple]:
+    """``(run, rows, flat, sizes)``: each batch's points by run, with their feature numbers."""
+    for batch in batches:
+        for run in runs:
+            rows = batch if len(runs) == 1 else batch.filter(pc.equal(batch.column("run"), run))
+            if rows.num_rows:
+                idx = rows.column("idx")
+                yield run, rows, idx.flatten().to_numpy(), pc.list_value_length(idx).to_numpy().astype(np.int64)
+
+
+def _marks(hashes: np.ndarray, cid: np.ndarray) -> np.ndarray:
+    """A 32-bit hash per point and cluster: equal assignments always have equal sums."""
+    mixed = (hashes.view(np.uint64) ^ (cid.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)).astype(np.int64)
+
+
 def _exact_fraction(struct: str) -> list[F.Column]:
     return [F.col(f"{struct}.num").cast(EXACT).alias("num"), F.col(f"{struct}.den").cast(EXACT).alias("den")]
 

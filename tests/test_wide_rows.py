@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import numpy as np
 import pytest
 
 from basketry.operators import incidence as inc
+from basketry.operators import kmeans as km
 
 PLANTS = [f"plant {i:02d} é" for i in range(30)] + [""]
 HELD = {("aaa", p) for p in PLANTS[::3]} | {("bbb", p) for p in PLANTS[::2]}
@@ -28,3 +32,17 @@ def test_dense_vectors_are_joined_from_blocks(tables):
     found = inc.dense_vectors(tables[0], ["bbb", "aaa", "none"], tables[1])
     assert not cells_gathered(found)
     assert {r.region: r.vector for r in found.collect()} == {r: [int((r, p) in HELD) for p in sorted(PLANTS)] for r in ("aaa", "bbb", "none")}
+
+
+@pytest.mark.parametrize("members", [1, 3_000_000, 4_000_000_000])
+def test_points_are_placed_exactly_on_arrays(members):
+    """Centroids of any size, the last two equally far from everything."""
+    cents = {(0, 2): [members, [members, 0, members - 1]], (0, 5): [members, [0, members, 1]], (0, 7): [members, [0, members, 1]]}
+    points = [[0], [], [1, 2], [0, 1, 2]]
+    flat, sizes = np.array([f for p in points for f in p]), np.array([len(p) for p in points])
+    centres = km.Centres(cents, 0, 3)
+    far = lambda p, c: sum((int(f in p) - Fraction(s, c[0])) ** 2 for f, s in enumerate(c[1]))
+    want = [min((far(p, c), cid) for (_, cid), c in cents.items()) for p in points]
+    cids = centres.cids[centres.nearest(flat, sizes)]
+    num, den = centres.own(flat, sizes, cids)
+    assert [(Fraction(int(a), int(b)), c) for a, b, c in zip(num, den, cids)] == want
