@@ -46,3 +46,9 @@ def test_points_are_placed_exactly_on_arrays(members):
     cids = centres.cids[centres.nearest(flat, sizes)]
     num, den = centres.own(flat, sizes, cids)
     assert [(Fraction(int(a), int(b)), c) for a, b, c in zip(num, den, cids)] == want
+
+
+def test_presence_maps_are_joined_from_blocks(tables):
+    found = inc.presence_maps(tables[0], ["bbb", "aaa", "none"], tables[1])
+    assert not cells_gathered(found)
+    assert {r.region: r.presence for r in found.collect()} == {r: {p: int((r, p) in HELD) for p in PLANTS} for r in ("aaa", "bbb", "none")}
