@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -205,3 +206,20 @@ def rank_within(df: DataFrame, partition: str, order: list, n: int) -> DataFrame
     """Top ``n`` rows per group with ``rank`` 1..n."""
     w = Window.partitionBy(partition).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+
+
+def leading_rows(df: DataFrame, partition: str, order: dict[str, bool], n: int) -> DataFrame:
+    """The rows that may be among the first ``n`` of their group: each task's own first ``n``.
+
+    ``order`` maps columns without nulls to whether they ascend.  A task keeps
+    only ``n`` rows per group while it reads, so it sorts no more than a batch."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = None
+        for batch in batches:
+            rows = batch if first is None else pd.concat([first, batch])
+            first = rows.sort_values(list(order), ascending=list(order.values())).groupby(partition, sort=False).head(n)
+        if first is not None:
+            yield first
+
+    return df.mapInPandas(cut, df.schema)

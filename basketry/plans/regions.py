@@ -382,7 +382,8 @@ def cluster_profiles(
     shares = having.select(
         "class_id", "plant", (F.col("having").cast("double") / F.col("size").cast("double")).alias("share")
     )
-    ranked = inc.rank_within(shares, "class_id", [F.col("share").desc(), F.col("plant").asc()], top)
+    leading = inc.leading_rows(shares, "class_id", {"share": False, "plant": True}, top)
+    ranked = inc.rank_within(leading, "class_id", [F.col("share").desc(), F.col("plant").asc()], top)
     return ranked.select("class_id", "rank", "plant", "share")
 
 

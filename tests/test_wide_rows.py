@@ -52,3 +52,10 @@ def test_presence_maps_are_joined_from_blocks(tables):
     found = inc.presence_maps(tables[0], ["bbb", "aaa", "none"], tables[1])
     assert not cells_gathered(found)
     assert {r.region: r.presence for r in found.collect()} == {r: {p: int((r, p) in HELD) for p in PLANTS} for r in ("aaa", "bbb", "none")}
+
+
+def test_a_task_keeps_only_leading_rows(spark):
+    rows = spark.createDataFrame([(i % 2, (i * 7) % 10, f"p{i:03d}") for i in range(200)], "g int, share int, plant string").coalesce(1)
+    kept = inc.leading_rows(rows, "g", {"share": False, "plant": True}, 3)
+    best = lambda g: sorted((r for r in map(tuple, rows.collect()) if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
+    assert sorted(map(tuple, kept.collect())) == sorted(best(0) + best(1))
