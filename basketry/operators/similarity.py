@@ -96,7 +96,9 @@ def shared_counts(pairs: DataFrame, tile: int = MAX_GRAM_POINTS // 2, point_col:
     a, b = f"{point_col}_a", f"{point_col}_b"
     number = (F.row_number().over(Window.orderBy(point_col)) - 1).alias("_at")
     index = pairs.select(point_col).filter(F.col(point_col).isNotNull()).distinct().select(point_col, number).checkpoint()
-    tiles = -(-index.count() // tile)
+    n_points = index.count()
+    tile = max(1, min(tile, n_points))  # a block is no wider than the points need
+    tiles = -(-n_points // tile)
     placed = pairs.join(index, point_col).groupBy(feature_col, F.floor(F.col("_at") / tile).alias("tile"))
     whole = placed.agg(F.collect_list(F.col("_at") % tile).alias("members")).groupBy(feature_col)
     whole = whole.agg(F.array_sort(F.collect_list(F.struct("tile", "members"))).alias("held"))

@@ -50,6 +50,15 @@ def test_shared_counts_are_those_of_all_pairs(spark, tile):
     assert {(r.region_a, r.region_b): r.shared for r in found.collect()} == by_hand(features)
 
 
+def test_few_points_make_small_blocks(spark, monkeypatch):
+    """A task multiplies blocks of the tile's width for every feature, which takes its square in time."""
+    widths, blocks = [], sim._tile_blocks
+    monkeypatch.setattr(sim, "_tile_blocks", lambda tile: widths.append(tile) or blocks(tile))
+    pairs = spark.createDataFrame([("aa", "p"), ("bb", "p"), ("cc", "q")], "region string, plant string")
+    assert sim.shared_counts(pairs).count() == 4 and widths == [3]
+    assert sim.shared_counts(pairs.limit(0)).count() == 0
+
+
 def test_a_matrix_may_have_more_points_than_a_block(spark, monkeypatch):
     features = {line.split(",")[0]: line.split(",")[1:] for line in EIGHT_BASKETS}
     pairs = spark.createDataFrame([(r, p) for p, held in features.items() for r in held], "region string, plant string")
