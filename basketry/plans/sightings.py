@@ -193,6 +193,28 @@ def itemset_trend(
     return store.read("trend", schema)
 
 
+def compare_by_plant(plants: DataFrame, log: DataFrame) -> DataFrame:
+    """``(region, what, n)``: how many plants are ``listed`` in a region, ``predicted`` there, or sighted
+    there unlisted (``predicted present``, ``other absent`` and so on); ``plant`` counts all of them.
+
+    ``plants`` has each plant's ``listed`` and ``predicted`` regions.  Whole plants
+    meet, so sightings are dealt out once and no pair of plant and region travels again.
+    """
+    sighted = sg.deciding(log.select("plant", "region", "observed_at", "sighting_id", "status").repartition("plant")).groupBy("plant").agg(
+        F.collect_list(F.struct("region", "status")).alias("sighted")
+    )
+    counted = lambda region, what: F.struct(region.alias("region"), what.alias("what"))
+    unlisted = F.filter("sighted", lambda s: ~F.array_contains("listed", s["region"]))
+    side = lambda s: F.when(F.array_contains("predicted", s["region"]), F.lit("predicted ")).otherwise(F.lit("other "))
+    marks = F.concat(
+        F.array(counted(F.lit(None).cast("string"), F.lit("plant"))),
+        F.transform("listed", lambda r: counted(r, F.lit("listed"))),
+        F.transform(F.array_except("predicted", "listed"), lambda r: counted(r, F.lit("predicted"))),
+        F.coalesce(F.transform(unlisted, lambda s: counted(s["region"], F.concat(side(s), s["status"]))), F.array()),
+    )
+    return plants.join(sighted, "plant", "left").select(F.inline(marks)).groupBy("region", "what").agg(F.count(F.lit(1)).alias("n"))
+
+
 def rule_prediction_check(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -202,30 +224,23 @@ def rule_prediction_check(
     last sighted present (confirmed) or absent (refuted); likewise all others,
     as the rate to compare with.
     """
-    raw, found = lines(spark, data_dir), baskets(spark, data_dir)
-    mined = mining.mine(found, min_support)
-    rules = mined.rules(min_confidence)
+    found = baskets(spark, data_dir)
+    rules = mining.mine(found, min_support).rules(min_confidence)
     same = lambda column: F.lower(F.trim(column))
     regions = rules.select(same(F.get("consequent", 0)).alias("region")).filter("region <> ''").distinct().checkpoint()
-    plants = raw.select(same(F.get(split_fields(strip_one_cr(F.col("value"))), 0)).alias("plant")).filter("plant <> ''").distinct().checkpoint()
-    listed = atlas_pairs(raw).filter("plant <> ''").join(regions, "region", "left_semi").checkpoint()
-    predictions = mining.predict_from_rules(found, rules, ["source_file", "id", "plant"])
-    predicted = (
-        predictions.select(same(F.col("plant")).alias("plant"), F.explode("prediction").alias("region"))
-        .select("plant", same(F.col("region")).alias("region")).filter("plant <> '' and region <> ''").distinct()
-    )
-    sighted = presence_state(spark, data_dir).select("plant", "region", "status").join(regions, "region", "left_semi").join(plants, "plant", "left_semi")
-    pairs = predicted.withColumn("hit", F.lit(True)).join(sighted, ["plant", "region"], "full_outer").join(listed, ["plant", "region"], "left_anti")
-    hit = F.col("hit").isNotNull()
-    counts = pairs.groupBy("region").agg(
-        F.count_if(hit).alias("predicted"),
-        *[F.count_if(side & (F.col("status") == status)).alias(name) for name, side, status in (
-            ("confirmed", hit, "present"), ("refuted", hit, "absent"), ("others_confirmed", ~hit, "present"), ("others_refuted", ~hit, "absent"),
-        )],
+    both = lambda column: F.array_remove(F.array_distinct(F.transform(F.flatten(F.collect_set(column)), same)), "")
+    plants = mining.predict_from_rules(found, rules, ["plant"]).groupBy(same(F.col("plant")).alias("plant")).agg(
+        both("items").alias("listed"), both("prediction").alias("predicted")
+    ).filter("plant <> ''")
+    log = sg.valid(sightings(spark, data_dir), dedupe=False).join(F.broadcast(regions), "region", "left_semi")
+    counts = compare_by_plant(plants, log).checkpoint()
+    n_plants = counts.filter("what = 'plant'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    number = lambda what: F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0))
+    return regions.join(counts, "region", "left").groupBy("region").agg(
+        number("predicted").alias("predicted"), number("predicted present").alias("confirmed"), number("predicted absent").alias("refuted"),
+        (F.lit(n_plants) - number("listed") - number("predicted")).alias("others"),
+        number("other present").alias("others_confirmed"), number("other absent").alias("others_refuted"),
     )
-    full = regions.join(counts, "region", "left").join(listed.groupBy("region").agg(F.count("*").alias("listed")), "region", "left").fillna(0)
-    others = (F.lit(plants.count()) - F.col("listed") - F.col("predicted")).alias("others")
-    return full.select("region", "predicted", "confirmed", "refuted", others, "others_confirmed", "others_refuted")
 
 
 def present_once(spark: SparkSession, data_dir: str) -> DataFrame:
