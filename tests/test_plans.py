@@ -3,6 +3,8 @@ reports without a full sort, and filters and columns pushed to the scan."""
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from basketry.plans import baskets, orders, patterns, sightings
@@ -56,3 +58,26 @@ def test_brand_baskets_prune_columns(spark, sf):
         if "FileScan parquet" in line and "lineitem" in line:
             schema = line.split("ReadSchema: ")[1]
             assert "l_suppkey" not in schema and "l_partkey" in schema
+
+
+@pytest.mark.parametrize("shuffles", [3, 2])
+def test_sightings_are_dealt_out_once(spark, shuffles):
+    """Comparing sightings with the distribution list shuffles them by plant, then only sums or nothing."""
+    at = datetime.datetime(2024, 1, 1)
+    log = spark.createDataFrame([(1, "oak", "aaa", "present", at), (1, "oak", "aaa", "present", at)], "sighting_id bigint, plant string, region string, status string, observed_at timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        if shuffles == 3:
+            plants = spark.createDataFrame([("oak", ["bbb"], ["aaa"])], "plant string, listed array<string>, predicted array<string>")
+            found = sightings.compare_by_plant(plants, log)
+            rows = {(None, "plant", 1), ("bbb", "listed", 1), ("aaa", "predicted", 1), ("aaa", "predicted present", 1)}
+        else:
+            plants = spark.createDataFrame([("oak", ["bbb"])], "plant string, listed array<string>")
+            found = sightings.screen(log.select("sighting_id", "plant", "region"), plants, spark.createDataFrame([("aaa", ["bbb"])], "region string, beside array<string>"))
+            rows = {(1, "oak", "aaa", 1, "near")}
+        got, plan = [tuple(r) for r in found.collect()], plan_of(found).split("Initial Plan")[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert set(got) == rows and len(got) == len(rows)
+    assert plan.count("Exchange hashpartitioning(plant") == 2 and plan.count("Exchange hashpartitioning(") == shuffles
