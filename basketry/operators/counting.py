@@ -191,51 +191,79 @@ def most_frequent(baskets: DataFrame, n: int, min_size: int) -> DataFrame:
     return mining.top_ranked(best.select("items", "freq"), n, [F.desc("freq"), F.desc(F.size("items")), F.asc("items")])
 
 
-def frequent_over_time(changes: DataFrame, times: int, min_support: float) -> DataFrame:
+def _held_at(spans: pa.ListArray, times: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each time, which of the flattened spans hold then."""
+    at, until = (spans.flatten().field(c).to_numpy() for c in ("at", "until"))
+    for time in range(times):
+        yield time, np.flatnonzero((at <= time) & (until > time))
+
+
+def _rows(spans: pa.ListArray) -> np.ndarray:
+    """The basket of each flattened span."""
+    return np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy())
+
+
+def frequent_over_time(baskets: DataFrame, times: int, min_support: float) -> DataFrame:
     """The frequent itemsets at each of ``times`` points in time: ``(at, items, freq, baskets, freq_before)``.
 
-    ``changes`` ``(at, times, items)`` holds each basket when it comes (1) and
-    when it goes (-1), so one that stays is read once, not at every time.  An
-    itemset's changes are counted per time and summed up over time.
-    ``freq_before`` is its frequency one time earlier, frequent or not.
+    ``baskets`` has ``spans`` of ``(item, at, until)``: a basket holds the item from
+    time ``at`` until before ``until``, and exists while it holds any.  Each basket
+    is read once and becomes bits, one for each item and time, so that an itemset
+    is counted at all times together.  ``freq_before`` is its frequency one time
+    earlier, frequent or not.
     """
-    spark = changes.sparkSession
-    changes = changes.persist()
+    spark = baskets.sparkSession
+    baskets = baskets.select("spans").persist()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(times, np.int64)
+        for batch in batches:
+            spans = batch.column("spans")
+            row = _rows(spans)
+            for time, some in _held_at(spans, times):
+                total[time] += len(np.unique(row[some]))
+        yield pa.RecordBatch.from_arrays([pa.array(range(times), pa.int32()), pa.array(total)], ["at", "n"])
+
     n = np.zeros(times, np.int64)
-    for row in changes.groupBy("at").agg(F.sum("times").alias("n")).collect():
+    for row in baskets.mapInArrow(tally, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
         n[row["at"]] = row["n"]
-    n = np.cumsum(n)
     least = np.array([least_frequency(int(x), min_support) for x in n])
-    came = changes.filter("times > 0").select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    # An item that came in fewer baskets than this was never frequent.
+    came = baskets.select(F.explode("spans.item").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    # An item that came fewer times than this was never frequent.
     names = pa.array(sorted(r["item"] for r in came.filter(F.col("n") >= int(least.min())).collect()), pa.string())
-    size = bits.step(len(names))
+    size = bits.step(len(names) * times)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = 2 * batch.column("at").to_numpy() + (batch.column("times").to_numpy() > 0)
-            for k in np.unique(kind):
-                items = batch.column("items").take(pa.array(np.flatnonzero(kind == k)))
-                for start in range(0, len(items), size):
-                    held = bits.pack(items[start : start + size], names)
-                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([held.tobytes()], pa.binary())], ["kind", "held"])
+            for start in range(0, len(batch), size):
+                spans = batch.column("spans")[start : start + size]
+                row, item = _rows(spans), pc.index_in(spans.flatten().field("item"), names).fill_null(-1).to_numpy()
+                held = np.zeros((len(names) + 1, times, -(-len(spans) // 64) * 64), bool)  # the last row takes all other items
+                for time, some in _held_at(spans, times):
+                    held[item[some], time, row[some]] = True
+                yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held[:-1], axis=2).tobytes()], pa.binary())], ["held"])
 
-    held = changes.select("at", "times", "items").mapInArrow(pack, "kind int, held binary").persist()
+    held = baskets.mapInArrow(pack, "held binary").persist()
+    columns = [f"n{time}" for time in range(times)]
 
     def count(sets: np.ndarray) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((times, len(sets)), np.int64)
+            total = np.zeros((len(sets), times), np.int64)
             for batch in batches:
-                for kind, block in zip(batch.column("kind").to_pylist(), batch.column("held")):
-                    found = bits.count(np.frombuffer(block.as_buffer(), np.uint64).reshape(len(names), -1), sets)
-                    total[kind // 2] += found if kind % 2 else -found
-            at, which = np.nonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(which, pa.int32()), pa.array(total[at, which])], ["at", "which", "n"])
-
-        summed = held.mapInArrow(run, "at int, which int, n bigint").groupBy("at", "which").agg(F.sum("n").alias("n")).toArrow()
+                for block in batch.column("held"):
+                    words = np.frombuffer(block.as_buffer(), np.uint64).reshape(len(names), -1)
+                    for some in bits.parts(len(sets), words):
+                        found = np.bitwise_count(bits.holders(words, sets[some])).reshape(len(some), times, -1)
+                        total[some] += found.sum(axis=2, dtype=np.int64)
+            which = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(which, pa.int32()), *map(pa.array, total[which].T.copy())], ["which", *columns])
+
+        found = held.mapInArrow(run, ", ".join(["which int", *[f"{c} bigint" for c in columns]]))
+        summed = found.groupBy("which").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
         counts = np.zeros((times, len(sets)), np.int64)
-        counts[summed["at"].to_numpy(), summed["which"].to_numpy()] = summed["n"].to_numpy()
-        return np.cumsum(counts, axis=0)
+        for time, c in enumerate(columns):
+            counts[time, summed["which"].to_numpy()] = summed[c].to_numpy()
+        return counts
 
     rows, sets = [], [(i,) for i in range(len(names))]
     while sets:
@@ -250,5 +278,5 @@ def frequent_over_time(changes: DataFrame, times: int, min_support: float) -> Da
                 rows.append((int(time), [names[j].as_py() for j in some[i]], int(counts[time, i]), int(n[time]), before))
         sets = mining.next_size(layer)
     held.unpersist()
-    changes.unpersist()
+    baskets.unpersist()
     return spark.createDataFrame(rows, "at int, items array<string>, freq bigint, baskets bigint, freq_before bigint")

@@ -148,27 +148,25 @@ def distribution_update(spark: SparkSession, data_dir: str, out_path: str | None
     return table
 
 
-def distribution_changes(spark: SparkSession, data_dir: str, first: datetime.date, months: int) -> DataFrame:
-    """How the updated distribution list changes from month to month: ``(at, times, items)``.
+def distribution_spans(spark: SparkSession, data_dir: str, first: datetime.date, months: int) -> DataFrame:
+    """The plants of the updated distribution list over time: ``(plant, spans)``.
 
-    A plant's regions come (1) in the month that brings them about and go (-1)
-    in the month that changes them; month 0 is that of ``first``.
+    A span ``(item, at, until)`` says that the plant is listed in a region from the
+    month ``at`` until before the month ``until``; month 0 is that of ``first``.
     """
     clean = validate_lines(lines(spark, data_dir)).filter(F.col("reason").isNull())
-    listed = clean.select(F.lower("plant").alias("plant"), F.explode("items").alias("region")).distinct()
     month = F.months_between(F.trunc("observed_at", "month"), F.lit(first)).cast("int")
     log = sg.valid(sightings(spark, data_dir), dedupe=False).withColumn("at", F.greatest(month, F.lit(0))).filter(F.col("at") < months)
-    last = log.groupBy("plant", "region", "at").agg(F.max(F.struct("observed_at", "sighting_id", "status"))["status"].alias("status"))
-    known = last.unionByName(listed.select("plant", "region", F.lit(-1).alias("at"), F.lit("present").alias("status")))
+    listed = clean.select(
+        F.lower("plant").alias("plant"), F.explode("items").alias("region"), F.lit(-1).alias("at"),
+        F.lit(None).cast("timestamp").alias("observed_at"), F.lit(None).cast("bigint").alias("sighting_id"), F.lit("present").alias("status"),
+    )
+    # All that follows needs a plant's rows together, so they are dealt out once.
+    rows = log.select(*listed.columns).unionByName(listed).filter(~F.col("plant").rlike("[,\r\n]")).repartition("plant")
+    known = rows.groupBy("plant", "region", "at").agg(F.max(F.struct("observed_at", "sighting_id", "status"))["status"].alias("status"))
     until = F.lead("at", 1, months).over(Window.partitionBy("plant", "region").orderBy("at"))
     spans = known.withColumn("until", until).withColumn("at", F.greatest("at", F.lit(0))).filter("status = 'present' and at < until")
-    plants = spans.filter(~F.col("plant").rlike("[,\r\n]")).groupBy("plant").agg(F.collect_list(F.struct("region", "at", "until")).alias("spans"))
-    edges = F.array_sort(F.array_distinct(F.concat("spans.at", F.filter("spans.until", lambda m: m < months))))
-    steps = plants.select("spans", edges.alias("edges"), F.posexplode(edges).alias("place", "at"))
-    held = lambda m: F.array_sort(F.array_distinct(F.transform(F.filter("spans", lambda s: (s["at"] <= m) & (s["until"] > m)), lambda s: s["region"])))
-    before = F.when(F.col("place") > 0, held(F.get("edges", F.col("place") - 1))).otherwise(F.array())
-    both = steps.select("at", F.explode(F.array(F.struct(F.lit(1).alias("times"), held(F.col("at")).alias("items")), F.struct(F.lit(-1).alias("times"), before.alias("items")))).alias("c"))
-    return both.select("at", "c.times", "c.items").filter(F.size("items") > 0)
+    return spans.groupBy("plant").agg(F.collect_list(F.struct(F.col("region").alias("item"), "at", "until")).alias("spans"))
 
 
 def itemset_trend(
@@ -181,7 +179,7 @@ def itemset_trend(
     """
     store = Snapshots(spark, out_path or fresh_work_path(spark, "itemset_trend"))
     schema = "month date, items array<string>, freq bigint, baskets bigint, freq_before bigint"
-    found = counting.frequent_over_time(distribution_changes(spark, data_dir, first, months), months, min_support)
+    found = counting.frequent_over_time(distribution_spans(spark, data_dir, first, months), months, min_support)
     found = found.select(F.add_months(F.lit(first), F.col("at")).alias("month"), "items", "freq", "baskets", "freq_before").checkpoint()
     digest = lambda df: dict(df.groupBy("month").agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).collect())  # one row a month
     old, new = digest(store.read("trend", schema)), digest(found)

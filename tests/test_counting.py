@@ -110,3 +110,23 @@ def test_no_baskets(spark):
     assert counting.most_frequent(none, 5, 3).collect() == []
     changes = spark.createDataFrame([], "before array<string>, items array<string>")
     assert counting.update_counts(spark.createDataFrame([], mining.ITEMSET_SCHEMA), changes, none, 0.1).collect() == []
+
+
+def test_itemsets_over_time_by_hand(spark):
+    """Invented baskets: items come, go and come back, and a basket without any is none."""
+    rng = random.Random(5)
+    times, baskets = 5, []
+    for _ in range(150):
+        cuts = [(item, sorted(rng.sample(range(times + 1), 4))) for item in "abcdef" if rng.random() < 0.6]
+        baskets.append([(item, at, until) for item, c in cuts for at, until in (c[:2], c[2:])])
+    spans = spark.createDataFrame([(b,) for b in baskets if b], "spans array<struct<item: string, at: int, until: int>>")
+    want, before = {}, None
+    for time in range(times):
+        held = [[i for i, at, until in b if at <= time < until] for b in baskets]
+        n, counts = sum(map(bool, held)), all_counts(held)
+        for items, freq in counts.items():
+            if freq >= math.ceil(0.2 * n):
+                want[time, items] = (freq, n, None if before is None else before[items])
+        before = counts
+    found = counting.frequent_over_time(spans, times, 0.2).collect()
+    assert {(r["at"], tuple(r["items"])): (r["freq"], r["baskets"], r["freq_before"]) for r in found} == want and len(found) == len(want)
