@@ -21,6 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -118,6 +120,42 @@ def shared_counts(pairs: DataFrame, tile: int = MAX_GRAM_POINTS // 2, point_col:
     return named.join(index.select(F.col("_at").alias("b"), F.col(point_col).alias(b)), "b").select(a, b, "shared")
 
 
+def _changed_blocks(names: list[str]):
+    n = len(names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc, known, chunk = np.zeros((n, n), dtype=np.int64), pa.array(names, pa.string()), max(1, 4_000_000 // max(1, n))
+        for batch in batches:
+            for sign, column in ((-1, "before"), (1, "items")):
+                for start in range(0, batch.num_rows, chunk):
+                    lists = batch.column(column)[start:start + chunk]
+                    at = pc.index_in(lists.flatten(), known).to_numpy()
+                    if len(at):
+                        x = np.zeros((len(lists), n))
+                        x[np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), at] = 1.0
+                        acc += sign * np.rint(x.T @ x).astype(np.int64)
+        a, b = np.nonzero(np.triu(acc))
+        yield pa.RecordBatch.from_arrays([known.take(pa.array(a)), known.take(pa.array(b)), pa.array(acc[a, b])], ["region_a", "region_b", "shared"])
+
+    return run
+
+
+def changed_counts(changes: DataFrame, most: int = MAX_GRAM_POINTS // 2) -> DataFrame:
+    """``(region_a, region_b, shared)``: by how much changed baskets change the
+    shared counts of regions ``a <= b``; a pair may have several rows.
+
+    ``changes`` has each plant's regions ``before`` and now (``items``).  Up to
+    ``most`` regions, each task counts its own baskets as they are and only
+    blocks are shuffled; more regions are counted in tiles.
+    """
+    regions = changes.select(F.explode(F.array_union("before", "items")).alias("region")).distinct()
+    names = sorted(r.region for r in regions.limit(most + 1).collect())
+    if len(names) <= most:
+        return changes.select("before", "items").mapInArrow(_changed_blocks(names), "region_a string, region_b string, shared bigint")
+    side = lambda items: shared_counts(changes.select("plant", F.explode(items).alias("region")))
+    return side("items").unionByName(side("before").withColumn("shared", -F.col("shared")))
+
+
 def gram(pairs: DataFrame, points: list[str], point_col: str = "region", feature_col: str = "plant") -> DataFrame:
     """``(point_a, point_b, shared)`` for every ordered pair of the given points,
     zeros and the diagonal included.

@@ -8,6 +8,11 @@ never matters, so late and redelivered rows are handled by the rule itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +25,7 @@ SIGHTING_SCHEMA = (
 )
 HISTORY_SCHEMA = "plant string, region string, status string, valid_from timestamp, valid_to timestamp"
 STATE_SCHEMA = "plant string, region string, status string, observed_at timestamp, sighting_id bigint"
+SIGHTED = "array<struct<region: string, observed_at: timestamp, sighting_id: bigint, status: string>>"
 
 
 def norm_plant() -> Column:
@@ -89,6 +95,59 @@ def deciding(valid_sightings: DataFrame) -> DataFrame:
     )
 
 
+def _starts(*columns: pa.ChunkedArray) -> np.ndarray:
+    """For each row whether it differs from the one before in any of the columns, which hold no nulls."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([pc.not_equal(c[1:], c[:-1]).to_numpy() for c in columns])
+    return new
+
+
+def _last(rows: pa.Table) -> pa.Table:
+    """The deciding sighting per plant and region, ascending by both."""
+    order = [(c, "ascending") for c in ("plant", "region", "observed_at", "sighting_id", "status")]
+    rows = rows.take(pc.sort_indices(rows, sort_keys=order, null_placement="at_start"))
+    return rows.filter(pa.array(np.append(_starts(rows["plant"], rows["region"])[1:], True)[: len(rows)]))
+
+
+def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _last(pa.Table.from_batches([batch])).to_batches()
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each plant from rows that arrive by plant."""
+    def whole(rows: pa.Table) -> pa.RecordBatch:
+        first = np.flatnonzero(_starts(rows["plant"]))
+        each = rows.drop_columns("plant").to_struct_array().combine_chunks()
+        sighted = pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)), pa.int32()), each)
+        return pa.RecordBatch.from_arrays([rows["plant"].take(pa.array(first)).combine_chunks(), sighted], ["plant", "sighted"])
+
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = _last(rows if held is None else pa.concat_tables([held, rows]))
+            last = int(np.flatnonzero(_starts(rows["plant"]))[-1])  # this plant may go on in the next batch
+            if last:
+                yield whole(rows[:last])
+            held = rows[last:]
+    if held is not None:
+        yield whole(held)
+
+
+def deciding_by_plant(valid_sightings: DataFrame) -> DataFrame:
+    """``(plant, sighted)``: each plant's deciding sightings, ascending by region.
+
+    Sightings are dealt out once, by plant.  Each batch of rows is reduced to
+    its deciding ones before that, so a plant that is reported all the time
+    brings few rows to its task, and a task holds one batch and one plant.
+    """
+    rows = valid_sightings.select("plant", "region", "observed_at", "sighting_id", "status")
+    dealt = rows.mapInArrow(_reduce, rows.schema).repartition("plant").sortWithinPartitions("plant")
+    return dealt.mapInArrow(_gather, f"plant string, sighted {SIGHTED}")
+
+
 def present_pairs(state: DataFrame) -> DataFrame:
     """``(region, plant)`` pairs whose deciding status is present."""
     return state.filter(F.col("status") == "present").select("region", "plant")

@@ -90,7 +90,6 @@ def utc_date(ts: Column) -> Column:
 
 
 CHANGE_SCHEMA = "plant string, before array<string>, items array<string>"
-SIGHTED = "array<struct<region: string, observed_at: timestamp, sighting_id: bigint, status: string>>"
 
 
 def basket_changes(snap: Snapshots, batch: DataFrame) -> DataFrame:
@@ -100,17 +99,16 @@ def basket_changes(snap: Snapshots, batch: DataFrame) -> DataFrame:
     region.  Baskets are ascending regions; an empty one means that the plant
     is seen nowhere.
     """
-    latest = sg.deciding(sg.valid(batch, dedupe=False))
-    new = latest.groupBy("plant").agg(F.array_sort(F.collect_list(F.struct("region", "observed_at", "sighting_id", "status"))).alias("sighted"))
+    new = sg.deciding_by_plant(sg.valid(batch, dedupe=False))
     if "baskets" in snap.tables:
-        known = snap.read_changes("baskets", f"plant string, sighted {SIGHTED}", ["plant"])
+        known = snap.read_changes("baskets", f"plant string, sighted {sg.SIGHTED}", ["plant"])
         both = new.withColumnRenamed("sighted", "new").join(known.withColumnRenamed("sighted", "known"), "plant", "left")
-        both = both.withColumn("known", F.coalesce("known", F.array().cast(SIGHTED))).withColumn("all", F.array_sort(F.concat("known", "new")))
+        both = both.withColumn("known", F.coalesce("known", F.array().cast(sg.SIGHTED))).withColumn("all", F.array_sort(F.concat("known", "new")))
         # In this order a region's deciding sighting is its last one.
         decides = lambda s, i: ~F.get("all", i + 1)["region"].eqNullSafe(s["region"])
         new = both.withColumn("sighted", F.filter("all", decides)).filter("sighted <> known")
     else:
-        new = new.withColumn("known", F.array().cast(SIGHTED))
+        new = new.withColumn("known", F.array().cast(sg.SIGHTED))
     present = lambda sighted: F.transform(F.filter(sighted, lambda s: s["status"] == "present"), lambda s: s["region"])
     return new.select("plant", present("known").alias("before"), present("sighted").alias("items"), "sighted")
 
@@ -211,9 +209,7 @@ PAIR_SCHEMA = "region_a string, region_b string, plants bigint"
 
 def add_pair_counts(snap: Snapshots, changes: DataFrame) -> DataFrame:
     """Correct the stored table ``pairs`` (regions with themselves included) by the changed baskets."""
-    side = lambda items: sim.shared_counts(changes.select("plant", F.explode(items).alias("region"))).withColumnRenamed("shared", "plants")
-    gone = side("before").withColumn("plants", -F.col("plants"))
-    both = snap.read("pairs", PAIR_SCHEMA).unionByName(side("items")).unionByName(gone)
+    both = snap.read("pairs", PAIR_SCHEMA).unionByName(sim.changed_counts(changes).withColumnRenamed("shared", "plants"))
     return snap.stage("pairs", both.groupBy("region_a", "region_b").agg(F.sum("plants").alias("plants")).filter("plants > 0"))
 
 

@@ -146,6 +146,36 @@ def test_a_batch_writes_only_what_it_changes(spark, scratch):
     assert got.count() == 50
 
 
+def test_sightings_are_dealt_out_once_by_plant(spark, scratch):
+    """Invented sightings: one plant is reported all the time, others have ties, copies and gaps."""
+    day = lambda d: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=d)
+    often = [("often", f"r{i % 7}", day(i % 50), i, ("present", "absent")[i % 2]) for i in range(400)]
+    rare = [(f"é {i % 30}", f"r{i % 3}", day(i % 4), i % 45 or None, (None, "present", "absent")[i % 3]) for i in range(200)]
+    log = spark.createDataFrame(often + rare + often[:9], "plant string, region string, observed_at timestamp, sighting_id bigint, status string")
+    want = sg.deciding(log).groupBy("plant").agg(F.array_sort(F.collect_list(F.struct("region", "observed_at", "sighting_id", "status"))).alias("sighted"))
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    for most in (11, 1000):
+        spark.conf.set(rows, most)
+        try:
+            assert sorted(sg.deciding_by_plant(log).collect()) == sorted(want.collect())
+        finally:
+            spark.conf.set(rows, before)
+    first = streams.basket_changes(Snapshots(spark, scratch), log.selectExpr("*", "observed_at received_at", "'s' source"))
+    assert first._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    assert "Aggregate" not in first._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("most", [1, 100])
+def test_changed_baskets_change_the_shared_counts(spark, most):
+    rows = [("p", [], ["a", "b"]), ("q", ["a", "b", "é"], ["b"]), ("r", ["é"], []), ("s", [], ["a", "b", "c"])]
+    found = sim.changed_counts(spark.createDataFrame(rows, streams.CHANGE_SCHEMA), most)
+    total = {(r.region_a, r.region_b): r.n for r in found.groupBy("region_a", "region_b").agg(F.sum("shared").alias("n")).collect() if r.n}
+    assert total == {
+        ("a", "a"): 1, ("a", "b"): 1, ("a", "c"): 1, ("a", "é"): -1, ("b", "b"): 2, ("b", "c"): 1, ("b", "é"): -1, ("c", "c"): 1, ("é", "é"): -2
+    }
+
+
 def test_changes_are_merged_in_time(spark, scratch, monkeypatch):
     monkeypatch.setattr(store, "MOST_CHANGES", 2)
     snap = Snapshots(spark, f"{scratch}/snap")
