stream_presence_evidence: store a batch's changes without a shuffle

Symptom: a batch over 4.28 million sightings used up its 0.73 GB of disk and did not end; the pairs it had just grouped were shuffled again before they were written.
Evidence: of 599 MB shuffled, 167 MB went through an exchange by a constant: all changes of a batch belong to one part of their table.
Fix: changes are written by the tasks that hold them. Only streams with keyed state still gather their rows first, as they have many tasks with few rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1369 -> 1096 s, shuffle 6.21 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 5.58 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7263 -> 4968 s, shuffle 37.57 -> 25.19 GB, spill 0.90 -> 0.90 GB, read 61.78 -> 32.15 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1421 -> 1028 s, shuffle 6.12 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 5.52 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -136,28 +136,33 @@ class Snapshots:
 
     def stage_parts(self, name: str, df: DataFrame, part: Column, touched: list[int]) -> DataFrame:
         """Replace the ``touched`` parts of a table by ``df``'s rows and return these as stored."""
+        return self._replace_parts(name, df.withColumn("_part", part).hint("rebalance", "_part"), touched)
+
+    def _replace_parts(self, name: str, rows: DataFrame, touched: list[int]) -> DataFrame:
+        """Replace the ``touched`` parts by rows that name theirs in ``_part``; each task writes its own files."""
         folder = f"{name}/v-{uuid.uuid4().hex}"
-        dealt = df.withColumn("_part", part).hint("rebalance", "_part")
-        dealt.write.mode("errorifexists").partitionBy("_part").parquet(f"{self.path}/{folder}")
+        rows.write.mode("errorifexists").partitionBy("_part").parquet(f"{self.path}/{folder}")
         names = [n for n in list_dir(self.spark, f"{self.path}/{folder}") if n.startswith("_part=")]
         written = {n.removeprefix("_part="): f"{folder}/{n}" for n in names}
         before = self.staged.get(name) or self.tables.get(name) or {}
         self.staged[name] = {p: f for p, f in before.items() if int(p) not in touched} | written
         self.made.update(written.values())
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "_part")
         return self.read(name, schema, touched)
 
     def stage_changes(self, name: str, changed: DataFrame, keys: list[str], batch: int) -> DataFrame:
         """Add a batch's changed rows to a table kept as changes; return them as stored.
 
+        They all belong to one part, so they are written where they are, without a shuffle.
         After ``MOST_CHANGES`` batches the changes become one part of the
         newest rows, so each row is rewritten once in as many batches."""
         earlier = list(map(int, self.tables.get(name) or {}))
-        stored = self.stage_parts(name, changed.withColumn("_batch", F.lit(int(batch))), F.lit(int(batch)), [int(batch)])
+        one_part = {"_batch": F.lit(int(batch)), "_part": F.lit(int(batch))}
+        stored = self._replace_parts(name, changed.withColumns(one_part), [int(batch)])
         if len(earlier) >= MOST_CHANGES:
             schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored.schema)
             merged = latest_per_key(self.read(name, schema), keys, ["_batch"], stored.columns)
-            self.stage_parts(name, merged, F.lit(int(batch)), [*earlier, int(batch)])
+            self._replace_parts(name, merged.withColumn("_part", F.lit(int(batch))), [*earlier, int(batch)])
         return stored.drop("_batch")
 
     def stage_latest(self, name: str, updates: DataFrame, keys: list[str], version: list[str], schema: str) -> DataFrame:

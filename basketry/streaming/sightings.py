@@ -121,7 +121,8 @@ def changed_rows_stream(rows: DataFrame, out_path: str, name: str, keys: list[st
         if batch_id <= snap.batch:  # committed before a failure: only the state is still to be renewed
             batch.write.format("noop").mode("overwrite").save()
             return
-        snap.stage_changes(name, batch, keys, batch_id)
+        # A stateful stream has as many tasks as state partitions, however few rows a batch changes.
+        snap.stage_changes(name, batch.hint("rebalance"), keys, batch_id)
         snap.commit(batch_id)
 
     run_available(rows, handle, f"{out_path}/checkpoint", "update")

@@ -176,6 +176,15 @@ def test_changed_baskets_change_the_shared_counts(spark, most):
     }
 
 
+def test_changes_are_written_where_they_are(spark, scratch):
+    """A batch is one part of its table, so no shuffle has to gather its rows."""
+    snap = Snapshots(spark, scratch)
+    stored = snap.stage_changes("t", spark.range(0, 30, 1, 3), ["id"], 0)
+    assert len(stored.inputFiles()) == 3 and stored.count() == 30
+    assert snap.stage_changes("t", spark.range(0), ["id"], 1).isEmpty()
+    assert snap.staged["t"].keys() == {"0"}
+
+
 def test_changes_are_merged_in_time(spark, scratch, monkeypatch):
     monkeypatch.setattr(store, "MOST_CHANGES", 2)
     snap = Snapshots(spark, f"{scratch}/snap")
