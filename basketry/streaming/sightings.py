stream_presence_evidence: narrow sightings before they are compared by id

Symptom: the counting streams read all columns of the log, notes included, and held each batch in two caches.
Evidence: a micro-batch no longer prunes columns once the stream hands it over, and where no id was seen before, the second cache was a copy of the first: 5 cache scans and 6 exchanges in the plan.
Fix: each job validates and narrows its stream first, so only what it counts is read and shuffled by id; the second cache is made only where stored ids must be left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1369 -> 1096 s, shuffle 6.21 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 5.58 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7263 -> 4968 s, shuffle 37.57 -> 25.19 GB, spill 0.90 -> 0.90 GB, read 61.78 -> 32.15 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1421 -> 1028 s, shuffle 6.12 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 5.52 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -284,16 +284,18 @@ def stream_presence_evidence(
     """
     out_path = out_path or fresh_work_path(spark, "stream_presence_evidence")
     folder, pattern = _source(spark, data_dir, source)
-    snap = counting_stream(spark, folder, pattern, out_path, add_evidence, max_files_per_trigger)
+    stream = sg.valid(sighting_stream(spark, folder, pattern, max_files_per_trigger), dedupe=False)
+    told = stream.select("sighting_id", arrived(), "plant", "region", "status", "observed_at", "source")
+    snap = counting_stream(told, out_path, add_evidence)
     return snap.read_changes("evidence", EVIDENCE_SCHEMA, ["plant", "region"])
 
 
 def add_evidence(snap: Snapshots, new: DataFrame) -> None:
-    """Add sightings that were not counted before to the stored table ``evidence``.
+    """Add valid sightings that were not counted before to the stored table ``evidence``.
 
     Beside the evidence a pair has ``decided``, the time and id of its deciding sighting."""
     keys, seen = ["plant", "region"], F.col("status") == "present"
-    found = sg.valid(new, dedupe=False).groupBy(*keys).agg(
+    found = new.groupBy(*keys).agg(
         F.max(F.struct("observed_at", "sighting_id", "status")).alias("last"),
         F.count_if(seen).alias("present"),
         F.count_if(F.col("status") == "absent").alias("absent"),
@@ -381,45 +383,47 @@ def days(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int")
 
 
+def arrived() -> Column:
+    """The UTC day on which a sighting arrived, ``arrived``."""
+    return days(F.col("received_at")).alias("arrived")
+
+
 def span(day: Column) -> Column:
     """The stored part that holds a day; unknown days have their own."""
     return F.coalesce(F.floor(day / DAYS_PER_PART).cast("int"), F.lit(-1))
 
 
-def _parts(df: DataFrame, day: str) -> list[int]:
+def _parts(rows: DataFrame, day: Column) -> list[int]:
     """The parts that a batch's rows fall into: one row for each span of days."""
-    return [r["_part"] for r in df.select(span(F.col(day)).alias("_part")).distinct().collect()]
+    return [r["_part"] for r in rows.select(span(day).alias("_part")).distinct().collect()]
 
 
-def counting_stream(
-    spark: SparkSession,
-    folder: str,
-    pattern: str | None,
-    out_path: str,
-    count: Callable[[Snapshots, DataFrame], None],
-    max_files_per_trigger: int | None,
-) -> Snapshots:
+def counting_stream(sightings: DataFrame, out_path: str, count: Callable[[Snapshots, DataFrame], None]) -> Snapshots:
     """Hand each sighting to ``count`` once, in the first batch that holds its id.
 
-    Copies repeat their original's ``received_at``, so an id is looked up among
+    ``sightings`` streams ``sighting_id``, the day it ``arrived`` and what is
+    counted of it, and nothing else, as all of it is dealt out by id.  Copies
+    repeat their original's ``received_at``, so an id is looked up among
     those that arrived in the same span of days, whenever the copy comes.
     """
-    snap = Snapshots(spark, f"{out_path}/tables")
+    snap = Snapshots(sightings.sparkSession, f"{out_path}/tables")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= snap.batch:  # a replayed batch is already committed
             return
-        rows = batch.drop("note").dropDuplicates(["sighting_id"]).withColumn("day", days(F.col("received_at"))).persist()
-        touched = _parts(rows, "day")
+        rows = new = batch.dropDuplicates(["sighting_id"]).persist()
+        touched = _parts(rows, F.col("arrived")) if "seen" in snap.tables else []
         seen = snap.read("seen", SEEN_SCHEMA, touched)
-        new = rows.join(seen.select("sighting_id"), "sighting_id", "left_anti").persist()
-        snap.stage_parts("seen", seen.unionByName(new.select("sighting_id", "day")), span(F.col("day")), touched)
-        count(snap, new.drop("day"))
+        if touched:  # otherwise nothing was seen before, and all rows are new
+            new = rows.join(seen.select("sighting_id"), "sighting_id", "left_anti").persist()
+        ids = new.select("sighting_id", F.col("arrived").alias("day"))
+        snap.stage_parts("seen", seen.unionByName(ids), span(F.col("day")), touched)
+        count(snap, new.drop("arrived"))
         snap.commit(batch_id)
         new.unpersist()
         rows.unpersist()
 
-    run_available(sighting_stream(spark, folder, pattern, max_files_per_trigger), handle, f"{out_path}/checkpoint")
+    run_available(sightings, handle, f"{out_path}/checkpoint")
     return snap
 
 
@@ -483,14 +487,8 @@ def stream_region_daily_counts(
     day_part = span(F.unix_date("day"))
 
     def count(snap: Snapshots, new: DataFrame) -> None:
-        cells = (
-            sg.valid(new, dedupe=False)
-            .filter(F.col("status") == "present")
-            .groupBy("region", utc_date(F.col("observed_at")).alias("day"), "plant")
-            .agg(F.count(F.lit(1)).alias("sightings"))
-            .persist()
-        )
-        touched = _parts(cells.select(F.unix_date("day").alias("day")), "day")
+        cells = new.groupBy("region", "day", "plant").agg(F.count(F.lit(1)).alias("sightings")).persist()
+        touched = _parts(cells, F.unix_date("day"))
         if touched:
             both = snap.read("cells", CELL_SCHEMA, touched).unionByName(cells)
             summed = both.groupBy("region", "day", "plant").agg(F.sum("sightings").alias("sightings"))
@@ -499,7 +497,8 @@ def stream_region_daily_counts(
             snap.stage_parts("daily", totals, day_part, touched)
         cells.unpersist()
 
-    snap = counting_stream(spark, folder, pattern, out_path, count, max_files_per_trigger)
+    present = sg.valid(sighting_stream(spark, folder, pattern, max_files_per_trigger), dedupe=False).filter(F.col("status") == "present")
+    snap = counting_stream(present.select("sighting_id", arrived(), "region", utc_date(F.col("observed_at")).alias("day"), "plant"), out_path, count)
     return snap.read("daily", DAILY_SCHEMA)
 
 
@@ -523,9 +522,9 @@ def stream_late_sightings(
     lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
 
     def count(snap: Snapshots, new: DataFrame) -> None:
-        rows = new.filter(F.col("observed_at").isNotNull()).withColumn("lag", lag).select(
+        rows = new.select(
             "source",
-            utc_date(F.col("received_at")).alias("received_day"),
+            "received_day",
             F.lit(1).cast("long").alias("sightings"),
             (F.col("lag") > F.lit(24 * HOUR_MICROS)).cast("long").alias("late"),
             (F.col("lag") < 0).cast("long").alias("early"),
@@ -535,5 +534,6 @@ def stream_late_sightings(
         sums = [F.sum(c).alias(c) for c in ("sightings", "late", "early")]
         snap.stage("lag", both.groupBy("source", "received_day").agg(*sums, F.max("max_lag_hours").alias("max_lag_hours")))
 
-    snap = counting_stream(spark, folder, pattern, out_path, count, max_files_per_trigger)
+    timed = sighting_stream(spark, folder, pattern, max_files_per_trigger).filter(F.col("observed_at").isNotNull())
+    snap = counting_stream(timed.select("sighting_id", arrived(), "source", utc_date(F.col("received_at")).alias("received_day"), lag.alias("lag")), out_path, count)
     return snap.read("lag", LATE_SCHEMA)

@@ -146,6 +146,28 @@ def test_a_batch_writes_only_what_it_changes(spark, scratch):
     assert got.count() == 50
 
 
+def test_odd_and_repeated_sightings_count_as_before(spark, scratch, monkeypatch):
+    """Invented sightings: a batch without a valid one, then gaps and copies within and across batches."""
+    day = lambda d: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=d)
+    row = lambda i, plant, region, status, d, source="s": (i, plant, region, status, None if d is None else day(d), day(20), source, "long note")
+    useless = [row(1, None, "aaa", "present", 1), row(2, " ", "aaa", "present", 1), row(3, "p", "n/a", "present", 1), row(4, "p", "aaa", "present", None)]
+    some = [row(5, " P", "AAA", "present", 1), row(6, "p", "aaa ", "present", 1, "t"), row(7, "q", "aaa", "absent", 2), row(8, "q", "aaa", "present", 1)]
+    batches = [useless, [*some, some[0], useless[0]], [some[1], row(9, "p", "aaa", "present", 30), some[2], useless[3]]]
+    given, add = [], streams.add_evidence
+    monkeypatch.setattr(streams, "add_evidence", lambda snap, new: (given.append(new._jdf.queryExecution().optimizedPlan().toString()), add(snap, new)))
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, sg.SIGHTING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        evidence = streams.stream_presence_evidence(spark, scratch, f"{scratch}/evidence", f"{scratch}/log")
+        daily = streams.stream_region_daily_counts(spark, scratch, f"{scratch}/daily", f"{scratch}/log")
+        assert i or (evidence.isEmpty() and daily.isEmpty())
+    assert sorted(map(tuple, evidence.collect())) == [
+        ("p", "aaa", "present", 3, 0, ["s", "t"], day(1), day(30)), ("q", "aaa", "absent", 1, 1, ["s"], day(1), day(1))
+    ]
+    assert sorted(map(tuple, daily.collect())) == [("aaa", day(1).date(), 3, 2), ("aaa", day(31).date() - datetime.timedelta(days=1), 1, 1)]
+    # Rows that are all new are held once, not copied from one cache to another, and without their notes.
+    assert "InMemoryTableScan" not in given[0] and not any("note" in plan for plan in given)
+
+
 def test_sightings_are_dealt_out_once_by_plant(spark, scratch):
     """Invented sightings: one plant is reported all the time, others have ties, copies and gaps."""
     day = lambda d: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=d)
