stream_region_daily_counts: count each day's plants in one pass

Symptom: a batch was grouped by region, day and plant twice, and the stored counts were read back to total the days.
Evidence: over 4.28 million sightings the job read 8.10 million rows and shuffled 495 MB, with 13 exchanges and 9 cache scans in its plan.
Fix: new sightings are grouped once, together with the stored counts of the days they touch, and the days are totalled from that result while it is cached. In later batches the cache so also holds the stored counts of those days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 700 s, shuffle 5.48 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 11.78 -> 5.57 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 4693 -> 2513 s, shuffle 32.93 -> 20.30 GB, spill 0.89 -> 1.04 GB, read 69.61 -> 34.91 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 989 -> 537 s, shuffle 5.45 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 5.57 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -480,21 +480,20 @@ def stream_region_daily_counts(
     """Present sightings and distinct plants per region and UTC day, late rows included.
 
     One count per ``(region, day, plant)`` is stored; a batch adds to the days
-    it observed and totals only their parts again.
+    it observed and totals only their parts again, while the new counts are at hand.
     """
     out_path = out_path or fresh_work_path(spark, "stream_region_daily_counts")
     folder, pattern = _source(spark, data_dir, source)
     day_part = span(F.unix_date("day"))
 
     def count(snap: Snapshots, new: DataFrame) -> None:
-        cells = new.groupBy("region", "day", "plant").agg(F.count(F.lit(1)).alias("sightings")).persist()
-        touched = _parts(cells, F.unix_date("day"))
-        if touched:
-            both = snap.read("cells", CELL_SCHEMA, touched).unionByName(cells)
-            summed = both.groupBy("region", "day", "plant").agg(F.sum("sightings").alias("sightings"))
-            stored = snap.stage_parts("cells", summed, day_part, touched)
-            totals = stored.groupBy("region", "day").agg(F.sum("sightings").alias("sightings"), F.count(F.lit(1)).alias("plants"))
-            snap.stage_parts("daily", totals, day_part, touched)
+        touched = _parts(new, F.unix_date("day")) if "cells" in snap.tables else []
+        one = new.select("region", "day", "plant", F.lit(1).cast("long").alias("sightings"))
+        both = snap.read("cells", CELL_SCHEMA, touched).unionByName(one)
+        cells = both.groupBy("region", "day", "plant").agg(F.sum("sightings").alias("sightings")).persist()
+        snap.stage_parts("cells", cells, day_part, touched)
+        totals = cells.groupBy("region", "day").agg(F.sum("sightings").alias("sightings"), F.count(F.lit(1)).alias("plants"))
+        snap.stage_parts("daily", totals, day_part, touched)
         cells.unpersist()
 
     present = sg.valid(sighting_stream(spark, folder, pattern, max_files_per_trigger), dedupe=False).filter(F.col("status") == "present")

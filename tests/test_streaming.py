@@ -155,6 +155,8 @@ def test_odd_and_repeated_sightings_count_as_before(spark, scratch, monkeypatch)
     batches = [useless, [*some, some[0], useless[0]], [some[1], row(9, "p", "aaa", "present", 30), some[2], useless[3]]]
     given, add = [], streams.add_evidence
     monkeypatch.setattr(streams, "add_evidence", lambda snap, new: (given.append(new._jdf.queryExecution().optimizedPlan().toString()), add(snap, new)))
+    read_again, stage = [], Snapshots.stage_parts
+    monkeypatch.setattr(Snapshots, "stage_parts", lambda self, name, df, *rest: (read_again.extend(df.inputFiles() if name == "daily" else []), stage(self, name, df, *rest))[1])
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, sg.SIGHTING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
         evidence = streams.stream_presence_evidence(spark, scratch, f"{scratch}/evidence", f"{scratch}/log")
@@ -164,6 +166,7 @@ def test_odd_and_repeated_sightings_count_as_before(spark, scratch, monkeypatch)
         ("p", "aaa", "present", 3, 0, ["s", "t"], day(1), day(30)), ("q", "aaa", "absent", 1, 1, ["s"], day(1), day(1))
     ]
     assert sorted(map(tuple, daily.collect())) == [("aaa", day(1).date(), 3, 2), ("aaa", day(31).date() - datetime.timedelta(days=1), 1, 1)]
+    assert not read_again  # days are totalled from the counts at hand, not from those just stored
     # Rows that are all new are held once, not copied from one cache to another, and without their notes.
     assert "InMemoryTableScan" not in given[0] and not any("note" in plan for plan in given)
 
